@@ -189,7 +189,9 @@ def _check_paging(limit: int, offset: int) -> None:
         raise ValueError(f"limit must be >= 1 and offset >= 0, got limit={limit} offset={offset}")
 
 
-NEWEST_FIRST = [F.desc("timestamp"), F.desc("id")]
+def newest_first() -> list[Column]:
+    """Report order of the lists: newest reported time first, then highest id."""
+    return [F.desc("timestamp"), F.desc("id")]
 
 
 def page_observations(obs: DataFrame, limit: int = 16, offset: int = 0,
@@ -202,8 +204,8 @@ def page_observations(obs: DataFrame, limit: int = 16, offset: int = 0,
     """
     _check_paging(limit, offset)
     total = obs.agg(F.count(F.lit(1))).scalar()
-    page = obs.orderBy(*NEWEST_FIRST).offset(offset).limit(limit).select(*columns)
-    numbered = ranked_small(page, NEWEST_FIRST, dtype="long")
+    page = obs.orderBy(*newest_first()).offset(offset).limit(limit).select(*columns)
+    numbered = ranked_small(page, newest_first(), dtype="long")
     return numbered.select(
         (F.col("rank") + F.lit(offset)).cast("long").alias("rank"), *columns,
         total.alias("total"),
@@ -225,8 +227,8 @@ def observation_report_page(obs: DataFrame, comments: DataFrame, limit: int = 16
     _check_paging(limit, offset)
     matching = filter_observations(obs, **filters)
     total = matching.agg(F.count(F.lit(1))).scalar()
-    page = matching.orderBy(*NEWEST_FIRST).offset(offset).limit(limit).select(*PAGE_COLUMNS)
-    page = ranked_small(page, NEWEST_FIRST)
+    page = matching.orderBy(*newest_first()).offset(offset).limit(limit).select(*PAGE_COLUMNS)
+    page = ranked_small(page, newest_first())
     page_ids = page.select("id")
     counts = (comments.join(page_ids.withColumnRenamed("id", "observation_id"),
                             "observation_id", "left_semi")
