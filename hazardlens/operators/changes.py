@@ -127,6 +127,47 @@ def released_by_deletes(obs: DataFrame, changes: DataFrame) -> DataFrame:
     return photo_paths(gone).join(photo_paths(kept), "path", "left_anti")
 
 
+def change_overrides(changes: DataFrame) -> DataFrame:
+    """Per report, what its changes decide so far (an aggregate that can be kept as stream state).
+
+    Columns: observation_id, e (latest edit with a valid time), e_photo (latest
+    non-null photo path of such edits), u (latest status update with a
+    status), deleted_seq (latest delete).  Existence of the report is checked
+    when the overrides are applied.
+    """
+    ts = parse_form_timestamp("timestamp")
+    is_edit = (F.col("kind") == "edit") & ts.isNotNull()
+    is_status = (F.col("kind") == "status") & ~is_absent("status")
+    edit = F.struct(ts.alias("_ts"), *EDIT_TEXT, "due_date", "status", "initial_image_path",
+                    "change_seq")
+    update = F.struct("status", "corrective_photo_path", "corrective_photo_name", "change_seq")
+    return changes.groupBy("observation_id").agg(
+        F.max_by(F.when(is_edit, edit), F.when(is_edit, F.col("change_seq"))).alias("e"),
+        F.max_by(F.col("initial_image_path"),
+                 F.when(is_edit & F.col("initial_image_path").isNotNull(), F.col("change_seq")))
+        .alias("e_photo"),
+        F.max_by(F.when(is_status, update), F.when(is_status, F.col("change_seq"))).alias("u"),
+        F.max(F.when(F.col("kind") == "delete", F.col("change_seq"))).alias("deleted_seq"))
+
+
+def apply_overrides(obs: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The current reports: deleted ones removed, edits and status updates applied."""
+    joined = obs.join(overrides, obs["id"] == overrides["observation_id"], "left")
+    kept = joined.where(F.col("deleted_seq").isNull())
+    has_e, has_u = F.col("e").isNotNull(), F.col("u").isNotNull()
+    edit_vals = _edit_values("e")
+    status_from_update = has_u & (~has_e | (F.col("u.change_seq") > F.col("e.change_seq")))
+    vals = {c: F.when(has_e, v).otherwise(obs[c]) for c, v in edit_vals.items()}
+    vals["status"] = (F.when(status_from_update, F.col("u.status"))
+                      .when(has_e, edit_vals["status"]).otherwise(obs["status"]))
+    vals["initial_image_data_url"] = F.coalesce(F.col("e_photo"), obs["initial_image_data_url"])
+    vals["corrective_photo_data_url"] = F.when(has_u, F.col("u.corrective_photo_path")).otherwise(
+        obs["corrective_photo_data_url"])
+    vals["corrective_photo_filename"] = F.when(has_u, F.col("u.corrective_photo_name")).otherwise(
+        obs["corrective_photo_filename"])
+    return kept.select(*[vals[c].alias(c) if c in vals else obs[c] for c in OBS_COLUMNS])
+
+
 def apply_observation_changes(obs: DataFrame, comments: DataFrame,
                               changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply a whole change feed in order: (next reports, next comments, released photos).
@@ -137,31 +178,9 @@ def apply_observation_changes(obs: DataFrame, comments: DataFrame,
     and the status comes from whichever of the two is later.  The before
     photo is the latest non-null photo path among accepted edits.
     """
-    ids = deleted_ids(changes)
-    kept, kept_comments = delete_observations(obs, comments, ids)
-    edits = accepted_edits(kept, changes)
-    e = edits.groupBy("observation_id").agg(
-        F.max_by(_edit_struct(), "change_seq").alias("e"),
-        F.max_by(F.col("initial_image_path"),
-                 F.when(F.col("initial_image_path").isNotNull(), F.col("change_seq")))
-        .alias("e_photo"))
-    u = (accepted_status_updates(changes).groupBy("observation_id")
-         .agg(F.max_by(F.struct("status", "corrective_photo_path", "corrective_photo_name",
-                                "change_seq"), "change_seq").alias("u")))
-    latest = e.join(u, "observation_id", "full")
-    joined = kept.join(latest, kept["id"] == latest["observation_id"], "left")
-    has_e, has_u = F.col("e").isNotNull(), F.col("u").isNotNull()
-    edit_vals = _edit_values("e")
-    status_from_update = has_u & (~has_e | (F.col("u.change_seq") > F.col("e.change_seq")))
-    vals = {c: F.when(has_e, v).otherwise(kept[c]) for c, v in edit_vals.items()}
-    vals["status"] = (F.when(status_from_update, F.col("u.status"))
-                      .when(has_e, edit_vals["status"]).otherwise(kept["status"]))
-    vals["initial_image_data_url"] = F.coalesce(F.col("e_photo"), kept["initial_image_data_url"])
-    vals["corrective_photo_data_url"] = F.when(has_u, F.col("u.corrective_photo_path")).otherwise(
-        kept["corrective_photo_data_url"])
-    vals["corrective_photo_filename"] = F.when(has_u, F.col("u.corrective_photo_name")).otherwise(
-        kept["corrective_photo_filename"])
-    nxt = joined.select(*[vals[c].alias(c) if c in vals else kept[c] for c in OBS_COLUMNS])
+    nxt = apply_overrides(obs, change_overrides(changes))
+    kept_comments = comments.join(deleted_ids(changes).withColumnRenamed("id", "observation_id"),
+                                  "observation_id", "left_anti")
     return nxt, kept_comments, released_photos(obs, nxt)
 
 
