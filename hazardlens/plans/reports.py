@@ -323,3 +323,10 @@ def available_names(spark, root):
     admin = _t(spark, root, "admin_changes")
     candidates = admin.where((F.col("entity") == "user") & (F.col("action") == "add"))
     return bbs.available_names(candidates, _t(spark, root, "users"), _t(spark, root, "bbs_checklists"))
+
+
+def predict_observation_category(spark, root):
+    """Suggested hazard category per report, from a model trained on standard categories."""
+    from hazardlens.operators import classify
+
+    return classify.predict_observation_category(_t(spark, root, "observations"))
