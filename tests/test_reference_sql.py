@@ -1,4 +1,8 @@
-"""Every report job against its reference SQL run in DuckDB, on the 0.01 scale tables."""
+"""Every report job against its reference SQL run in DuckDB.
+
+Run on the 0.01 scale tables and on the small "odd" copy full of NULLs,
+repeated rows and repeated keys.
+"""
 
 from __future__ import annotations
 
@@ -15,10 +19,15 @@ from tests.conftest import _norm, assert_same_rows, data_dir, rows_of
 JOBS = {name: getattr(reports, name, None) or getattr(edits, name) for name in reference_sql.BY_JOB}
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def scale(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def duck():
+def duck(scale):
     con = duckdb.connect()
-    for path in glob.glob(os.path.join(data_dir("sf0.01"), "*.parquet")):
+    for path in glob.glob(os.path.join(data_dir(scale), "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     yield con
@@ -39,8 +48,8 @@ def _duck_rows(con, sql):
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql.BY_JOB))
-def test_job_matches_reference_sql(spark, duck, name):
-    df = JOBS[name](spark, data_dir("sf0.01"))
+def test_job_matches_reference_sql(spark, duck, scale, name):
+    df = JOBS[name](spark, data_dir(scale))
     expected, columns = _duck_rows(duck, reference_sql.BY_JOB[name])
     assert df.columns == columns
     assert_same_rows(rows_of(df), expected)
