@@ -43,6 +43,35 @@ def load_table(spark: SparkSession, root: str, name: str, verify: bool = True) -
     return spark.read.schema(declared).parquet(path)
 
 
+def load_table_as(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
+                  **options) -> DataFrame:
+    """Read table ``name`` stored at ``path`` as parquet, csv or json with its declared schema.
+
+    CSV keeps spaces and reads doubled quotes, as the exports write them.
+    """
+    declared = schemas.ALL[name]
+    reader = spark.read.schema(declared)
+    if fmt == "csv":
+        reader = reader.options(header="true", quote='"', escape='"', multiLine="true",
+                                ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+    return reader.options(**options).format(fmt).load(path)
+
+
+def load_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict,
+                    partition_column: str = "id", lower_bound: int = 1, upper_bound: int = 1,
+                    num_partitions: int = 1) -> DataFrame:
+    """Read table ``name`` from a live database, split into ranges of ``partition_column``.
+
+    Each of ``num_partitions`` tasks reads one id range, so a large table is
+    read in parallel; the result is cast to the declared schema.
+    """
+    declared = schemas.ALL[name]
+    df = spark.read.jdbc(url, name, column=partition_column, lowerBound=lower_bound,
+                         upperBound=upper_bound, numPartitions=num_partitions,
+                         properties=properties)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
 def load_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, root, n) for n in names]
 

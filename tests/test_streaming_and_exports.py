@@ -122,3 +122,29 @@ def test_category_model_held_out_accuracy(spark):
                      "Open", "ana", None, None, None, None))
     obs = spark.createDataFrame(rows, schemas.OBSERVATIONS)
     assert classify.held_out_accuracy(obs) > 0.9
+
+
+def test_checklist_report_csv_round_trip(spark, scratch):
+    from hazardlens.operators import checklists as bbs
+    from hazardlens.sources.tables import load_table_as
+
+    root = data_dir("sf0.01")
+    items = load_table(spark, root, "bbs_observation_items")
+    report = bbs.checklist_report(load_table(spark, root, "bbs_checklists"),
+                                  load_table(spark, root, "bbs_checklist_answers"), items,
+                                  load_table(spark, root, "departments"),
+                                  load_table(spark, root, "employees"),
+                                  date_from="2024-01-01", date_to="2024-03-31")
+    header = export.export_checklist_report_csv(report, items, f"{scratch}/report")
+    assert len(header) == len(set(header))
+    back = spark.read.options(**export.CSV_OPTIONS).option("multiLine", "true").csv(f"{scratch}/report")
+    assert back.columns == header
+    assert back.count() == report.count()
+    with open(sorted(glob.glob(f"{scratch}/report/part-*.csv"))[0], encoding="utf-8") as fh:
+        fh.readline()
+        first = fh.readline()
+    assert first.startswith('"')
+    dept = load_table(spark, data_dir("odd"), "departments")
+    export.write_csv(dept, f"{scratch}/dept")
+    again = load_table_as(spark, f"{scratch}/dept", "departments", "csv")
+    assert sorted(map(tuple, again.fillna("").collect())) == sorted(map(tuple, dept.fillna("").collect()))
