@@ -18,9 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     # Shuffle partitions are sized at run time: start from the cluster's
-    # spark.sql.shuffle.partitions and coalesce to ~128 MiB per task.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
-    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    # spark.sql.shuffle.partitions and coalesce to the advisory size per task.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(64 * 1024 * 1024),
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
