@@ -159,9 +159,16 @@ def top_safe_rate_employees(facts: DataFrame, emp: DataFrame, k: int = 5) -> Dat
 
 
 def top_safe_count_employees(ans: DataFrame, chk: DataFrame, emp: DataFrame, k: int = 5) -> DataFrame:
-    """All time, the k employees with most safe answers (zero counts qualify)."""
-    counts = (answer_facts(ans, chk).groupBy("employee_id")
-              .agg(F.count_if(F.col("value") == SAFE).alias("safe")))
+    """All time, the k employees with most safe answers (zero counts qualify).
+
+    Answers are first counted per checklist (map-side partial counts), so the
+    join to checklists carries one row per checklist instead of one per answer.
+    """
+    per_checklist = ans.groupBy("checklist_id").agg(
+        F.count_if(F.col("value") == SAFE).alias("n"))
+    counts = (per_checklist.join(chk.select(F.col("id").alias("checklist_id"), "employee_id"),
+                                 "checklist_id")
+              .groupBy("employee_id").agg(F.sum("n").cast("long").alias("safe")))
     named = counts.join(emp.select(F.col("id").alias("employee_id"), "name"), "employee_id")
     return _top(named, [F.desc("safe"), F.asc("employee_id")], k, ["employee_id", "name", "safe"])
 
@@ -180,12 +187,15 @@ def unsafe_departments_all_time(ans: DataFrame, chk: DataFrame, dept: DataFrame,
                                 k: int = 5) -> DataFrame:
     """All time, the k department names with most unsafe answers (ids sharing a name merge).
 
-    Unsafe answers are counted per department id first, so the shuffle carries
-    one row per (task, department) before names are attached.
+    Unsafe answers are counted per checklist, then per department id, so the
+    join to checklists carries one row per checklist and names are attached
+    to one row per department.
     """
-    per_id = (ans.where(F.col("value") == UNSAFE).select("checklist_id")
-              .join(chk.select(F.col("id").alias("checklist_id"), "department_id"), "checklist_id")
-              .groupBy("department_id").agg(F.count(F.lit(1)).alias("n")))
+    per_checklist = (ans.where(F.col("value") == UNSAFE).groupBy("checklist_id")
+                     .agg(F.count(F.lit(1)).alias("n")))
+    per_id = (per_checklist.join(chk.select(F.col("id").alias("checklist_id"), "department_id"),
+                                 "checklist_id")
+              .groupBy("department_id").agg(F.sum("n").cast("long").alias("n")))
     named = per_id.join(dept.select(F.col("id").alias("department_id"),
                                     F.col("name").alias("department")), "department_id")
     per_name = named.groupBy("department").agg(F.sum("n").cast("long").alias("count"))
@@ -351,10 +361,15 @@ def list_by_name(dim: DataFrame, name_col: str = "name", dtype: str = "int") ->
 
 
 def available_names(candidates: DataFrame, users: DataFrame, chk: DataFrame) -> DataFrame:
-    """Candidate names used neither as a username nor as a checklist observer (exact)."""
+    """Candidate names used neither as a username nor as a checklist observer (exact).
+
+    Observers are reduced to distinct names (map-side) before the anti join,
+    so the checklist table is not shuffled row by row.
+    """
     c = candidates.select("name").where(F.col("name").isNotNull() & (F.col("name") != "")).distinct()
+    observers = chk.select(F.col("observer").alias("name")).distinct()
     return (c.join(users.select(F.col("username").alias("name")), "name", "left_anti")
-            .join(chk.select(F.col("observer").alias("name")), "name", "left_anti"))
+            .join(observers, "name", "left_anti"))
 
 
 def scoped_dashboard_bounds(period: str, as_of=None, week_start=None):

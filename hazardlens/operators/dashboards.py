@@ -29,12 +29,17 @@ def _as_row(df: DataFrame):
 
 def bbs_dashboard(chk: DataFrame, ans: DataFrame, items: DataFrame, emp: DataFrame,
                   dept: DataFrame, period: str = "weekly", as_of=None, week_start=None,
-                  department_id=None, daily_target: int = 3, k: int = 5) -> DataFrame:
-    """One row: period, KPIs, rankings, drill-down and the observers' compliance."""
+                  department_id=None, daily_target: int = 3, k: int = 5,
+                  facts: DataFrame | None = None) -> DataFrame:
+    """One row: period, KPIs, rankings, drill-down and the observers' compliance.
+
+    ``facts`` may pass in the period's answer facts already computed (and kept).
+    """
     start, end = period_bounds(period, as_of=as_of, week_start=week_start)
     scoped = bbs.scope_checklists(chk, period, as_of=as_of, week_start=week_start,
                                   department_id=department_id)
-    facts = bbs.answer_facts(ans, scoped)
+    if facts is None:
+        facts = bbs.answer_facts(ans, scoped)
     table = comp.checklist_week_table(chk, period, week_start, as_of, department_id, daily_target)
     per_observer = table.select("observer", *comp.DAY_NAMES, "days", "percent")
     overall = comp.bbs_overall_compliance(per_observer)

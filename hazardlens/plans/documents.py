@@ -6,6 +6,7 @@ shared ``spark.checkpoint.dir``) and returns the rows it wrote.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardlens.operators import checklists as bbs
@@ -32,14 +33,26 @@ def sor_dashboard_document(spark: SparkSession, root: str, out: str | None = Non
 def bbs_dashboard_document(spark: SparkSession, root: str, period: str = DASHBOARD_PERIOD,
                            as_of=DASHBOARD_AS_OF, week_start=None, department_id=None,
                            out: str | None = None) -> DataFrame:
-    """The checklist dashboard for a period, written as one JSON text file."""
+    """The checklist dashboard for a period, written as one JSON text file.
+
+    The period's answer facts feed six parts of the document, so they are
+    kept (memory, then disk) while the document is written.
+    """
+    chk = _t(spark, root, "bbs_checklists")
+    scoped = bbs.scope_checklists(chk, period, as_of=as_of, week_start=week_start,
+                                  department_id=department_id)
+    facts = bbs.answer_facts(_t(spark, root, "bbs_checklist_answers"), scoped).persist(
+        StorageLevel.MEMORY_AND_DISK)
     doc = dashboards.bbs_dashboard(
-        _t(spark, root, "bbs_checklists"), _t(spark, root, "bbs_checklist_answers"),
+        chk, _t(spark, root, "bbs_checklist_answers"),
         _t(spark, root, "bbs_observation_items"), _t(spark, root, "employees"),
         _t(spark, root, "departments"), period=period, as_of=as_of, week_start=week_start,
-        department_id=department_id, daily_target=DAILY_TARGET)
+        department_id=department_id, daily_target=DAILY_TARGET, facts=facts)
     path = out or new_output_dir(spark, "bbs_dashboard")
-    export.write_document(doc, path)
+    try:
+        export.write_document(doc, path)
+    finally:
+        facts.unpersist()
     return spark.read.schema(doc.schema).json(path)
 
 
@@ -48,14 +61,20 @@ REPORT_RANGE = dict(date_from="2024-01-01", date_to="2024-03-31")
 
 def checklist_report_export(spark: SparkSession, root: str, out: str | None = None,
                             **filters) -> DataFrame:
-    """The checklist report for a filter, also written as CSV; returns the report rows."""
+    """The checklist report for a filter, written as Parquet rows and as CSV; returns the rows.
+
+    The rows are computed once: the CSV is written from the stored rows.
+    """
     items = _t(spark, root, "bbs_observation_items")
     report = bbs.checklist_report(_t(spark, root, "bbs_checklists"),
                                   _t(spark, root, "bbs_checklist_answers"), items,
                                   _t(spark, root, "departments"), _t(spark, root, "employees"),
                                   **(filters or REPORT_RANGE))
-    export.export_checklist_report_csv(report, items, out or new_output_dir(spark, "checklist_report"))
-    return report
+    base = out or new_output_dir(spark, "checklist_report")
+    report.write.mode("errorifexists").parquet(f"{base}/rows")
+    rows = spark.read.parquet(f"{base}/rows")
+    export.export_checklist_report_csv(rows, items, f"{base}/csv")
+    return rows
 
 
 def observations_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

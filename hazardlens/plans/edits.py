@@ -127,13 +127,18 @@ def released_photos(spark, root):
 
 
 def observation_change_batch(spark, root, out=None):
-    """Apply the whole observation change feed; publish reports, comments and released photos."""
-    nxt, comments, released = ch.apply_observation_changes(
-        _t(spark, root, "observations"), _t(spark, root, "comments"),
-        _t(spark, root, "observation_changes"))
+    """Apply the whole observation change feed; publish reports, comments and released photos.
+
+    Released photos are computed from the written next report table, so the
+    change feed is applied once.
+    """
+    obs = _t(spark, root, "observations")
+    nxt, comments, _released = ch.apply_observation_changes(
+        obs, _t(spark, root, "comments"), _t(spark, root, "observation_changes"))
     return _publish_and_read(spark, _out(spark, out, "observation_changes"),
                              {"observations": nxt, "comments": comments,
-                              "released_photos": released}, "observations")
+                              "released_photos": lambda w: ch.released_photos(obs, w["observations"])},
+                             "observations")
 
 
 # ---------------------------------------------------------------- checklist edits

@@ -16,14 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
-def publish(spark: SparkSession, base: str, tables: dict[str, DataFrame]) -> dict[str, str]:
-    """Write each table to ``base/<name>/<version>`` and then the manifest; return the paths."""
+def publish(spark: SparkSession, base: str, tables: dict) -> dict[str, str]:
+    """Write each table to ``base/<name>/<version>`` and then the manifest; return the paths.
+
+    A value may also be a function of the tables written before it (as read
+    back from their new folders), so a derived table such as a list of
+    released files is computed from the written data instead of recomputing
+    its inputs.
+    """
     version = uuid.uuid4().hex
-    paths = {}
-    for name, df in tables.items():
+    paths: dict[str, str] = {}
+    written: dict[str, DataFrame] = {}
+    for name, table in tables.items():
+        df = table(written) if callable(table) else table
         path = f"{base}/{name}/{version}"
         df.write.mode("errorifexists").parquet(path)
         paths[name] = path
+        written[name] = spark.read.parquet(path)
     manifest = json.dumps({"version": version, "tables": paths}, sort_keys=True)
     (spark.createDataFrame([(manifest,)], "value string").coalesce(1)
      .write.mode("errorifexists").text(f"{base}/_manifests/{version}"))
