@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazardlens.functions.periods import (WORKING_DAYS, as_date, date_literal, monday_of,
+from hazardlens.functions.periods import (WORKING_DAYS, date_literal, monday_of,
                                           period_bounds, within_days)
 from hazardlens.functions.ranking import ranked
 from hazardlens.functions.rounding import pct_int, round_mean_int

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardlens.functions.periods import as_date, within_days
+from hazardlens.functions.periods import as_date
 from hazardlens.functions.ranking import ranked, ranked_small
 from hazardlens.functions.rounding import pct
 
@@ -199,8 +199,8 @@ def page_observations(obs: DataFrame, limit: int = 16, offset: int = 0,
                                "status", "generated_by")) -> DataFrame:
     """One page of reports, newest first, with total, page and total_pages.
 
-    The page is a top-(offset+limit) per task merged on the driver, not a
-    full sort; the total is a scalar subquery over the same input.
+    The page is a top-(offset+limit) kept per task and merged in one place,
+    not a full sort; the total is a scalar subquery over the same input.
     """
     _check_paging(limit, offset)
     total = obs.agg(F.count(F.lit(1))).scalar()
