@@ -525,6 +525,239 @@ SELECT observation_id, coalesce("user", 'Anonymous') AS "user", txt AS comment_t
 FROM t WHERE txt <> ''
 """
 
+
+# ---------------------------------------------------------------- ingestion
+
+
+def _moment(col: str) -> str:
+    """SQL for the zone-less moment a posted 'YYYY-MM-DD[T ]HH:MM[:SS]' text names, else NULL."""
+    return f"""CASE WHEN regexp_matches({col}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}})?$')
+      AND CAST(substr({col}, 12, 2) AS INTEGER) < 24 AND CAST(substr({col}, 15, 2) AS INTEGER) < 60
+      AND (length({col}) = 16 OR CAST(substr({col}, 18, 2) AS INTEGER) < 60)
+     THEN TRY_CAST(replace({col}, 'T', ' ') AS TIMESTAMP) END"""
+
+
+def _day(col: str) -> str:
+    return f"""CASE WHEN regexp_matches({col}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+     THEN TRY_CAST({col} AS DATE) END"""
+
+
+def _empty(col: str) -> str:
+    return f"({col} IS NULL OR {col} IN ('', '0'))"
+
+
+_SUBMISSIONS = f"""
+subs AS (SELECT DISTINCT * FROM observation_submissions),
+judged AS (
+  SELECT *, {_moment('"timestamp"')} AS ts,
+         CASE WHEN {_empty('"timestamp"')} THEN 'missing_timestamp'
+              WHEN {_empty('category')} THEN 'missing_category'
+              WHEN {_empty('description')} THEN 'missing_description'
+              WHEN {_moment('"timestamp"')} IS NULL THEN 'bad_timestamp' END AS reason
+  FROM subs)
+"""
+
+INGEST_OBSERVATIONS = "WITH " + _SUBMISSIONS + """
+SELECT submission_id AS id, ts AS "timestamp", coalesce(category, '') AS category,
+       coalesce(observation_type, '') AS observation_type, coalesce(description, '') AS description,
+       coalesce(corrective_actions, '') AS corrective_actions,
+       coalesce(preventive_actions, '') AS preventive_actions, coalesce(location, '') AS location,
+       coalesce(assign_to, '') AS assign_to, """ + _day("due_date") + """ AS due_date,
+       coalesce(status, 'Open') AS status, coalesce(username, 'Anonymous') AS generated_by,
+       CASE WHEN initial_image_name IS NOT NULL AND initial_image_name <> ''
+            THEN 'uploads/' || lower(lpad(hex(submission_id), 16, '0')) || '_'
+                 || regexp_replace(regexp_extract(initial_image_name, '[^/]*$'), '[^A-Za-z0-9._-]', '', 'g')
+       END AS initial_image_data_url,
+       CASE WHEN initial_image_name <> '' THEN initial_image_name END AS initial_image_filename,
+       CAST(NULL AS VARCHAR) AS corrective_photo_data_url,
+       CAST(NULL AS VARCHAR) AS corrective_photo_filename
+FROM judged WHERE reason IS NULL
+"""
+
+OBSERVATION_SUBMISSION_REJECTS = "WITH " + _SUBMISSIONS + """
+SELECT submission_id, submitted_at, reason FROM judged WHERE reason IS NOT NULL
+"""
+
+PHOTO_MANIFEST = """
+SELECT DISTINCT submission_id, initial_image_name AS original_name,
+       regexp_replace(regexp_extract(initial_image_name, '[^/]*$'), '[^A-Za-z0-9._-]', '', 'g') AS safe_name,
+       'uploads/' || lower(lpad(hex(submission_id), 16, '0')) || '_'
+         || regexp_replace(regexp_extract(initial_image_name, '[^/]*$'), '[^A-Za-z0-9._-]', '', 'g')
+         AS target_path
+FROM observation_submissions WHERE initial_image_name IS NOT NULL AND initial_image_name <> ''
+"""
+
+_ID_TEXT = "regexp_matches({c}, '^ *[0-9]+ *$') AND TRY_CAST(trim({c}) AS BIGINT) <> 0"
+
+_CHECKLIST_POSTS = f"""
+subs AS (SELECT DISTINCT * FROM checklist_submissions),
+elems AS (
+  SELECT s.submission_id, e.pos, e.elem
+  FROM subs s, LATERAL (
+    SELECT generate_subscripts(json_extract(s.answers, '$[*]'), 1) AS pos,
+           unnest(json_extract(s.answers, '$[*]')) AS elem) e
+  WHERE json_valid(s.answers) AND json_type(s.answers) = 'ARRAY'),
+elem_ok AS (
+  SELECT submission_id,
+         bool_and(json_type(elem) = 'OBJECT'
+                  AND (json_type(elem -> 'item_id') IN ('UBIGINT', 'BIGINT')
+                       OR (json_type(elem -> 'item_id') = 'VARCHAR'
+                           AND regexp_matches(elem ->> 'item_id', '^[0-9]+$')))) AS ok,
+         count(*) AS n
+  FROM elems GROUP BY 1),
+judged AS (
+  SELECT s.*, {_moment('s.date_of_observation')} AS ts, e.n,
+         CASE WHEN s.observer IS NULL THEN 'missing_observer'
+              WHEN s.department_id IS NULL OR NOT ({_ID_TEXT.format(c='s.department_id')}) THEN 'bad_department'
+              WHEN s.employee_id IS NULL OR NOT ({_ID_TEXT.format(c='s.employee_id')}) THEN 'bad_employee'
+              WHEN {_moment('s.date_of_observation')} IS NULL THEN 'bad_date'
+              WHEN e.ok IS NULL OR NOT e.ok OR e.n = 0 THEN 'bad_answers' END AS reason
+  FROM subs s LEFT JOIN elem_ok e USING (submission_id))
+"""
+
+INGEST_CHECKLISTS = "WITH " + _CHECKLIST_POSTS + """
+SELECT submission_id AS id, observer, CAST(trim(department_id) AS BIGINT) AS department_id,
+       CAST(trim(employee_id) AS BIGINT) AS employee_id, ts AS date_of_observation,
+       n::BIGINT AS answer_count
+FROM judged WHERE reason IS NULL
+"""
+
+CHECKLIST_SUBMISSION_ANSWERS = "WITH " + _CHECKLIST_POSTS + """
+SELECT e.submission_id AS checklist_id, e.pos::INTEGER AS position,
+       CAST(e.elem ->> 'item_id' AS BIGINT) AS item_id,
+       CASE WHEN json_type(e.elem -> 'value') = 'VARCHAR' AND e.elem ->> 'value' = 'safe'
+            THEN 'safe' ELSE 'unsafe' END AS value
+FROM elems e WHERE e.submission_id IN (SELECT submission_id FROM judged WHERE reason IS NULL)
+"""
+
+CHECKLIST_SUBMISSION_REJECTS = "WITH " + _CHECKLIST_POSTS + """
+SELECT submission_id, submitted_at, reason FROM judged WHERE reason IS NOT NULL
+"""
+
+# ---------------------------------------------------------------- edits and folds
+
+APPLY_OBSERVATION_EDITS = f"""
+WITH e AS (
+  SELECT observation_id, arg_max(struct_pack(
+           ts := {_moment('"timestamp"')}, category := category, observation_type := observation_type,
+           description := description, corrective_actions := corrective_actions,
+           preventive_actions := preventive_actions, location := location, assign_to := assign_to,
+           due_date := due_date, status := status, path := initial_image_path), change_seq) AS e
+  FROM observation_changes
+  WHERE kind = 'edit' AND {_moment('"timestamp"')} IS NOT NULL
+    AND observation_id IN (SELECT id FROM observations)
+  GROUP BY 1)
+SELECT o.id,
+       CASE WHEN e.e IS NULL THEN o."timestamp" ELSE e.e.ts END AS "timestamp",
+       CASE WHEN e.e IS NULL THEN o.category ELSE coalesce(e.e.category, '') END AS category,
+       CASE WHEN e.e IS NULL THEN o.observation_type ELSE coalesce(e.e.observation_type, '') END
+         AS observation_type,
+       CASE WHEN e.e IS NULL THEN o.description ELSE coalesce(e.e.description, '') END AS description,
+       CASE WHEN e.e IS NULL THEN o.corrective_actions ELSE coalesce(e.e.corrective_actions, '') END
+         AS corrective_actions,
+       CASE WHEN e.e IS NULL THEN o.preventive_actions ELSE coalesce(e.e.preventive_actions, '') END
+         AS preventive_actions,
+       CASE WHEN e.e IS NULL THEN o.location ELSE coalesce(e.e.location, '') END AS location,
+       CASE WHEN e.e IS NULL THEN o.assign_to ELSE coalesce(e.e.assign_to, '') END AS assign_to,
+       CASE WHEN e.e IS NULL THEN o.due_date ELSE {_day('e.e.due_date')} END AS due_date,
+       CASE WHEN e.e IS NULL THEN o.status ELSE coalesce(e.e.status, 'Open') END AS status,
+       o.generated_by,
+       CASE WHEN e.e IS NULL THEN o.initial_image_data_url
+            ELSE coalesce(e.e.path, o.initial_image_data_url) END AS initial_image_data_url,
+       o.initial_image_filename, o.corrective_photo_data_url, o.corrective_photo_filename
+FROM observations o LEFT JOIN e ON e.observation_id = o.id
+"""
+
+RENAME_OBSERVERS = """
+WITH r AS (
+  SELECT name, arg_max(new_name, change_seq) AS new_name FROM admin_changes
+  WHERE entity = 'observer' AND action = 'rename' AND name IS NOT NULL GROUP BY name),
+claims AS (SELECT new_name, count(*) AS n FROM r WHERE new_name IS NOT NULL AND new_name <> ''
+           GROUP BY new_name),
+ok AS (
+  SELECT r.name, r.new_name FROM r LEFT JOIN claims c USING (new_name)
+  WHERE r.new_name IS NOT NULL AND r.new_name <> ''
+    AND (r.new_name = r.name OR r.new_name NOT IN (SELECT observer FROM bbs_checklists))
+    AND coalesce(c.n, 0) <= 1)
+SELECT c.id, coalesce(ok.new_name, c.observer) AS observer
+FROM bbs_checklists c LEFT JOIN ok ON ok.name = c.observer
+"""
+
+
+def _fold(base: str, entity: str, target: str, add_ok: str, edit_ok: str, cols: str,
+          added_cols: str, edited: str) -> str:
+    """Sequential add/edit/delete of one dimension table, with fresh ids after the maximum."""
+    return f"""
+WITH ch AS (SELECT * FROM admin_changes WHERE entity = '{entity}'),
+top AS (SELECT coalesce(max(id), 0) AS m FROM {base}),
+rows AS (
+  SELECT id, {cols}, -1 AS since FROM {base}
+  UNION ALL
+  SELECT (SELECT m FROM top) + row_number() OVER (ORDER BY change_seq), {added_cols}, change_seq
+  FROM ch WHERE action = 'add' AND {add_ok}),
+ed AS (
+  SELECT r.id, arg_max(struct_pack(name := c.name, department_id := c.department_id), c.change_seq)
+           AS v
+  FROM rows r JOIN ch c ON c.{target} = r.id AND c.change_seq > r.since
+  WHERE c.action = 'edit' AND {edit_ok} GROUP BY r.id),
+gone AS (
+  SELECT DISTINCT r.id FROM rows r JOIN ch c ON c.{target} = r.id AND c.change_seq > r.since
+  WHERE c.action = 'delete')
+SELECT {edited} FROM rows r LEFT JOIN ed USING (id) WHERE r.id NOT IN (SELECT id FROM gone)
+"""
+
+
+APPLY_DEPARTMENT_CHANGES = _fold(
+    "departments", "department", "department_id", "name IS NOT NULL AND name <> ''",
+    "c.name IS NOT NULL AND c.name <> ''", "name", "name",
+    "r.id, CASE WHEN ed.v IS NULL THEN r.name ELSE ed.v.name END AS name")
+
+APPLY_EMPLOYEE_CHANGES = _fold(
+    "employees", "employee", "employee_id",
+    "name IS NOT NULL AND name <> '' AND department_id IS NOT NULL",
+    "c.name IS NOT NULL AND c.name <> '' AND c.department_id IS NOT NULL",
+    "name, department_id", "name, department_id",
+    "r.id, CASE WHEN ed.v IS NULL THEN r.name ELSE ed.v.name END AS name, "
+    "CASE WHEN ed.v IS NULL THEN r.department_id ELSE ed.v.department_id END AS department_id")
+
+APPLY_ITEM_CHANGES = """
+WITH ch AS (SELECT * FROM admin_changes WHERE entity = 'item'),
+top AS (SELECT coalesce(max(id), 0) AS m FROM bbs_observation_items),
+rows AS (
+  SELECT id, label, is_active, -1 AS since FROM bbs_observation_items
+  UNION ALL
+  SELECT (SELECT m FROM top) + row_number() OVER (ORDER BY change_seq), name, true, change_seq
+  FROM ch WHERE action = 'add' AND name IS NOT NULL AND name <> ''),
+ed AS (
+  SELECT r.id, arg_max(c.name, c.change_seq) AS label FROM rows r
+  JOIN ch c ON c.item_id = r.id AND c.change_seq > r.since
+  WHERE c.action = 'edit' AND c.name IS NOT NULL AND c.name <> '' GROUP BY r.id),
+fl AS (
+  SELECT r.id, count(*) AS n FROM rows r JOIN ch c ON c.item_id = r.id AND c.change_seq > r.since
+  WHERE c.action = 'toggle' GROUP BY r.id),
+gone AS (
+  SELECT DISTINCT r.id FROM rows r JOIN ch c ON c.item_id = r.id AND c.change_seq > r.since
+  WHERE c.action = 'delete')
+SELECT r.id, coalesce(ed.label, r.label) AS label,
+       CASE WHEN coalesce(fl.n, 0) % 2 = 1 THEN NOT r.is_active ELSE r.is_active END AS is_active
+FROM rows r LEFT JOIN ed USING (id) LEFT JOIN fl USING (id) WHERE r.id NOT IN (SELECT id FROM gone)
+"""
+
+# ---------------------------------------------------------------- streams: final results
+
+STREAM_DAILY_REPORT_COUNTS = """
+SELECT generated_by, CAST("timestamp" AS DATE) AS date, count(*)::BIGINT AS count
+FROM observations GROUP BY 1, 2
+"""
+
+STREAM_UNSAFE_ITEM_COUNTS = """
+SELECT CAST(date_trunc('week', c.date_of_observation) AS DATE) AS week_start, a.item_id,
+       count(*)::BIGINT AS count
+FROM bbs_checklist_answers a JOIN bbs_checklists c ON c.id = a.checklist_id
+WHERE a.value = 'unsafe' GROUP BY 1, 2
+"""
+
+
 BY_JOB: dict[str, str] = {
     "observation_kpis": OBSERVATION_KPIS,
     "observation_summary": OBSERVATION_SUMMARY,
@@ -584,4 +817,24 @@ BY_JOB: dict[str, str] = {
     "delete_observers": DELETE_OBSERVERS,
     "toggle_items": TOGGLE_ITEMS,
     "ingest_comments": INGEST_COMMENTS,
+    "ingest_observations": INGEST_OBSERVATIONS,
+    "observation_submission_rejects": OBSERVATION_SUBMISSION_REJECTS,
+    "photo_manifest": PHOTO_MANIFEST,
+    "ingest_checklists": INGEST_CHECKLISTS,
+    "checklist_submission_answers": CHECKLIST_SUBMISSION_ANSWERS,
+    "checklist_submission_rejects": CHECKLIST_SUBMISSION_REJECTS,
+    "apply_observation_edits": APPLY_OBSERVATION_EDITS,
+    "rename_observers": RENAME_OBSERVERS,
+    "apply_department_changes": APPLY_DEPARTMENT_CHANGES,
+    "apply_employee_changes": APPLY_EMPLOYEE_CHANGES,
+    "apply_item_changes": APPLY_ITEM_CHANGES,
+}
+
+# The streaming jobs end with the same tables as their batch counterparts.
+STREAM_FINAL: dict[str, str] = {
+    "stream_ingest_observations": INGEST_OBSERVATIONS,
+    "stream_ingest_checklists": INGEST_CHECKLISTS,
+    "stream_ingest_comments": INGEST_COMMENTS,
+    "stream_daily_report_counts": STREAM_DAILY_REPORT_COUNTS,
+    "stream_unsafe_item_counts": STREAM_UNSAFE_ITEM_COUNTS,
 }
