@@ -39,17 +39,27 @@ def publish(spark: SparkSession, base: str, tables: dict) -> dict[str, str]:
     return paths
 
 
+def unseen(df: DataFrame, stored_keys: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose keys are not among ``stored_keys``.
+
+    The stored keys are first cut down to those present in ``df`` with a semi
+    join, which scans the (large) store without shuffling it when ``df`` is
+    small; the anti join then only sees the few keys that repeat.
+    """
+    repeated = stored_keys.join(df.select(*keys), keys, "left_semi")
+    return df.join(repeated, keys, "left_anti")
+
+
 def append_once(df: DataFrame, path: str, keys: list[str]) -> None:
     """Append the rows of ``df`` whose keys are not yet stored at ``path``.
 
     Re-running after a stop appends nothing twice: rows already committed by
-    the earlier run are found by the anti join.  Spark's commit protocol makes
+    the earlier run are found by their keys.  Spark's commit protocol makes
     each append all-or-nothing.
     """
     spark = df.sparkSession
     try:
-        existing = spark.read.parquet(path).select(*keys)
-        new = df.join(existing, keys, "left_anti")
+        new = unseen(df, spark.read.parquet(path).select(*keys), keys)
     except AnalysisException:
         new = df
     new.write.mode("append").parquet(path)

@@ -7,10 +7,11 @@ Kafka, ...), a store folder and a checkpoint folder, and runs with
 replaces its own earlier attempt and nothing is written twice; the query's
 checkpoint (offsets plus state) makes the sequence of batches exactly once.
 
-* Ingestion drops resent submissions with streaming ``dropDuplicates`` on the
-  submission id.  There is no watermark, so a late post is never dropped; the
-  seen ids are kept in the (RocksDB) state store, spread over the shuffle
-  partitions.
+* Ingestion drops resent submissions in two steps: copies inside a
+  micro-batch collapse with a partial aggregation (a submission resent
+  millions of times costs one row per task in the shuffle), and ids already
+  written by earlier batches are removed by an anti join against the store's
+  key columns.  There is no watermark, so a late post is never dropped.
 * Counters are stateful aggregations in update mode: each batch writes the
   keys it changed with their new totals, and readers take the newest batch's
   value per key.  Late rows update old days and weeks; nothing is dropped.
@@ -24,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 from hazardlens.operators import changes as ch
 from hazardlens.sources import ingest
+from hazardlens.sources.publish import unseen
 
 BATCH = "_batch"
 
@@ -64,32 +66,59 @@ def _run(query, available_now: bool = True):
 
 # ---------------------------------------------------------------- ingestion
 
+def _earlier_keys(spark: SparkSession, store: str, sources: list[tuple[str, str]],
+                  batch_id: int) -> DataFrame | None:
+    """Submission ids written to the given store tables by batches before ``batch_id``."""
+    parts = []
+    for table, key in sources:
+        try:
+            done = read_store(spark, store, table)
+        except AnalysisException:
+            continue
+        parts.append(done.where(F.col(BATCH) < batch_id).select(F.col(key).alias("submission_id")))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _new_submissions(batch: DataFrame, store: str, sources, batch_id: int) -> DataFrame:
+    """The batch's submissions, each once, minus those an earlier batch already handled."""
+    unique = ingest.distinct_submissions(batch)
+    seen = _earlier_keys(batch.sparkSession, store, sources, batch_id)
+    return unique if seen is None else unseen(unique, seen, ["submission_id"])
+
+
 def ingest_observations_stream(feed: DataFrame, store: str, checkpoint: str,
                                available_now: bool = True):
     """Validate hazard-report posts as they arrive; append accepted rows, quarantine the rest."""
-    deduped = feed.dropDuplicates(["submission_id"])
+    sources = [("observations", "id"), ("observation_rejects", "submission_id")]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = ingest.ingest_observations(batch)
+        accepted, rejected = ingest.ingest_observations(
+            _new_submissions(batch, store, sources, batch_id))
         _write_batch(accepted, store, "observations", batch_id)
         _write_batch(rejected, store, "observation_rejects", batch_id)
 
-    return _run(deduped.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
+    return _run(feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
                 available_now)
 
 
 def ingest_checklists_stream(feed: DataFrame, store: str, checkpoint: str,
                              available_now: bool = True):
     """Validate checklist posts as they arrive; append headers and answers, quarantine the rest."""
-    deduped = feed.dropDuplicates(["submission_id"])
+    sources = [("bbs_checklists", "id"), ("checklist_rejects", "submission_id")]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        headers, answers, rejected = ingest.ingest_checklists(batch)
+        headers, answers, rejected = ingest.ingest_checklists(
+            _new_submissions(batch, store, sources, batch_id))
         _write_batch(headers, store, "bbs_checklists", batch_id)
         _write_batch(answers, store, "bbs_checklist_answers", batch_id)
         _write_batch(rejected, store, "checklist_rejects", batch_id)
 
-    return _run(deduped.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
+    return _run(feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
                 available_now)
 
 

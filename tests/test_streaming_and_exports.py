@@ -22,12 +22,13 @@ from tests.conftest import data_dir, rows_of
 T = dt.datetime
 
 
-def _stream_twice(spark, scratch, df, schema, start):
+def _stream_twice(spark, scratch, df, schema, start, halves=None):
     """Feed half the rows, run, stop; feed the rest, resume from the checkpoint."""
     feed, store, ckpt = f"{scratch}/feed", f"{scratch}/store", f"{scratch}/ckpt"
-    n = df.count()
-    ordered = df.orderBy(df.columns[0]).collect()
-    for part, rows in enumerate((ordered[: n // 2], ordered[n // 2:])):
+    if halves is None:
+        ordered = df.orderBy(df.columns[0]).collect()
+        halves = (ordered[: len(ordered) // 2], ordered[len(ordered) // 2:])
+    for part, rows in enumerate(halves):
         spark.createDataFrame(rows, schema).write.parquet(f"{feed}/part-{part}")
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{feed}/part-*")
         start(stream, store, ckpt)
@@ -39,12 +40,14 @@ def test_streamed_ingestion_equals_batch(spark, scratch):
     rows = [(i, T(2024, 3, 1, 0, i), "ana", "2024-03-04T09:30" if i != 4 else "2023-01-02T08:00",
              "physical", "Unsafe Act", "text", None, "", "Hall", None, "2024-03-10", None, None)
             for i in range(1, 9)]
-    rows.append(rows[1])
-    rows.append((20, T(2024, 3, 1, 0, 30), "ana", "", "physical", "x", "text", None, None, None,
-                 None, None, None, None))
-    feed = spark.createDataFrame(rows, schemas.OBSERVATION_SUBMISSIONS)
+    refused = (20, T(2024, 3, 1, 0, 30), "ana", "", "physical", "x", "text", None, None, None,
+               None, None, None, None)
+    # copies of post 2 arrive in both runs, copies of the refused post 20 too
+    first = rows[:5] + [rows[1], refused]
+    second = rows[5:] + [rows[1], rows[1], refused]
+    feed = spark.createDataFrame(first + second, schemas.OBSERVATION_SUBMISSIONS)
     store = _stream_twice(spark, scratch, feed, schemas.OBSERVATION_SUBMISSIONS,
-                          jobs.ingest_observations_stream)
+                          jobs.ingest_observations_stream, halves=(first, second))
     batch, rejected = ingest.ingest_observations(feed)
     assert rows_of(jobs.appended(spark, store, "observations")) == rows_of(batch)
     assert rows_of(jobs.appended(spark, store, "observation_rejects")) == rows_of(rejected)
