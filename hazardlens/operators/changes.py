@@ -16,6 +16,7 @@ from hazardlens.functions.ranking import ranked
 from hazardlens.functions.text import is_absent
 from hazardlens.functions.timeparse import parse_form_date, parse_form_timestamp
 from hazardlens.sources.ingest import answer_value, parse_answers
+from hazardlens.sources.publish import unseen
 from hazardlens.sources.schemas import OBSERVATIONS
 
 OBS_COLUMNS = [f.name for f in OBSERVATIONS.fields]
@@ -94,6 +95,11 @@ def apply_status_updates(obs: DataFrame, changes: DataFrame) -> DataFrame:
                            for c in OBS_COLUMNS])
 
 
+def touched_ids(changes: DataFrame) -> DataFrame:
+    """Distinct ids of the reports a change feed names, as (id)."""
+    return changes.select(F.col("observation_id").alias("id")).distinct()
+
+
 def deleted_ids(changes: DataFrame) -> DataFrame:
     return (changes.where(F.col("kind") == "delete")
             .select(F.col("observation_id").alias("id")).distinct())
@@ -108,23 +114,33 @@ def delete_observations(obs: DataFrame, comments: DataFrame,
     return keep_obs, keep_comments
 
 
+def _path_refs(obs: DataFrame) -> DataFrame:
+    """Every non-empty stored photo path of a report table, one row per reference."""
+    long = obs.select(F.explode(F.array(*[F.col(c) for c in PHOTO_COLUMNS])).alias("path"))
+    return long.where(_nonempty("path"))
+
+
 def photo_paths(obs: DataFrame) -> DataFrame:
     """Distinct non-empty stored photo paths of a report table, as (path)."""
-    long = obs.select(F.explode(F.array(*[F.col(c) for c in PHOTO_COLUMNS])).alias("path"))
-    return long.where(_nonempty("path")).distinct()
+    return _path_refs(obs).distinct()
 
 
-def released_photos(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Paths referenced by ``before`` but by no report of ``after``."""
-    return photo_paths(before).join(photo_paths(after), "path", "left_anti")
+def released_photos(before: DataFrame, after: DataFrame, touched: DataFrame | None = None) -> DataFrame:
+    """Paths referenced by ``before`` but by no report of ``after``.
+
+    With ``touched`` (the ids of reports a change feed names), only those
+    reports can have dropped a path, so the candidates come from them alone
+    and are checked against ``after`` with a semi join reduction: the whole
+    table is scanned, never shuffled.
+    """
+    source = before if touched is None else before.join(touched, "id", "left_semi")
+    return unseen(photo_paths(source), _path_refs(after), ["path"])
 
 
 def released_by_deletes(obs: DataFrame, changes: DataFrame) -> DataFrame:
     """Photo paths that deleting the requested reports leaves unreferenced."""
     ids = deleted_ids(changes)
-    gone = obs.join(ids, "id", "left_semi")
-    kept = obs.join(ids, "id", "left_anti")
-    return photo_paths(gone).join(photo_paths(kept), "path", "left_anti")
+    return released_photos(obs, obs.join(ids, "id", "left_anti"), ids)
 
 
 def change_overrides(changes: DataFrame) -> DataFrame:
@@ -181,7 +197,7 @@ def apply_observation_changes(obs: DataFrame, comments: DataFrame,
     nxt = apply_overrides(obs, change_overrides(changes))
     kept_comments = comments.join(deleted_ids(changes).withColumnRenamed("id", "observation_id"),
                                   "observation_id", "left_anti")
-    return nxt, kept_comments, released_photos(obs, nxt)
+    return nxt, kept_comments, released_photos(obs, nxt, touched_ids(changes))
 
 
 # ---------------------------------------------------------------- checklists

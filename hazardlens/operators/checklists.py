@@ -203,19 +203,30 @@ def unsafe_departments_all_time(ans: DataFrame, chk: DataFrame, dept: DataFrame,
                 ["department", "count"])
 
 
+def _top_name_ids(facts: DataFrame, emp: DataFrame, k: int) -> DataFrame:
+    """(employee_id, employee_name) of every employee sharing a name with the k most unsafe.
+
+    Namesakes merge in the drill-down, so all ids carrying those names are
+    kept; the result is small and lets the facts be filtered by id before any
+    other join.
+    """
+    names = top_unsafe_employees(facts, emp, k).select(F.col("name").alias("employee_name")).distinct()
+    return (emp.select(F.col("id").alias("employee_id"), F.col("name").alias("employee_name"))
+            .join(names, "employee_name", "left_semi"))
+
+
+def _unsafe_of(facts: DataFrame, ids: DataFrame, items: DataFrame) -> DataFrame:
+    return (facts.where(F.col("value") == UNSAFE).join(ids, "employee_id")
+            .join(items.select(F.col("id").alias("item_id"), "label"), "item_id"))
+
+
 def top_violations_per_employee(facts: DataFrame, emp: DataFrame, items: DataFrame,
                                 k: int = 5, m: int = 5) -> DataFrame:
     """For the names of the k most unsafe employees, their m most frequent unsafe item labels.
 
-    Namesakes merge and items sharing a label merge.  The top names are at
-    most k rows, so the semi join against them is broadcast by size.
+    Namesakes merge and items sharing a label merge.
     """
-    names = top_unsafe_employees(facts, emp, k).select(F.col("name").alias("employee_name")).distinct()
-    unsafe = (facts.where(F.col("value") == UNSAFE)
-              .join(emp.select(F.col("id").alias("employee_id"), F.col("name").alias("employee_name")),
-                    "employee_id")
-              .join(names, "employee_name", "left_semi")
-              .join(items.select(F.col("id").alias("item_id"), "label"), "item_id"))
+    unsafe = _unsafe_of(facts, _top_name_ids(facts, emp, k), items)
     counts = unsafe.groupBy("employee_name", "label").agg(F.count(F.lit(1)).alias("count"))
     w = Window.partitionBy("employee_name").orderBy(F.desc("count"), F.col("label").asc_nulls_first())
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -231,12 +242,8 @@ def violation_occurrences(facts: DataFrame, emp: DataFrame, items: DataFrame, de
     be shorter than the count.  Departments keep their first-seen order.
     """
     top = top_violations_per_employee(facts, emp, items, k, m)
-    pairs = top.select("employee_name", "label")
-    occ = (facts.where(F.col("value") == UNSAFE)
-           .join(emp.select(F.col("id").alias("employee_id"), F.col("name").alias("employee_name")),
-                 "employee_id")
-           .join(items.select(F.col("id").alias("item_id"), "label"), "item_id")
-           .join(pairs, ["employee_name", "label"], "left_semi")
+    occ = (_unsafe_of(facts, _top_name_ids(facts, emp, k), items)
+           .join(top.select("employee_name", "label"), ["employee_name", "label"], "left_semi")
            .join(dept.select(F.col("id").alias("department_id"), F.col("name").alias("department")),
                  "department_id")
            .groupBy("employee_name", "label")

@@ -133,11 +133,12 @@ def observation_change_batch(spark, root, out=None):
     change feed is applied once.
     """
     obs = _t(spark, root, "observations")
-    nxt, comments, _released = ch.apply_observation_changes(
-        obs, _t(spark, root, "comments"), _t(spark, root, "observation_changes"))
+    changes = _t(spark, root, "observation_changes")
+    nxt, comments, _released = ch.apply_observation_changes(obs, _t(spark, root, "comments"), changes)
     return _publish_and_read(spark, _out(spark, out, "observation_changes"),
                              {"observations": nxt, "comments": comments,
-                              "released_photos": lambda w: ch.released_photos(obs, w["observations"])},
+                              "released_photos": lambda w: ch.released_photos(
+                                  obs, w["observations"], ch.touched_ids(changes))},
                              "observations")
 
 
