@@ -2,10 +2,12 @@
 
 Every job takes a streaming DataFrame (any source: a folder of Parquet files,
 Kafka, ...), a store folder and a checkpoint folder, and runs with
-``foreachBatch``.  Each micro-batch writes its rows to its own folder
-``<store>/<table>/batch-<id>`` with overwrite, so a batch re-run after a stop
-replaces its own earlier attempt and nothing is written twice; the query's
-checkpoint (offsets plus state) makes the sequence of batches exactly once.
+``foreachBatch``.  Each attempt at a micro-batch writes its rows to a folder
+of its own, ``<store>/<table>/batch-<id>/attempt-<uuid>``, and then a commit
+marker ``<store>/_commits/batch-<id>-<uuid>``.  A batch replayed after a stop
+finds its marker and writes nothing; an attempt cut short has no marker and
+is ignored by readers.  Nothing is overwritten or removed, and with the
+query's checkpoint (offsets plus state) every batch lands exactly once.
 
 * Ingestion drops resent submissions in two steps: copies inside a
   micro-batch collapse with a partial aggregation (a submission resent
@@ -19,6 +21,8 @@ checkpoint (offsets plus state) makes the sequence of batches exactly once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -28,26 +32,53 @@ from hazardlens.sources import ingest
 from hazardlens.sources.publish import unseen
 
 BATCH = "_batch"
+ATTEMPT = "_attempt"
+
+
+def _commit_glob(store: str, batch_id: int) -> str:
+    return f"{store}/_commits/batch-{batch_id:09d}-*"
+
+
+def _committed(spark: SparkSession, store: str, batch_id: int) -> bool:
+    try:
+        return spark.read.parquet(_commit_glob(store, batch_id)).limit(1).count() > 0
+    except AnalysisException:
+        return False
 
 
-def _batch_path(store: str, table: str, batch_id: int) -> str:
-    return f"{store}/{table}/batch-{batch_id:09d}"
+def _write_batch(df: DataFrame, store: str, table: str, batch_id: int, attempt: str) -> None:
+    (df.withColumn(BATCH, F.lit(batch_id).cast("long")).withColumn(ATTEMPT, F.lit(attempt))
+     .write.mode("errorifexists").parquet(f"{store}/{table}/batch-{batch_id:09d}/attempt-{attempt}"))
 
 
-def _write_batch(df: DataFrame, store: str, table: str, batch_id: int) -> None:
-    df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-        _batch_path(store, table, batch_id))
+def _commit(spark: SparkSession, store: str, batch_id: int, attempt: str) -> None:
+    (spark.createDataFrame([(batch_id, attempt)], f"{BATCH} long, {ATTEMPT} string").coalesce(1)
+     .write.mode("errorifexists").parquet(f"{store}/_commits/batch-{batch_id:09d}-{attempt}"))
+
+
+def _once(store: str, write_tables):
+    """A foreachBatch function that writes each micro-batch exactly once (see module notes)."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if _committed(spark, store, batch_id):
+            return
+        attempt = uuid.uuid4().hex
+        write_tables(batch, batch_id, lambda df, table: _write_batch(df, store, table, batch_id,
+                                                                     attempt))
+        _commit(spark, store, batch_id, attempt)
+    return run
 
 
 def read_store(spark: SparkSession, store: str, table: str, schema=None) -> DataFrame:
-    """All rows written to ``table`` by a streaming job (with their batch number)."""
-    reader = spark.read.option("recursiveFileLookup", "true")
+    """All committed rows written to ``table`` by a streaming job (with their batch number)."""
     try:
-        return reader.parquet(f"{store}/{table}")
+        rows = spark.read.option("recursiveFileLookup", "true").parquet(f"{store}/{table}")
+        commits = spark.read.option("recursiveFileLookup", "true").parquet(f"{store}/_commits")
     except AnalysisException:
         if schema is None:
             raise
         return spark.createDataFrame([], schema.add(BATCH, "long"))
+    return rows.join(commits, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -64,6 +95,12 @@ def _run(query, available_now: bool = True):
     return q
 
 
+def _start(df: DataFrame, store: str, checkpoint: str, write_tables, available_now: bool,
+           mode: str = "append"):
+    return _run(df.writeStream.outputMode(mode).foreachBatch(_once(store, write_tables))
+                .option("checkpointLocation", checkpoint), available_now)
+
+
 # ---------------------------------------------------------------- ingestion
 
 def _earlier_keys(spark: SparkSession, store: str, sources: list[tuple[str, str]],
@@ -96,14 +133,13 @@ def ingest_observations_stream(feed: DataFrame, store: str, checkpoint: str,
     """Validate hazard-report posts as they arrive; append accepted rows, quarantine the rest."""
     sources = [("observations", "id"), ("observation_rejects", "submission_id")]
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int, put) -> None:
         accepted, rejected = ingest.ingest_observations(
             _new_submissions(batch, store, sources, batch_id))
-        _write_batch(accepted, store, "observations", batch_id)
-        _write_batch(rejected, store, "observation_rejects", batch_id)
+        put(accepted, "observations")
+        put(rejected, "observation_rejects")
 
-    return _run(feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
-                available_now)
+    return _start(feed, store, checkpoint, write, available_now)
 
 
 def ingest_checklists_stream(feed: DataFrame, store: str, checkpoint: str,
@@ -111,38 +147,35 @@ def ingest_checklists_stream(feed: DataFrame, store: str, checkpoint: str,
     """Validate checklist posts as they arrive; append headers and answers, quarantine the rest."""
     sources = [("bbs_checklists", "id"), ("checklist_rejects", "submission_id")]
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int, put) -> None:
         headers, answers, rejected = ingest.ingest_checklists(
             _new_submissions(batch, store, sources, batch_id))
-        _write_batch(headers, store, "bbs_checklists", batch_id)
-        _write_batch(answers, store, "bbs_checklist_answers", batch_id)
-        _write_batch(rejected, store, "checklist_rejects", batch_id)
+        put(headers, "bbs_checklists")
+        put(answers, "bbs_checklist_answers")
+        put(rejected, "checklist_rejects")
 
-    return _run(feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
-                available_now)
+    return _start(feed, store, checkpoint, write, available_now)
 
 
 def ingest_comments_stream(feed: DataFrame, store: str, checkpoint: str,
                            available_now: bool = True):
     """Clean comments as they arrive; every post is kept, empty ones are quarantined."""
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int, put) -> None:
         accepted, rejected = ingest.ingest_comments(batch)
-        _write_batch(accepted, store, "comments", batch_id)
-        _write_batch(rejected, store, "comment_rejects", batch_id)
+        put(accepted, "comments")
+        put(rejected, "comment_rejects")
 
-    return _run(feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
-                available_now)
+    return _start(feed, store, checkpoint, write, available_now)
 
 
 # ---------------------------------------------------------------- counters
 
 def _update_counts(counts: DataFrame, store: str, table: str, checkpoint: str,
                    available_now: bool):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, store, table, batch_id)
+    def write(batch: DataFrame, batch_id: int, put) -> None:
+        put(batch, table)
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(write)
-                .option("checkpointLocation", checkpoint), available_now)
+    return _start(counts, store, checkpoint, write, available_now, mode="update")
 
 
 def daily_report_counts_stream(reports: DataFrame, store: str, checkpoint: str,

@@ -29,7 +29,7 @@ def _stream_twice(spark, scratch, df, schema, start, halves=None):
         ordered = df.orderBy(df.columns[0]).collect()
         halves = (ordered[: len(ordered) // 2], ordered[len(ordered) // 2:])
     for part, rows in enumerate(halves):
-        spark.createDataFrame(rows, schema).write.parquet(f"{feed}/part-{part}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{feed}/part-{part}")
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{feed}/part-*")
         start(stream, store, ckpt)
     return store
@@ -151,3 +151,23 @@ def test_checklist_report_csv_round_trip(spark, scratch):
     export.write_csv(dept, f"{scratch}/dept")
     again = load_table_as(spark, f"{scratch}/dept", "departments", "csv")
     assert sorted(map(tuple, again.fillna("").collect())) == sorted(map(tuple, dept.fillna("").collect()))
+
+
+def test_replayed_batch_is_written_once(spark, scratch):
+    from hazardlens.streaming.jobs import _once
+
+    store = f"{scratch}/store"
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+
+    def write(df, batch_id, put):
+        put(df, "rows")
+
+    run = _once(store, write)
+    run(batch, 0)
+    run(batch, 0)  # the same batch replayed after a stop
+    run(batch.where("k = 2"), 1)
+    # an attempt cut short before its commit marker: rows written, never committed
+    (batch.withColumn("_batch", F.lit(2).cast("long")).withColumn("_attempt", F.lit("lost"))
+     .write.parquet(f"{store}/rows/batch-000000002/attempt-lost"))
+    got = sorted((r.k, r._batch) for r in jobs.read_store(spark, store, "rows").collect())
+    assert got == [(1, 0), (2, 0), (2, 1)]
