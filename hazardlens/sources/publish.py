@@ -10,6 +10,7 @@ visible all at once or not at all.  Inputs are never overwritten.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,8 @@ def publish(spark: SparkSession, base: str, tables: dict) -> dict[str, str]:
     released files is computed from the written data instead of recomputing
     its inputs.
     """
-    version = uuid.uuid4().hex
+    # versions sort by creation time, so the newest manifest names the current tables
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     paths: dict[str, str] = {}
     written: dict[str, DataFrame] = {}
     for name, table in tables.items():
@@ -39,6 +41,27 @@ def publish(spark: SparkSession, base: str, tables: dict) -> dict[str, str]:
     return paths
 
 
+def published_tables(spark: SparkSession, base: str) -> dict[str, str]:
+    """Table name -> folder of the newest complete version published under ``base``.
+
+    Only manifests are read (one small text file per version); a version whose
+    manifest was never written is invisible.
+    """
+    from pyspark.sql import functions as F
+
+    manifests = spark.read.text(f"{base}/_manifests/*")
+    newest = manifests.select(F.get_json_object("value", "$.version").alias("v"), "value") \
+        .orderBy(F.desc("v")).limit(1).collect()
+    if not newest:
+        return {}
+    return dict(json.loads(newest[0]["value"])["tables"])
+
+
+def read_published(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The current version of table ``name`` published under ``base``."""
+    return spark.read.parquet(published_tables(spark, base)[name])
+
+
 def unseen(df: DataFrame, stored_keys: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``df`` whose keys are not among ``stored_keys``.
 

@@ -149,3 +149,14 @@ def test_change_batch_deletes_and_releases(spark):
     assert nxt_comments.where(F.col("observation_id").isin(*deleted)).count() == 0
     kept_paths = {r.path for r in ch.photo_paths(nxt).collect()}
     assert not kept_paths & {r.path for r in released.collect()}
+
+
+def test_published_versions_switch_together(spark, scratch):
+    from hazardlens.sources.publish import publish, published_tables, read_published
+
+    a = spark.createDataFrame([(1,)], "id long")
+    b = spark.createDataFrame([(2,), (3,)], "id long")
+    first = publish(spark, scratch, {"left": a, "right": a})
+    second = publish(spark, scratch, {"left": b, "right": lambda w: w["left"].where("id = 3")})
+    assert published_tables(spark, scratch) == second != first
+    assert [r.id for r in read_published(spark, scratch, "right").collect()] == [3]
