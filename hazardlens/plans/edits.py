@@ -226,3 +226,41 @@ def admin_change_batch(spark: SparkSession, root: str, out: str | None = None) -
     counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(n).alias("table_name"), "row_count") for n, p in paths.items()]
     return reduce(DataFrame.unionByName, counts)
+
+
+# ---------------------------------------------------------------- layout
+
+# How each stored table is laid out for its reports: facts sorted by the time
+# the reports filter on (Parquet min/max statistics then skip whole row groups
+# outside a period), answers and comments grouped by the key they are joined on.
+CLUSTER_KEYS = {
+    "observations": ["timestamp", "id"],
+    "bbs_checklists": ["date_of_observation", "id"],
+    "bbs_checklist_answers": ["checklist_id", "answer_seq"],
+    "comments": ["observation_id", "created_at"],
+}
+
+
+def cluster_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rewrite the fact tables sorted by their report keys, with unchanged schemas.
+
+    Each table is range-partitioned and sorted on its keys, so a period
+    filter reads only the row groups of that period and joins on checklist
+    or report id read neighbouring rows.  The dimension tables are copied.
+    Returns (table_name, row_count) of the written copy; readers load it with
+    the same ``load_table`` calls, pointing ``root`` at ``out``.
+    """
+    from hazardlens.sources.schemas import STORED
+
+    base = _out(spark, out, "cluster_tables")
+    counts = []
+    for name in STORED:
+        df = _t(spark, root, name)
+        keys = CLUSTER_KEYS.get(name)
+        if keys:
+            df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        df.write.mode("errorifexists").parquet(f"{base}/{name}.parquet")
+        counts.append(spark.read.parquet(f"{base}/{name}.parquet")
+                      .agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(name).alias("table_name"), "row_count"))
+    return reduce(DataFrame.unionByName, counts)

@@ -11,7 +11,7 @@ from hazardlens.operators import changes as ch
 from hazardlens.operators import roster
 from hazardlens.sources import schemas
 from hazardlens.sources.tables import load_table
-from tests.conftest import data_dir
+from tests.conftest import data_dir, rows_of
 
 T = dt.datetime(2024, 1, 1)
 
@@ -160,3 +160,13 @@ def test_published_versions_switch_together(spark, scratch):
     second = publish(spark, scratch, {"left": b, "right": lambda w: w["left"].where("id = 3")})
     assert published_tables(spark, scratch) == second != first
     assert [r.id for r in read_published(spark, scratch, "right").collect()] == [3]
+
+
+def test_clustered_copy_gives_the_same_reports(spark, scratch):
+    from hazardlens.plans import edits, reports
+
+    root = data_dir("sf0.01")
+    counts = {r.table_name: r.row_count for r in edits.cluster_tables(spark, root, scratch).collect()}
+    assert counts["observations"] == load_table(spark, root, "observations").count()
+    for job in (reports.bbs_kpis, reports.sor_weekly_compliance, reports.observation_report_page):
+        assert rows_of(job(spark, scratch)) == rows_of(job(spark, root))
