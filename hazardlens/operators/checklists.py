@@ -220,18 +220,35 @@ def _unsafe_of(facts: DataFrame, ids: DataFrame, items: DataFrame) -> DataFrame:
             .join(items.select(F.col("id").alias("item_id"), "label"), "item_id"))
 
 
+def _violations(facts: DataFrame, emp: DataFrame, items: DataFrame, k: int, m: int,
+                dept: DataFrame | None = None) -> DataFrame:
+    """Ranked (name, label) unsafe counts, with occurrence lists when ``dept`` is given.
+
+    One pass over the unsafe facts of the top names gives both the counts
+    and, for checklists whose department exists, the occurrences.
+    """
+    unsafe = _unsafe_of(facts, _top_name_ids(facts, emp, k), items)
+    aggs = [F.count(F.lit(1)).alias("count")]
+    if dept is not None:
+        unsafe = unsafe.join(dept.select(F.col("id").alias("department_id"),
+                                         F.col("name").alias("department"),
+                                         F.lit(True).alias("_dept_found")),
+                             "department_id", "left")
+        aggs.append(F.array_sort(F.collect_list(F.when(
+            F.col("_dept_found"), F.struct(F.col("date_of_observation").alias("date"),
+                                           F.col("department"))))).alias("occurrences"))
+    counts = unsafe.groupBy("employee_name", "label").agg(*aggs)
+    w = Window.partitionBy("employee_name").orderBy(F.desc("count"), F.col("label").asc_nulls_first())
+    return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= m)
+
+
 def top_violations_per_employee(facts: DataFrame, emp: DataFrame, items: DataFrame,
                                 k: int = 5, m: int = 5) -> DataFrame:
     """For the names of the k most unsafe employees, their m most frequent unsafe item labels.
 
     Namesakes merge and items sharing a label merge.
     """
-    unsafe = _unsafe_of(facts, _top_name_ids(facts, emp, k), items)
-    counts = unsafe.groupBy("employee_name", "label").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("employee_name").orderBy(F.desc("count"), F.col("label").asc_nulls_first())
-    return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= m)
-            .select("employee_name", "rank", "label", "count"))
+    return _violations(facts, emp, items, k, m).select("employee_name", "rank", "label", "count")
 
 
 def violation_occurrences(facts: DataFrame, emp: DataFrame, items: DataFrame, dept: DataFrame,
@@ -241,19 +258,10 @@ def violation_occurrences(facts: DataFrame, emp: DataFrame, items: DataFrame, de
     Occurrences only list checklists whose department exists, so a list can
     be shorter than the count.  Departments keep their first-seen order.
     """
-    top = top_violations_per_employee(facts, emp, items, k, m)
-    occ = (_unsafe_of(facts, _top_name_ids(facts, emp, k), items)
-           .join(top.select("employee_name", "label"), ["employee_name", "label"], "left_semi")
-           .join(dept.select(F.col("id").alias("department_id"), F.col("name").alias("department")),
-                 "department_id")
-           .groupBy("employee_name", "label")
-           .agg(F.array_sort(F.collect_list(F.struct(F.col("date_of_observation").alias("date"),
-                                                     "department"))).alias("occurrences")))
-    joined = top.join(occ, ["employee_name", "label"], "left")
-    empty = F.array().cast("array<struct<date:timestamp_ntz,department:string>>")
-    occurrences = F.coalesce("occurrences", empty)
-    return joined.select(
-        "employee_name", "label", "count", occurrences.alias("occurrences"),
+    ranked_rows = _violations(facts, emp, items, k, m, dept)
+    occurrences = F.col("occurrences")
+    return ranked_rows.select(
+        "employee_name", "label", "count", occurrences,
         F.transform(occurrences, lambda o: o["date"]).alias("dates"),
         F.array_distinct(F.transform(occurrences, lambda o: o["department"])).alias("departments"))
 
