@@ -53,6 +53,12 @@ def period_bounds(period: str, as_of=None, week_start=None) -> tuple[dt.date, dt
     return end - dt.timedelta(days=back), end + dt.timedelta(days=1)
 
 
+def monday_col(c) -> Column:
+    """The Monday on or before the calendar date of column ``c`` (Sunday goes back six days)."""
+    d = F.to_date(F.col(c) if isinstance(c, str) else c)
+    return F.date_sub(d, F.pmod(F.dayofweek(d) + 5, 7))
+
+
 def ts_literal(day) -> Column:
     """Midnight of ``day`` as a zone-less timestamp literal."""
     return F.lit(f"{as_date(day).isoformat()} 00:00:00").cast("timestamp_ntz")

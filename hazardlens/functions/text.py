@@ -25,6 +25,17 @@ def is_present(c) -> Column:
     return ~is_absent(c)
 
 
+def is_nonempty(c) -> Column:
+    """True when text is neither NULL nor ''; whitespace-only text counts as given."""
+    c = _col(c)
+    return c.isNotNull() & (c != "")
+
+
+def given(value) -> bool:
+    """Whether a report filter was given: None, '' and '0' (or 0) mean not given."""
+    return value is not None and str(value) not in ("", "0")
+
+
 def strip_form_text(c) -> Column:
     """Remove leading and trailing whitespace of the kinds in TRIM_CHARS only."""
     return F.regexp_replace(_col(c), f"^{_TRIM_CLASS}+|{_TRIM_CLASS}+$", "")

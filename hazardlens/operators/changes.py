@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlens.functions.ranking import ranked
-from hazardlens.functions.text import is_absent
+from hazardlens.functions.text import is_absent, is_nonempty
 from hazardlens.functions.timeparse import parse_form_date, parse_form_timestamp
 from hazardlens.sources.ingest import answer_value, parse_answers
 from hazardlens.sources.publish import unseen
@@ -25,11 +25,6 @@ EDIT_TEXT = ("category", "observation_type", "description", "corrective_actions"
 PHOTO_COLUMNS = ("initial_image_data_url", "corrective_photo_data_url")
 
 
-def _nonempty(c) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return c.isNotNull() & (c != "")
-
-
 # ---------------------------------------------------------------- hazard reports
 
 def accepted_edits(obs: DataFrame, changes: DataFrame) -> DataFrame:
@@ -117,7 +112,7 @@ def delete_observations(obs: DataFrame, comments: DataFrame,
 def _path_refs(obs: DataFrame) -> DataFrame:
     """Every non-empty stored photo path of a report table, one row per reference."""
     long = obs.select(F.explode(F.array(*[F.col(c) for c in PHOTO_COLUMNS])).alias("path"))
-    return long.where(_nonempty("path"))
+    return long.where(is_nonempty("path"))
 
 
 def photo_paths(obs: DataFrame) -> DataFrame:
@@ -227,12 +222,12 @@ def rename_observers(chk: DataFrame, renames: DataFrame) -> tuple[DataFrame, Dat
                .agg(F.max_by(F.struct("new_name", "change_seq"), "change_seq").alias("r"))
                .select("name", "r.new_name", "r.change_seq"))
     observers = chk.select(F.col("observer").alias("new_name")).distinct()
-    targets = (counted.where(_nonempty("new_name")).groupBy("new_name")
+    targets = (counted.where(is_nonempty("new_name")).groupBy("new_name")
                .agg(F.count(F.lit(1)).alias("_claims")))
     judged = (counted.join(observers.withColumn("_taken", F.lit(True)), "new_name", "left")
               .join(targets, "new_name", "left")
               .withColumn("reason",
-                          F.when(~_nonempty("new_name"), F.lit("empty_name"))
+                          F.when(~is_nonempty("new_name"), F.lit("empty_name"))
                           .when(F.col("_taken") & (F.col("new_name") != F.col("name")),
                                 F.lit("name_taken"))
                           .when(F.col("_claims") > 1, F.lit("duplicate_target"))))
@@ -305,9 +300,9 @@ def _deletes(changes: DataFrame, target: str) -> DataFrame:
 def apply_department_changes(dept: DataFrame, changes: DataFrame) -> DataFrame:
     """Add, rename and delete departments; nothing cascades."""
     ch = _entity(changes, "department")
-    adds = ch.where((F.col("action") == "add") & _nonempty("name"))
+    adds = ch.where((F.col("action") == "add") & is_nonempty("name"))
     rows = _with_added(dept, adds, [F.col("name")])
-    edits = _latest_per_target(ch.where((F.col("action") == "edit") & _nonempty("name")
+    edits = _latest_per_target(ch.where((F.col("action") == "edit") & is_nonempty("name")
                                         & F.col("department_id").isNotNull()),
                                "department_id", F.col("name"), "_name")
     dels = _deletes(ch, "department_id")
@@ -321,7 +316,7 @@ def apply_department_changes(dept: DataFrame, changes: DataFrame) -> DataFrame:
 def apply_employee_changes(emp: DataFrame, changes: DataFrame) -> DataFrame:
     """Add, edit (name and department together) and delete employees; nothing cascades."""
     ch = _entity(changes, "employee")
-    valid = _nonempty("name") & F.col("department_id").isNotNull()
+    valid = is_nonempty("name") & F.col("department_id").isNotNull()
     adds = ch.where((F.col("action") == "add") & valid)
     rows = _with_added(emp, adds, [F.col("name"), F.col("department_id")])
     edits = _latest_per_target(ch.where((F.col("action") == "edit") & valid
@@ -340,9 +335,9 @@ def apply_employee_changes(emp: DataFrame, changes: DataFrame) -> DataFrame:
 def apply_item_changes(items: DataFrame, changes: DataFrame) -> DataFrame:
     """Add (active), relabel, toggle and delete checkpoints; answers are untouched."""
     ch = _entity(changes, "item")
-    adds = ch.where((F.col("action") == "add") & _nonempty("name"))
+    adds = ch.where((F.col("action") == "add") & is_nonempty("name"))
     rows = _with_added(items, adds, [F.col("name").alias("label"), F.lit(True).alias("is_active")])
-    edits = _latest_per_target(ch.where((F.col("action") == "edit") & _nonempty("name")
+    edits = _latest_per_target(ch.where((F.col("action") == "edit") & is_nonempty("name")
                                         & F.col("item_id").isNotNull()),
                                "item_id", F.col("name"), "_label")
     toggles = ch.where((F.col("action") == "toggle") & F.col("item_id").isNotNull()).select(

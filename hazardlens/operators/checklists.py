@@ -14,15 +14,11 @@ from pyspark.sql import functions as F
 from hazardlens.functions.periods import period_bounds, within_days
 from hazardlens.functions.ranking import ranked, ranked_small
 from hazardlens.functions.rounding import div_round, pct
-from hazardlens.functions.text import like_escape, upper_first
+from hazardlens.functions.text import given, like_escape, upper_first
 
 SAFE, UNSAFE = "safe", "unsafe"
 
 
-def _given(value) -> bool:
-    return value is not None and str(value) not in ("", "0")
-
-
 # ---------------------------------------------------------------- scope and filters
 
 def scope_checklists(chk: DataFrame, period: str = "daily", as_of=None, week_start=None,
@@ -30,7 +26,7 @@ def scope_checklists(chk: DataFrame, period: str = "daily", as_of=None, week_sta
     """Checklists inside a dashboard period (whole days), optionally of one department."""
     start, end = period_bounds(period, as_of=as_of, week_start=week_start)
     scoped = chk.where(within_days("date_of_observation", start, end, end_at_midnight))
-    if _given(department_id):
+    if given(department_id):
         scoped = scoped.where(F.col("department_id") == int(department_id))
     return scoped
 
@@ -46,15 +42,15 @@ def filter_checklists(chk: DataFrame, department_id=None, employee_id=None, obse
     from hazardlens.functions.periods import as_date, ts_literal
 
     cond = F.lit(True)
-    if _given(department_id):
+    if given(department_id):
         cond = cond & (F.col("department_id") == int(department_id))
-    if _given(employee_id):
+    if given(employee_id):
         cond = cond & (F.col("employee_id") == int(employee_id))
-    if _given(observer):
+    if given(observer):
         cond = cond & (F.col("observer") == F.lit(str(observer)))
-    if _given(date_from):
+    if given(date_from):
         cond = cond & (F.col("date_of_observation") >= ts_literal(date_from))
-    if _given(date_to):
+    if given(date_to):
         cond = cond & (F.col("date_of_observation")
                        < ts_literal(as_date(date_to) + dt.timedelta(days=1)))
     return chk.where(cond)

@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazardlens.functions.periods import (WORKING_DAYS, date_literal, monday_of,
+from hazardlens.functions.periods import (WORKING_DAYS, date_literal, monday_col, monday_of,
                                           period_bounds, within_days)
 from hazardlens.functions.ranking import ranked
 from hazardlens.functions.rounding import pct_int, round_mean_int
@@ -114,23 +114,19 @@ def sor_weekly_compliance(obs: DataFrame, users: DataFrame, week_start, target:
     return numbered, leadership(table, threshold)
 
 
-def _week_of(day_col):
-    return F.date_sub(day_col, F.pmod(F.dayofweek(day_col) + 5, 7))
-
-
 def user_week_hits(obs: DataFrame, target: int = 3) -> DataFrame:
     """(generated_by, week_start, hits) over the whole history, Sundays ignored."""
     days = (obs.groupBy("generated_by", F.to_date("timestamp").alias("date"))
             .agg(F.count(F.lit(1)).alias("count"))
             .where((F.dayofweek("date") != 1) & (F.col("count") >= target)))
-    return days.groupBy("generated_by", _week_of(F.col("date")).alias("week_start")).agg(
+    return days.groupBy("generated_by", monday_col("date").alias("week_start")).agg(
         F.count(F.lit(1)).cast("int").alias("hits"))
 
 
 def history_weeks(obs: DataFrame):
     """The Mondays from the first to the last reported week, as a scalar array column."""
-    span = obs.agg(_week_of(F.to_date(F.min("timestamp"))).alias("a"),
-                   _week_of(F.to_date(F.max("timestamp"))).alias("b"))
+    span = obs.agg(monday_col(F.min("timestamp")).alias("a"),
+                   monday_col(F.max("timestamp")).alias("b"))
     return span.select(F.sequence("a", "b", F.expr("INTERVAL 7 DAYS")).alias("w")).scalar()
 
 

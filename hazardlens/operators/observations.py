@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hazardlens.functions.periods import as_date
 from hazardlens.functions.ranking import ranked, ranked_small
 from hazardlens.functions.rounding import pct
+from hazardlens.functions.text import given
 
 OPEN, CLOSED = "Open", "Closed"
 UNSAFE_ACT, UNSAFE_CONDITION = "Unsafe Act", "Unsafe Condition"
@@ -23,26 +24,21 @@ TEXT_FILTERS = ("category", "observation_type", "location", "status", "assign_to
                 "generated_by", "description")
 
 
-def _given(value) -> bool:
-    """A filter given as None, '' or '0' counts as not given."""
-    return value is not None and str(value) not in ("", "0")
-
-
 def observation_filter(category=None, observation_type=None, location=None, status=None,
                        assign_to=None, start_date=None, end_date=None, generated_by=None,
                        description=None) -> Column:
     """Conjunction of the given equality filters and a whole-day date range."""
-    given = dict(category=category, observation_type=observation_type, location=location,
-                 status=status, assign_to=assign_to, generated_by=generated_by,
-                 description=description)
+    values = dict(category=category, observation_type=observation_type, location=location,
+                  status=status, assign_to=assign_to, generated_by=generated_by,
+                  description=description)
     cond = F.lit(True)
     for name in TEXT_FILTERS:
-        if _given(given[name]):
-            cond = cond & (F.col(name) == F.lit(str(given[name])))
-    if _given(start_date):
+        if given(values[name]):
+            cond = cond & (F.col(name) == F.lit(str(values[name])))
+    if given(start_date):
         cond = cond & (F.col("timestamp") >= F.lit(f"{as_date(start_date)} 00:00:00")
                        .cast("timestamp_ntz"))
-    if _given(end_date):
+    if given(end_date):
         day_after = as_date(end_date) + dt.timedelta(days=1)
         cond = cond & (F.col("timestamp") < F.lit(f"{day_after} 00:00:00").cast("timestamp_ntz"))
     return cond

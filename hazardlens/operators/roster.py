@@ -18,15 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlens.functions.ranking import ranked
+from hazardlens.functions.text import is_nonempty
 from hazardlens.session import shared_dir
 
 NEVER = 2 ** 62  # a sequence number after every change
 
 
-def _nonempty(c):
-    return F.col(c).isNotNull() & (F.col(c) != "")
-
-
 def _claims(users: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(claims: adds and renames with their user id, deletes: (user, seq))."""
     ch = changes.where(F.col("entity") == "user")
@@ -72,7 +69,7 @@ def _decide(users: DataFrame, claims: DataFrame, deletes: DataFrame, decided: Da
     alive = (claims.where(F.col("action") == "edit").join(lives, "user_id")
              .where((F.col("created") < F.col("change_seq")) & (F.col("change_seq") < F.col("gone")))
              .select("change_seq").distinct().withColumn("_alive", F.lit(True)))
-    reason = (F.when(~_nonempty("name"), F.lit("empty_name"))
+    reason = (F.when(~is_nonempty("name"), F.lit("empty_name"))
               .when((F.col("action") == "edit") & F.col("_alive").isNull(), F.lit("unknown_user"))
               .when(F.col("_taken").isNotNull(), F.lit("name_taken")))
     return (claims.join(taken, "change_seq", "left").join(alive, "change_seq", "left")
@@ -93,7 +90,7 @@ def apply_roster_changes(users: DataFrame, changes: DataFrame,
     claims = claims.checkpoint(eager=True)
     deletes = deletes.checkpoint(eager=True)
     decided = claims.select(*claims.columns, F.lit(None).cast("string").alias("reason"),
-                            _nonempty("name").alias("accepted"))
+                            is_nonempty("name").alias("accepted"))
     rounds = 0
     while True:
         nxt = _decide(users, claims, deletes, decided).checkpoint(eager=True)

@@ -10,17 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RSD = 0.01
-
+from hazardlens.functions.periods import monday_col
 
-def _monday(c):
-    d = F.to_date(c)
-    return F.date_sub(d, F.pmod(F.dayofweek(d) + 5, 7))
+RSD = 0.01
 
 
 def approx_weekly_reporters(obs: DataFrame, rsd: float = RSD) -> DataFrame:
     """Per reporting week (Monday start): exact reports and estimated distinct authors."""
-    return (obs.groupBy(_monday("timestamp").alias("week_start"))
+    return (obs.groupBy(monday_col("timestamp").alias("week_start"))
             .agg(F.count(F.lit(1)).alias("reports"),
                  F.approx_count_distinct("generated_by", rsd).cast("double").alias("authors_estimate")))
 

@@ -94,8 +94,10 @@ def report_with_photos(spark: SparkSession, root: str, photo_root: str | None =
 
 
 def approx_weekly_reporters(spark, root):
+    """Per reporting week: exact reports and an estimate (within a few percent) of distinct authors."""
     return sketches.approx_weekly_reporters(_t(spark, root, "observations"))
 
 
 def approx_monthly_observers(spark, root):
+    """Per month: exact checklists and an estimate (within a few percent) of distinct observers."""
     return sketches.approx_monthly_observers(_t(spark, root, "bbs_checklists"))

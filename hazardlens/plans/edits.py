@@ -52,6 +52,7 @@ def ingest_observations(spark: SparkSession, root: str, out: str | None = None)
 
 
 def observation_submission_rejects(spark, root):
+    """Hazard-report posts that ingestion refuses, with the first failing reason."""
     _accepted, rejected = ingest.ingest_observations(_t(spark, root, "observation_submissions"))
     return rejected
 
@@ -71,11 +72,13 @@ def ingest_checklists(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def checklist_submission_answers(spark, root):
+    """The answer rows checklist ingestion writes for accepted posts, in array order."""
     _h, answers, _r = ingest.ingest_checklists(_t(spark, root, "checklist_submissions"))
     return answers
 
 
 def checklist_submission_rejects(spark, root):
+    """Checklist posts that ingestion refuses, with the first failing reason."""
     _h, _a, rejected = ingest.ingest_checklists(_t(spark, root, "checklist_submissions"))
     return rejected
 
@@ -93,12 +96,14 @@ def ingest_comments(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def photo_manifest(spark, root):
+    """Per uploaded report photo: original name, sanitised name and unique storage path."""
     return ingest.photo_manifest(_t(spark, root, "observation_submissions"))
 
 
 # ---------------------------------------------------------------- hazard-report edits
 
 def apply_observation_edits(spark, root, out=None):
+    """Apply the latest accepted full-form edit of each report; publish the next table."""
     obs = _t(spark, root, "observations")
     nxt = ch.apply_observation_edits(obs, _t(spark, root, "observation_changes"))
     return _publish_and_read(spark, _out(spark, out, "observation_edits"),
@@ -106,6 +111,7 @@ def apply_observation_edits(spark, root, out=None):
 
 
 def apply_status_updates(spark, root, out=None):
+    """Apply the latest accepted status update of each report; publish the next table."""
     obs = _t(spark, root, "observations")
     nxt = ch.apply_status_updates(obs, _t(spark, root, "observation_changes"))
     return _publish_and_read(spark, _out(spark, out, "status_updates"),
@@ -122,6 +128,7 @@ def delete_observations(spark, root, out=None):
 
 
 def released_photos(spark, root):
+    """Stored photo paths left unreferenced by the requested deletions."""
     return ch.released_by_deletes(_t(spark, root, "observations"),
                                   _t(spark, root, "observation_changes"))
 
@@ -155,6 +162,7 @@ def delete_observers(spark, root, out=None):
 
 
 def rename_observers(spark, root):
+    """Checklists as (id, observer) after the accepted observer renames."""
     admin = _t(spark, root, "admin_changes")
     renames = admin.where((F.col("entity") == "observer") & (F.col("action") == "rename"))
     out, _refused = ch.rename_observers(_t(spark, root, "bbs_checklists"), renames)
@@ -162,6 +170,7 @@ def rename_observers(spark, root):
 
 
 def rename_observers_refused(spark, root):
+    """Observer renames that are refused, with the reason."""
     admin = _t(spark, root, "admin_changes")
     renames = admin.where((F.col("entity") == "observer") & (F.col("action") == "rename"))
     _out_df, refused = ch.rename_observers(_t(spark, root, "bbs_checklists"), renames)
@@ -171,29 +180,35 @@ def rename_observers_refused(spark, root):
 # ---------------------------------------------------------------- administration
 
 def apply_department_changes(spark, root):
+    """The department table after the feed's department adds, renames and deletes."""
     return ch.apply_department_changes(_t(spark, root, "departments"), _t(spark, root, "admin_changes"))
 
 
 def apply_employee_changes(spark, root):
+    """The employee table after the feed's employee adds, edits and deletes."""
     return ch.apply_employee_changes(_t(spark, root, "employees"), _t(spark, root, "admin_changes"))
 
 
 def apply_item_changes(spark, root):
+    """The checkpoint table after the feed's adds, relabels, toggles and deletes."""
     return ch.apply_item_changes(_t(spark, root, "bbs_observation_items"),
                                  _t(spark, root, "admin_changes"))
 
 
 def toggle_items(spark, root):
+    """Checkpoints with is_active flipped by an odd number of toggle requests."""
     return ch.toggle_items(_t(spark, root, "bbs_observation_items"), _t(spark, root, "admin_changes"))
 
 
 def apply_roster_changes(spark, root):
+    """The user roster after the feed's adds, renames and deletes, names kept unique."""
     users, _refused = roster.apply_roster_changes(_t(spark, root, "users"),
                                                   _t(spark, root, "admin_changes"))
     return users
 
 
 def roster_refusals(spark, root):
+    """User roster changes that are refused, with the reason."""
     _users, refused = roster.apply_roster_changes(_t(spark, root, "users"),
                                                   _t(spark, root, "admin_changes"))
     return refused

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from hazardlens.functions.periods import monday_col
 from hazardlens.operators import changes as ch
 from hazardlens.sources import ingest
 from hazardlens.sources.publish import unseen
@@ -193,8 +194,7 @@ def unsafe_item_counts_stream(answers: DataFrame, checklists: DataFrame, store:
     Answers are joined to the checklist table (static); answers without a
     checklist drop out.  A back-dated checklist updates its old week.
     """
-    day = F.to_date("date_of_observation")
-    week = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, 7))
+    week = monday_col("date_of_observation")
     unsafe = (answers.where(F.col("value") == "unsafe").select("checklist_id", "item_id")
               .join(checklists.select(F.col("id").alias("checklist_id"), "date_of_observation"),
                     "checklist_id"))
