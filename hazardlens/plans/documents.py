@@ -84,13 +84,21 @@ def observations_csv(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.options(**export.CSV_OPTIONS).option("multiLine", "true").csv(path)
 
 
-def report_with_photos(spark: SparkSession, root: str, photo_root: str | None = None) -> DataFrame:
-    """Report display rows with before/after photo bytes from the photo store, if given."""
+def report_with_photos(spark: SparkSession, root: str, photo_root: str | None = None,
+                       out: str | None = None) -> DataFrame:
+    """Report display rows with before/after photo bytes from the photo store, written as Parquet.
+
+    This is the data behind document and workbook exports; the rows are
+    written once and returned as read back.
+    """
     rows = sor.observation_report_rows(_t(spark, root, "observations"))
     stored = _t(spark, root, "observations").select("id", "initial_image_data_url",
                                                     "corrective_photo_data_url")
     rows = rows.join(stored, "id")
-    return export.report_with_photos(rows, export.photo_files(spark, photo_root))
+    path = out or new_output_dir(spark, "report_with_photos")
+    export.report_with_photos(rows, export.photo_files(spark, photo_root)).write \
+        .mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def approx_weekly_reporters(spark, root):
