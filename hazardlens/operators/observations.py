@@ -180,6 +180,22 @@ def filter_options(obs: DataFrame) -> DataFrame:
     return long.where(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
 
 
+# Beyond this many rows before the end of a page, a page is cut from a
+# distributed numbering of the whole ordered set instead of a per-task top-k
+# (which keeps offset + limit rows in every task).
+DEEP_PAGE_ROWS = 1_000_000
+
+
+def _page(df: DataFrame, limit: int, offset: int, columns) -> DataFrame:
+    """Rows offset+1 .. offset+limit of ``df`` newest first, with their 1-based rank (long)."""
+    if offset + limit <= DEEP_PAGE_ROWS:
+        page = df.orderBy(*newest_first()).offset(offset).limit(limit).select(*columns)
+        numbered = ranked_small(page, newest_first(), dtype="long")
+        return numbered.select((F.col("rank") + F.lit(offset)).alias("rank"), *columns)
+    numbered = ranked(df.select(*columns), newest_first(), dtype="long")
+    return numbered.where((F.col("rank") > offset) & (F.col("rank") <= offset + limit))
+
+
 def _check_paging(limit: int, offset: int) -> None:
     if limit < 1 or offset < 0:
         raise ValueError(f"limit must be >= 1 and offset >= 0, got limit={limit} offset={offset}")
@@ -200,10 +216,8 @@ def page_observations(obs: DataFrame, limit: int = 16, offset: int = 0,
     """
     _check_paging(limit, offset)
     total = obs.agg(F.count(F.lit(1))).scalar()
-    page = obs.orderBy(*newest_first()).offset(offset).limit(limit).select(*columns)
-    numbered = ranked_small(page, newest_first(), dtype="long")
-    return numbered.select(
-        (F.col("rank") + F.lit(offset)).cast("long").alias("rank"), *columns,
+    return _page(obs, limit, offset, columns).select(
+        F.col("rank").cast("long").alias("rank"), *columns,
         total.alias("total"),
         F.lit(offset // limit + 1).cast("int").alias("page"),
         F.ceil(total / F.lit(limit)).cast("long").alias("total_pages"))
@@ -223,15 +237,14 @@ def observation_report_page(obs: DataFrame, comments: DataFrame, limit: int = 16
     _check_paging(limit, offset)
     matching = filter_observations(obs, **filters)
     total = matching.agg(F.count(F.lit(1))).scalar()
-    page = matching.orderBy(*newest_first()).offset(offset).limit(limit).select(*PAGE_COLUMNS)
-    page = ranked_small(page, newest_first())
+    page = _page(matching, limit, offset, PAGE_COLUMNS)
     page_ids = page.select("id")
     counts = (comments.join(page_ids.withColumnRenamed("id", "observation_id"),
                             "observation_id", "left_semi")
               .groupBy(F.col("observation_id").alias("id"))
               .agg(F.count(F.lit(1)).alias("comment_count")))
     rows = page.join(counts, "id", "left").select(
-        (F.col("rank") + F.lit(offset)).cast("int").alias("rank"), *PAGE_COLUMNS,
+        F.col("rank").cast("int").alias("rank"), *PAGE_COLUMNS,
         F.coalesce("comment_count", F.lit(0)).cast("long").alias("comment_count"),
         total.alias("total"),
         F.lit(offset // limit + 1).cast("int").alias("page"),
