@@ -743,6 +743,39 @@ SELECT r.id, coalesce(ed.label, r.label) AS label,
 FROM rows r LEFT JOIN ed USING (id) LEFT JOIN fl USING (id) WHERE r.id NOT IN (SELECT id FROM gone)
 """
 
+# ---------------------------------------------------------------- tables and report rows
+
+_TABLE_COLUMNS = (("departments", 2), ("bbs_observation_items", 3), ("users", 2), ("employees", 3),
+                  ("observations", 16), ("comments", 4), ("bbs_checklists", 5),
+                  ("bbs_checklist_answers", 4))
+
+LOAD_SAFETY_TABLES = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS row_count, {cols}::INTEGER AS column_count "
+    f"FROM {name}" for name, cols in _TABLE_COLUMNS)
+
+CLUSTER_TABLES = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS row_count FROM {name}"
+    for name, _cols in _TABLE_COLUMNS)
+
+OBSERVATION_REPORT_SUMMARY = """
+SELECT count(*)::BIGINT AS total, count_if(status = 'Open')::BIGINT AS open,
+       count_if(status = 'Closed')::BIGINT AS closed,
+       count_if(observation_type = 'Unsafe Act')::BIGINT AS unsafe_acts,
+       count_if(observation_type = 'Unsafe Condition')::BIGINT AS unsafe_conditions,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE
+         ((2 * count_if(status = 'Closed') * 10000 + count(*)) // (2 * count(*))) / 100.0 END::DOUBLE
+         AS closure_rate
+FROM observations
+WHERE category = 'mechanical' AND status = 'Open'
+  AND "timestamp" >= TIMESTAMP '2024-01-01 00:00:00' AND "timestamp" < TIMESTAMP '2024-04-01 00:00:00'
+"""
+
+REPORT_WITH_PHOTOS = """
+SELECT r.*, o.initial_image_data_url, o.corrective_photo_data_url,
+       CAST(NULL AS BLOB) AS before_image, CAST(NULL AS BLOB) AS after_image
+FROM (""" + OBSERVATION_REPORT_ROWS + """) r JOIN observations o USING (id)
+"""
+
 # ---------------------------------------------------------------- streams: final results
 
 STREAM_DAILY_REPORT_COUNTS = """
@@ -828,6 +861,10 @@ BY_JOB: dict[str, str] = {
     "apply_department_changes": APPLY_DEPARTMENT_CHANGES,
     "apply_employee_changes": APPLY_EMPLOYEE_CHANGES,
     "apply_item_changes": APPLY_ITEM_CHANGES,
+    "load_safety_tables": LOAD_SAFETY_TABLES,
+    "cluster_tables": CLUSTER_TABLES,
+    "observation_report_summary": OBSERVATION_REPORT_SUMMARY,
+    "report_with_photos": REPORT_WITH_PHOTOS,
 }
 
 # The streaming jobs end with the same tables as their batch counterparts.

@@ -13,10 +13,11 @@ import os
 import duckdb
 import pytest
 
-from hazardlens.plans import edits, reference_sql, reports
+from hazardlens.plans import documents, edits, reference_sql, reports
 from tests.conftest import _norm, assert_same_rows, data_dir, rows_of
 
-JOBS = {name: getattr(reports, name, None) or getattr(edits, name) for name in reference_sql.BY_JOB}
+JOBS = {name: getattr(reports, name, None) or getattr(edits, name, None) or getattr(documents, name)
+        for name in reference_sql.BY_JOB}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
