@@ -29,12 +29,15 @@ from hazardlens.functions.rounding import pct_int, round_mean_int
 DAY_NAMES = ("mon", "tue", "wed", "thu", "fri", "sat")
 
 
-def _day_columns(counts: DataFrame, who: str, day_col: str, first_day: dt.date) -> DataFrame:
-    """One row per person with six day counts (0 when none) from (who, date, count) rows."""
-    offset = F.datediff(F.col(day_col), date_literal(first_day))
-    return counts.groupBy(who).agg(*[
-        F.sum(F.when(offset == i, F.col("count")).otherwise(F.lit(0))).cast("long").alias(name)
-        for i, name in enumerate(DAY_NAMES)])
+def _day_columns(rows: DataFrame, who: str, ts_col: str, first_day: dt.date) -> DataFrame:
+    """One row per person with the number of their rows on each of the six days from ``first_day``.
+
+    A single aggregation with six conditional counts; the per-task partial
+    aggregate keeps a very active person to one row per task in the shuffle.
+    """
+    offset = F.datediff(F.to_date(ts_col), date_literal(first_day))
+    return rows.groupBy(who).agg(*[F.count_if(offset == i).alias(name)
+                                   for i, name in enumerate(DAY_NAMES)])
 
 
 def _days_to_rows(wide: DataFrame, keys: list[str], first_day: dt.date) -> DataFrame:
@@ -67,7 +70,8 @@ def sor_week_table(obs: DataFrame, users: DataFrame, week_start, target: int = 3
     """
     monday = monday_of(week_start)
     end = monday + dt.timedelta(days=WORKING_DAYS)
-    wide = _day_columns(report_day_counts(obs, monday, end), "generated_by", "date", monday)
+    wide = _day_columns(obs.where(within_days("timestamp", monday, end)), "generated_by",
+                        "timestamp", monday)
     joined = users.join(wide, users["username"] == wide["generated_by"], "left")
     hits = _hits(target)
     return joined.select(
@@ -191,9 +195,7 @@ def checklist_week_table(chk: DataFrame, period: str = "weekly", week_start=None
     scoped = chk.where(within_days("date_of_observation", start, end))
     if department_id not in (None, "", 0, "0"):
         scoped = scoped.where(F.col("department_id") == int(department_id))
-    counts = (scoped.groupBy("observer", F.to_date("date_of_observation").alias("date"))
-              .agg(F.count(F.lit(1)).alias("count")))
-    wide = _day_columns(counts, "observer", "date", start)
+    wide = _day_columns(scoped, "observer", "date_of_observation", start)
     days = sum(F.when(F.col(n) >= 1, 1).otherwise(0) for n in DAY_NAMES)
     return wide.select("observer", *DAY_NAMES, days.cast("int").alias("days")).withColumn(
         "percent", pct_int("days", F.lit(WORKING_DAYS))).withColumn(
