@@ -91,6 +91,8 @@ def apply_roster_changes(users: DataFrame, changes: DataFrame,
     deletes = deletes.checkpoint(eager=True)
     decided = claims.select(*claims.columns, F.lit(None).cast("string").alias("reason"),
                             is_nonempty("name").alias("accepted"))
+    # Change i is final after round i, so more than (changes + 1) rounds means a bug.
+    limit = claims.count() + 1
     rounds = 0
     while True:
         nxt = _decide(users, claims, deletes, decided).checkpoint(eager=True)
@@ -100,6 +102,8 @@ def apply_roster_changes(users: DataFrame, changes: DataFrame,
         rounds += 1
         if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
             break
+        if rounds > limit:
+            raise RuntimeError("roster changes did not settle; decisions are not sequential")
     intervals = _assignments(users, decided, deletes)
     roster = (intervals.where(F.col("end") == F.lit(NEVER))
               .where(F.col("gone") == F.lit(NEVER))

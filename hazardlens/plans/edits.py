@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlens.operators import changes as ch
-from hazardlens.operators import roster
+from hazardlens.operators import observers, roster
 from hazardlens.sources import ingest
 from hazardlens.sources.publish import append_once, publish
 from hazardlens.sources.tables import load_table
@@ -218,25 +218,23 @@ def admin_change_batch(spark: SparkSession, root: str, out: str | None = None) -
     """Apply the whole administration feed and publish every next table together.
 
     Users, departments, employees and checkpoints get their changes; observer
-    deletes remove checklists and answers, then observer renames apply to
-    what remains.  Returns (table_name, row_count) of the published tables.
+    deletes and renames apply one after another in feed order (a delete
+    removes the checklists and answers of whoever holds the name at that
+    moment).  Returns (table_name, row_count) of the published tables.
     """
     admin = _t(spark, root, "admin_changes")
     users, refused = roster.apply_roster_changes(_t(spark, root, "users"), admin)
     dept = ch.apply_department_changes(_t(spark, root, "departments"), admin)
     emp = ch.apply_employee_changes(_t(spark, root, "employees"), admin)
     items = ch.apply_item_changes(_t(spark, root, "bbs_observation_items"), admin)
-    observer_deletes = admin.where((F.col("entity") == "observer") & (F.col("action") == "delete"))
-    chk, ans = ch.delete_observers(_t(spark, root, "bbs_checklists"),
-                                   _t(spark, root, "bbs_checklist_answers"), observer_deletes)
-    renames = admin.where((F.col("entity") == "observer") & (F.col("action") == "rename"))
-    renamed, refused_renames = ch.rename_observers(chk, renames)
-    chk = chk.drop("observer").join(renamed, "id").select(
-        "id", "observer", "department_id", "employee_id", "date_of_observation")
+    chk, refused_observer_changes = observers.apply_observer_changes(
+        _t(spark, root, "bbs_checklists"), admin)
+    ans = _t(spark, root, "bbs_checklist_answers").join(
+        chk.select(F.col("id").alias("checklist_id")), "checklist_id", "left_semi")
     tables = {"users": users.select("id", "username"), "departments": dept, "employees": emp,
               "bbs_observation_items": items, "bbs_checklists": chk,
               "bbs_checklist_answers": ans, "roster_refusals": refused,
-              "rename_refusals": refused_renames}
+              "observer_refusals": refused_observer_changes}
     paths = publish(spark, _out(spark, out, "admin_changes"), tables)
     counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(n).alias("table_name"), "row_count") for n, p in paths.items()]

@@ -170,3 +170,39 @@ def test_clustered_copy_gives_the_same_reports(spark, scratch):
     assert counts["observations"] == load_table(spark, root, "observations").count()
     for job in (reports.bbs_kpis, reports.sor_weekly_compliance, reports.observation_report_page):
         assert rows_of(job(spark, scratch)) == rows_of(job(spark, root))
+
+
+def sequential_observers(observers, events):
+    """Apply observer deletes and renames one at a time, as request handlers would."""
+    current = {o: o for o in observers}          # group -> current name (None when deleted)
+    for seq, action, name, new in sorted(events):
+        holder = next((g for g, n in current.items() if n == name), None)
+        if holder is None:
+            continue
+        if action == "delete":
+            current[holder] = None
+        elif new and all(n != new for g, n in current.items() if g != holder):
+            current[holder] = new
+    return current
+
+
+def test_observer_changes_follow_feed_order(spark):
+    from hazardlens.operators.observers import apply_observer_changes
+
+    chk = spark.createDataFrame([(i, o, 1, 1, T) for i, o in enumerate(
+        ["ana", "ana", "ben", "cy", "dee", "eve"], start=1)], schemas.CHECKLISTS)
+    # rename then delete under the new name; a freed name taken later; a blocked rename;
+    # a delete of a name nobody holds any more; a rename chain
+    events = [(1, "rename", "ana", "zed"), (2, "delete", "zed", None), (3, "rename", "ben", "cy"),
+              (4, "rename", "cy", "cyril"), (5, "rename", "ben", "cy"), (6, "delete", "ana", None),
+              (7, "rename", "dee", ""), (8, "rename", "eve", "dee2"), (9, "rename", "dee2", "eve2")]
+    feed = spark.createDataFrame(_admin([(seq, "observer", act, None, None, None, None, name, new)
+                                         for seq, act, name, new in events]), schemas.ADMIN_CHANGES)
+    out, refused = apply_observer_changes(chk, feed)
+    expected = sequential_observers(["ana", "ben", "cy", "dee", "eve"],
+                                    [(s, a, n, w) for s, a, n, w in events])
+    got = {r.id: r.observer for r in out.collect()}
+    initial = {1: "ana", 2: "ana", 3: "ben", 4: "cy", 5: "dee", 6: "eve"}
+    assert got == {i: expected[o] for i, o in initial.items() if expected[o] is not None}
+    assert {r.change_seq: r.reason for r in refused.collect()} == {
+        3: "name_taken", 6: "unknown_observer", 7: "empty_name"}
