@@ -776,6 +776,67 @@ SELECT r.*, o.initial_image_data_url, o.corrective_photo_data_url,
 FROM (""" + OBSERVATION_REPORT_ROWS + """) r JOIN observations o USING (id)
 """
 
+RENAME_OBSERVERS_REFUSED = """
+WITH r AS (
+  SELECT name, arg_max(struct_pack(new_name := new_name, change_seq := change_seq), change_seq) AS r
+  FROM admin_changes
+  WHERE entity = 'observer' AND action = 'rename' AND name IS NOT NULL GROUP BY name),
+c AS (SELECT name, r.new_name AS new_name, r.change_seq AS change_seq FROM r),
+claims AS (SELECT new_name, count(*) AS n FROM c WHERE new_name IS NOT NULL AND new_name <> ''
+           GROUP BY new_name),
+judged AS (
+  SELECT c.change_seq, c.name, c.new_name,
+         CASE WHEN c.new_name IS NULL OR c.new_name = '' THEN 'empty_name'
+              WHEN c.new_name <> c.name AND c.new_name IN (SELECT observer FROM bbs_checklists)
+                THEN 'name_taken'
+              WHEN coalesce(k.n, 0) > 1 THEN 'duplicate_target' END AS reason
+  FROM c LEFT JOIN claims k USING (new_name))
+SELECT change_seq, name, new_name, reason FROM judged WHERE reason IS NOT NULL
+"""
+
+OBSERVATION_CHANGE_BATCH = f"""
+WITH ch AS (SELECT *, {_moment('"timestamp"')} AS ts FROM observation_changes),
+gone AS (SELECT DISTINCT observation_id AS id FROM ch WHERE kind = 'delete'),
+e AS (
+  SELECT observation_id AS id,
+         arg_max(struct_pack(seq := change_seq, ts := ts, category := category,
+                             observation_type := observation_type, description := description,
+                             corrective_actions := corrective_actions,
+                             preventive_actions := preventive_actions, location := location,
+                             assign_to := assign_to, due_date := due_date, status := status),
+                 change_seq) AS e,
+         arg_max(initial_image_path, CASE WHEN initial_image_path IS NOT NULL THEN change_seq END)
+           AS photo
+  FROM ch WHERE kind = 'edit' AND ts IS NOT NULL GROUP BY 1),
+u AS (
+  SELECT observation_id AS id,
+         arg_max(struct_pack(seq := change_seq, status := status, p := corrective_photo_path,
+                             n := corrective_photo_name), change_seq) AS u
+  FROM ch WHERE kind = 'status' AND status IS NOT NULL AND status NOT IN ('', '0') GROUP BY 1)
+SELECT o.id,
+       CASE WHEN e.e IS NULL THEN o."timestamp" ELSE e.e.ts END AS "timestamp",
+       CASE WHEN e.e IS NULL THEN o.category ELSE coalesce(e.e.category, '') END AS category,
+       CASE WHEN e.e IS NULL THEN o.observation_type ELSE coalesce(e.e.observation_type, '') END
+         AS observation_type,
+       CASE WHEN e.e IS NULL THEN o.description ELSE coalesce(e.e.description, '') END AS description,
+       CASE WHEN e.e IS NULL THEN o.corrective_actions ELSE coalesce(e.e.corrective_actions, '') END
+         AS corrective_actions,
+       CASE WHEN e.e IS NULL THEN o.preventive_actions ELSE coalesce(e.e.preventive_actions, '') END
+         AS preventive_actions,
+       CASE WHEN e.e IS NULL THEN o.location ELSE coalesce(e.e.location, '') END AS location,
+       CASE WHEN e.e IS NULL THEN o.assign_to ELSE coalesce(e.e.assign_to, '') END AS assign_to,
+       CASE WHEN e.e IS NULL THEN o.due_date ELSE {_day('e.e.due_date')} END AS due_date,
+       CASE WHEN u.u IS NOT NULL AND (e.e IS NULL OR u.u.seq > e.e.seq) THEN u.u.status
+            WHEN e.e IS NOT NULL THEN coalesce(e.e.status, 'Open') ELSE o.status END AS status,
+       o.generated_by,
+       coalesce(e.photo, o.initial_image_data_url) AS initial_image_data_url,
+       o.initial_image_filename,
+       CASE WHEN u.u IS NULL THEN o.corrective_photo_data_url ELSE u.u.p END AS corrective_photo_data_url,
+       CASE WHEN u.u IS NULL THEN o.corrective_photo_filename ELSE u.u.n END AS corrective_photo_filename
+FROM observations o LEFT JOIN e USING (id) LEFT JOIN u USING (id)
+WHERE o.id NOT IN (SELECT id FROM gone)
+"""
+
 # ---------------------------------------------------------------- streams: final results
 
 STREAM_DAILY_REPORT_COUNTS = """
@@ -865,6 +926,8 @@ BY_JOB: dict[str, str] = {
     "cluster_tables": CLUSTER_TABLES,
     "observation_report_summary": OBSERVATION_REPORT_SUMMARY,
     "report_with_photos": REPORT_WITH_PHOTOS,
+    "rename_observers_refused": RENAME_OBSERVERS_REFUSED,
+    "observation_change_batch": OBSERVATION_CHANGE_BATCH,
 }
 
 # The streaming jobs end with the same tables as their batch counterparts.
@@ -874,4 +937,5 @@ STREAM_FINAL: dict[str, str] = {
     "stream_ingest_comments": INGEST_COMMENTS,
     "stream_daily_report_counts": STREAM_DAILY_REPORT_COUNTS,
     "stream_unsafe_item_counts": STREAM_UNSAFE_ITEM_COUNTS,
+    "stream_observation_state": OBSERVATION_CHANGE_BATCH,
 }
