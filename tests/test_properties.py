@@ -93,3 +93,15 @@ def test_deep_pages_use_the_same_order(spark, monkeypatch):
     shallow = rows_of(obs_ops.page_observations(obs, limit=40, offset=300))
     monkeypatch.setattr(obs_ops, "DEEP_PAGE_ROWS", 10)
     assert rows_of(obs_ops.page_observations(obs, limit=40, offset=300)) == shallow
+
+
+def test_rerun_of_ingestion_appends_nothing_twice(spark, scratch):
+    root = data_dir("sf0.01")
+    first = edits.ingest_observations(spark, root, out=scratch).count()
+    edits.ingest_observations(spark, root, out=scratch)
+    stored = spark.read.parquet(f"{scratch}/observations")
+    assert stored.count() == stored.select("id").distinct().count() == first
+    edits.ingest_checklists(spark, root, out=scratch)
+    edits.ingest_checklists(spark, root, out=scratch)
+    answers = spark.read.parquet(f"{scratch}/bbs_checklist_answers")
+    assert answers.count() == answers.select("checklist_id", "position").distinct().count()
