@@ -54,3 +54,17 @@ def div_round(n, d, places: int) -> Column:
     scale = 10 ** places
     q = half_up_ratio(n, d, scale)
     return F.coalesce(q.cast("double") / F.lit(float(scale)), F.lit(0.0))
+
+
+def ratio_sort_key(n, d, digits: int = 24) -> Column:
+    """floor(n * 10^digits / d) as an exact decimal, for ordering by the ratio n/d.
+
+    Equal fractions get equal keys and, for 0 <= n <= d < 10^12, different
+    fractions get different keys in the same order (they differ by at least
+    1/d^2 > 10^-24) and n * 10^24 still fits 38 digits; a double ratio gives
+    no such guarantee once counts pass 2^26.
+    NULL when d is 0.
+    """
+    n, d = _col(n).cast("decimal(38,0)"), _col(d).cast("decimal(38,0)")
+    scaled = n * F.lit(str(10 ** digits)).cast("decimal(38,0)")
+    return F.when(d != 0, ((scaled - F.pmod(scaled, d)) / d).cast("decimal(38,0)"))

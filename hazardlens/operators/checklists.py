@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hazardlens.functions.periods import period_bounds, within_days
 from hazardlens.functions.ranking import ranked, ranked_small
-from hazardlens.functions.rounding import div_round, pct
+from hazardlens.functions.rounding import div_round, pct, ratio_sort_key
 from hazardlens.functions.text import given, like_escape, upper_first
 
 SAFE, UNSAFE = "safe", "unsafe"
@@ -141,14 +141,14 @@ def top_unsafe_employees(facts: DataFrame, emp: DataFrame, k: int = 5) -> DataFr
 def top_safe_rate_employees(facts: DataFrame, emp: DataFrame, k: int = 5) -> DataFrame:
     """The k employees with the highest safe share, ordered before rounding.
 
-    The ratio of two exact counts as a double orders exactly for counts below
-    2^26, and equal fractions give equal doubles, so ties fall to answers and id.
+    The share is ordered by an exact decimal key, so equal fractions tie (and
+    fall to answers, then id) and different ones never do.
     """
     counts = facts.groupBy("employee_id").agg(F.count(F.lit(1)).alias("answers"),
                                               F.count_if(F.col("value") == SAFE).alias("safe"))
     named = (counts.where(F.col("answers") > 0)
              .join(emp.select(F.col("id").alias("employee_id"), "name"), "employee_id")
-             .withColumn("_ratio", F.col("safe").cast("double") / F.col("answers").cast("double")))
+             .withColumn("_ratio", ratio_sort_key("safe", "answers")))
     order = [F.desc("_ratio"), F.desc("answers"), F.asc("employee_id")]
     top = _top(named, order, k, ["employee_id", "name", "answers", "safe"])
     return top.withColumn("safe_rate", pct("safe", "answers", 1))

@@ -105,3 +105,20 @@ def test_rerun_of_ingestion_appends_nothing_twice(spark, scratch):
     edits.ingest_checklists(spark, root, out=scratch)
     answers = spark.read.parquet(f"{scratch}/bbs_checklist_answers")
     assert answers.count() == answers.select("checklist_id", "position").distinct().count()
+
+
+@SETTINGS
+@given(pairs=st.lists(st.tuples(st.integers(0, 10 ** 9), st.integers(1, 10 ** 9)), min_size=2,
+                      max_size=12))
+def test_ratio_key_orders_fractions_exactly(spark, pairs):
+    from fractions import Fraction
+
+    from hazardlens.functions.rounding import ratio_sort_key
+
+    rows = [(min(n, d), d) for n, d in pairs]
+    df = spark.createDataFrame(rows, "n long, d long").select("n", "d", ratio_sort_key("n", "d").alias("k"))
+    got = [(r.n, r.d, r.k) for r in df.collect()]
+    for n1, d1, k1 in got:
+        for n2, d2, k2 in got:
+            assert (Fraction(n1, d1) < Fraction(n2, d2)) == (k1 < k2)
+            assert (Fraction(n1, d1) == Fraction(n2, d2)) == (k1 == k2)
