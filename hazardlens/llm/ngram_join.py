@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlens.llm.components import components
@@ -188,3 +188,17 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
                     F.when(F.col("id").isNotNull(), F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("id")))
                     .alias("component_id")))
+
+
+def without_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
+    """``docs`` with the document of smallest id from each group of near-duplicates.
+
+    Of rows with the same id one stays.  Rows without an id all stay.
+    """
+    chosen = (near_duplicates(docs, id_col=id_col, text_col=text_col, percent=percent)
+              .where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("chosen")).distinct())
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"))
+    # The join has already brought rows with equal ids together.
+    turn = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+    kept = rows.join(chosen, F.col("id") == F.col("chosen")).withColumn("turn", turn).where("turn = 1")
+    return kept.select("row.*").unionByName(docs.where(F.col(id_col).isNull()))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +49,9 @@ def n_dup_lines(text: Column) -> Column:
 
 def n_repeat_words(words: Column) -> Column:
     """Words inside 3-word windows that occur at least twice in the text, first occurrences included."""
-    hashes = F.transform(F.slice(words, 1, F.greatest(F.size(words) - (WINDOW - 1), F.lit(0))),
-                         lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
+    def hashes(found: Column) -> Column:
+        return F.transform(F.slice(found, 1, F.greatest(F.size(found) - (WINDOW - 1), F.lit(0))),
+                           lambda word, i: F.xxhash64(word, F.get(found, i + 1), F.get(found, i + 2)))
 
     def repeated(ordered: Column) -> Column:
         # Sorted by hash, equal windows are neighbours.
@@ -67,7 +69,7 @@ def n_repeat_words(words: Column) -> Column:
         return (F.when(F.size(F.array_distinct(found)) == F.size(found), 0)
                 .otherwise(let(let(places, repeated), covered)))
 
-    return let(hashes, count).cast("long")
+    return let(let(words, hashes), count).cast("long")
 
 
 @dataclass(frozen=True)
@@ -115,16 +117,17 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, *, text_col: str
 
 def verdict(rules: Sequence[Rule], text: Column, words: Column) -> Column:
     """True if the text passes every rule; rules after the first failed one aren't evaluated."""
-    passed = F.lit(True)
-    for rule in rules:
-        passed = passed & rule.passes(text, words)
-    return passed
+    def passed(found: Column) -> Column:
+        return reduce(Column.__and__, (rule.passes(text, found) for rule in rules))
+
+    return let(words, passed) if rules else F.lit(True)
 
 
 def good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, *, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass all rules, unchanged.  A null text counts as empty, and fails."""
     ordered = order_rules(docs, rules, text_col=text_col)
-    return _texts(docs, text_col).where(verdict(ordered, F.col("text"), F.col("words"))).select("row.*")
+    text = F.coalesce(text_col, F.lit(""))
+    return docs.where(verdict(ordered, text, words_of(text)))
 
 
 def quality_report(docs: DataFrame, rules: Sequence[Rule] = RULES, *, id_col: str = "doc_id",
