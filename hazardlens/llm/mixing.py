@@ -116,7 +116,8 @@ def slots(targets: DataFrame, seed: int = 0) -> DataFrame:
 
 def _takes(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """(row, begin, length, takes) for each part of a document that lies in one taken block."""
-    taken = slots(targets, seed).groupBy("rank", "block").agg(F.count("*").alias("takes"))
+    # Stored, so that the join is planned by the real size of this table, not by that of the few sources it grows from.
+    taken = stored(slots(targets, seed).groupBy("rank", "block").agg(F.count("*").alias("takes")), "mixing-takes")
     end = F.col("start") + F.col("size")
     parts = (sizes.where("size > 0").join(targets.select(F.col("source").alias("of"), "rank"), F.col("source").eqNullSafe(F.col("of")))
              .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS)))))
