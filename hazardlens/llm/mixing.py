@@ -21,7 +21,7 @@ from hazardlens.llm.tables import stored
 WEIGHTS = (3, 1, 2)
 SHARE, MOST_REPEATS = 1.5, 2
 BLOCK_WORDS, SHARD_SLOTS = 128, 8192
-SLOTS_PER_ROW = 1 << 16
+SLOTS_PER_ROW = 1 << 14
 
 
 def _sizes(texts: DataFrame) -> DataFrame:
@@ -104,7 +104,8 @@ def slots(targets: DataFrame, seed: int = 0) -> DataFrame:
     # A large source's slots are made by many tasks.
     chunks = (counted.where("takes > 0")
               .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("takes") - 1) / SLOTS_PER_ROW))))
-              .repartition("rank", "chunk"))
+              # A fixed number of partitions: these few rows would otherwise be put together again before they grow.
+              .repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "rank", "chunk"))
     first = F.col("chunk") * SLOTS_PER_ROW
     return (chunks.withColumn("slot", F.explode(F.sequence(first, F.least(first + SLOTS_PER_ROW, F.col("takes")) - 1)))
             .select("rank",
