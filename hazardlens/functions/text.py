@@ -38,7 +38,7 @@ def given(value) -> bool:
 
 def strip_form_text(c) -> Column:
     """Remove leading and trailing whitespace of the kinds in TRIM_CHARS only."""
-    return F.regexp_replace(_col(c), f"^{_TRIM_CLASS}+|{_TRIM_CLASS}+$", "")
+    return F.regexp_replace(_col(c), f"^{_TRIM_CLASS}+|{_TRIM_CLASS}+\\z", "")
 
 
 def upper_first(c) -> Column:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # Accepted shape of a posted moment: date, 'T' or one space, hours and minutes,
 # optional seconds.  The cast afterwards rejects impossible dates and times.
-FORM_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
-FORM_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DIGITS_PATTERN = r"^ *[0-9]+ *$"
+FORM_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
+FORM_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DIGITS_PATTERN = r"^ *[0-9]+ *\z"
 
 
 def _col(c) -> Column:

@@ -9,6 +9,8 @@ keeps a much-edited key cheap).  Unknown ids change nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -278,9 +280,13 @@ def _entity(changes: DataFrame, entity: str) -> DataFrame:
     return changes.where(F.col("entity") == entity)
 
 
-def _with_added(base: DataFrame, adds: DataFrame, cols: list[Column]) -> DataFrame:
-    """Base rows (live since the start) plus added rows with fresh ids after the current maximum."""
-    top = base.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+def _with_added(base: DataFrame, adds: DataFrame, cols: list[Column], used: list[DataFrame]) -> DataFrame:
+    """Base rows (live since the start) plus added rows with fresh ids.
+
+    Fresh ids lie above those of the table and of ``used``, one-column tables
+    of ids that facts or the feed name: deleted rows may still be referenced.
+    """
+    top = F.greatest(*(ids.agg(F.coalesce(F.max(ids.columns[0]), F.lit(0))).scalar() for ids in [base.select("id"), *used]))
     numbered = ranked(adds, [F.asc("change_seq")], name="_n", dtype="long")
     added = numbered.select((top + F.col("_n")).alias("id"), *cols,
                             F.col("change_seq").alias("_since"))
@@ -297,11 +303,11 @@ def _deletes(changes: DataFrame, target: str) -> DataFrame:
             .groupBy(F.col(target).alias("id")).agg(F.max("change_seq").alias("_del_seq")))
 
 
-def apply_department_changes(dept: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_department_changes(dept: DataFrame, changes: DataFrame, used: Sequence[DataFrame] = ()) -> DataFrame:
     """Add, rename and delete departments; nothing cascades."""
     ch = _entity(changes, "department")
     adds = ch.where((F.col("action") == "add") & is_nonempty("name"))
-    rows = _with_added(dept, adds, [F.col("name")])
+    rows = _with_added(dept, adds, [F.col("name")], [ch.select("department_id"), *used])
     edits = _latest_per_target(ch.where((F.col("action") == "edit") & is_nonempty("name")
                                         & F.col("department_id").isNotNull()),
                                "department_id", F.col("name"), "_name")
@@ -313,12 +319,12 @@ def apply_department_changes(dept: DataFrame, changes: DataFrame) -> DataFrame:
                                   .alias("name"))
 
 
-def apply_employee_changes(emp: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_employee_changes(emp: DataFrame, changes: DataFrame, used: Sequence[DataFrame] = ()) -> DataFrame:
     """Add, edit (name and department together) and delete employees; nothing cascades."""
     ch = _entity(changes, "employee")
     valid = is_nonempty("name") & F.col("department_id").isNotNull()
     adds = ch.where((F.col("action") == "add") & valid)
-    rows = _with_added(emp, adds, [F.col("name"), F.col("department_id")])
+    rows = _with_added(emp, adds, [F.col("name"), F.col("department_id")], [ch.select("employee_id"), *used])
     edits = _latest_per_target(ch.where((F.col("action") == "edit") & valid
                                         & F.col("employee_id").isNotNull()),
                                "employee_id", F.struct("name", "department_id"), "_e")
@@ -332,11 +338,12 @@ def apply_employee_changes(emp: DataFrame, changes: DataFrame) -> DataFrame:
         .alias("department_id"))
 
 
-def apply_item_changes(items: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_item_changes(items: DataFrame, changes: DataFrame, used: Sequence[DataFrame] = ()) -> DataFrame:
     """Add (active), relabel, toggle and delete checkpoints; answers are untouched."""
     ch = _entity(changes, "item")
     adds = ch.where((F.col("action") == "add") & is_nonempty("name"))
-    rows = _with_added(items, adds, [F.col("name").alias("label"), F.lit(True).alias("is_active")])
+    rows = _with_added(items, adds, [F.col("name").alias("label"), F.lit(True).alias("is_active")],
+                       [ch.select("item_id"), *used])
     edits = _latest_per_target(ch.where((F.col("action") == "edit") & is_nonempty("name")
                                         & F.col("item_id").isNotNull()),
                                "item_id", F.col("name"), "_label")

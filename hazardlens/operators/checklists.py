@@ -318,7 +318,9 @@ def checklist_report(chk: DataFrame, ans: DataFrame, items: DataFrame, dept: Dat
     """
     kept = filter_checklists(chk, **filters)
     details = checklist_details(kept, dept, emp)
-    matrix = checklist_matrix(kept, ans, items, dept, emp)
+    # Only the report's own checklists have their answers aggregated.
+    own = ans.join(kept.select(F.col("id").alias("checklist_id")), "checklist_id", "left_semi")
+    matrix = checklist_matrix(kept, own, items, dept, emp)
     cells = (matrix.groupBy("checklist_id")
              .agg(F.array_sort(F.collect_list(F.struct("item_id", "cell"))).alias("c"))
              .select("checklist_id", F.transform("c", lambda x: x["cell"]).alias("cells")))

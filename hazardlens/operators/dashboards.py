@@ -54,7 +54,9 @@ def bbs_dashboard(chk: DataFrame, ans: DataFrame, items: DataFrame, emp: DataFra
         _as_list(bbs.top_unsafe_employees(facts, emp, k), ["rank"]).alias("top_unsafe_employees"),
         _as_list(bbs.top_safe_rate_employees(facts, emp, k), ["rank"]).alias("top_safe_rate_employees"),
         _as_list(bbs.top_unsafe_departments(facts, dept, k), ["rank"]).alias("top_unsafe_departments"),
-        _as_list(bbs.violation_occurrences(facts, emp, items, dept, k, k),
-                 ["employee_name", "count"]).alias("violations"),
+        F.transform(_as_list(bbs.violation_occurrences(facts, emp, items, dept, k, k)
+                             .withColumn("place", -F.col("count")), ["employee_name", "place", "label"]),
+                    lambda v: v.dropFields("place")).alias("violations"),
+        _as_list(bbs.daily_submissions(scoped), ["observer", "date"]).alias("daily_submissions"),
         _as_list(per_observer, ["observer"]).alias("observer_compliance"),
         _as_row(overall).alias("overall_compliance"))

@@ -1,67 +1,45 @@
 """Observer deletes and renames applied one after another, in feed order.
 
 All checklists filed under one observer name share their fate: a rename moves
-them all, a delete removes them all, and a rename onto a name another
-observer uses is refused, so two such groups never merge.  Each event names
-the observer by its name at that moment, so which group it hits depends on
-the earlier events.  As for the user roster, the feed is decided by
-fixed-point rounds: each round resolves every event to the group holding its
-name at that moment under the previous round's decisions; a decision depends
-only on earlier events, so a round that changes nothing is the sequential
-outcome.  Each round is a few joins and windows over the feed and the
-distinct observer names, checkpointed to cut the lineage.
+them all, a delete removes them all, and a rename onto a name another observer
+uses is refused, so two observers never merge.  Each event names the observer
+by its name at that moment, so what it hits depends on the earlier events, but
+only on those linked to it by common names.  Such events form a group, and
+every group is applied in feed order on its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazardlens.functions.text import is_nonempty
-from hazardlens.session import shared_dir
+from hazardlens.functions.components import components
+from hazardlens.session import shared_dir, stored
 
-NEVER = 2 ** 62
 
+def _fold(rows: pd.DataFrame) -> pd.DataFrame:
+    """Apply one group's events to its observers (change_seq -1); return each one's last name, and refusals."""
+    first_names, out = {}, []
+    for seq, action, name, new_name in rows.sort_values("change_seq")[["change_seq", "action", "name", "new_name"]].itertuples(index=False):
+        if action == "observer":
+            first_names[name] = name
+            continue
+        empty = not isinstance(new_name, str) or new_name == ""
+        reason = ("unknown_observer" if name not in first_names else
+                  "empty_name" if action == "rename" and empty else
+                  "name_taken" if action == "rename" and new_name != name and new_name in first_names else None)
+        if reason:
+            out.append((seq, action, name, None if new_name is None or pd.isna(new_name) else new_name, reason))
+        elif action == "delete":
+            del first_names[name]
+        else:
+            first_names[new_name] = first_names.pop(name)
+    out += [(-1, "observer", first, last, None) for last, first in first_names.items()]
+    return pd.DataFrame(out, columns=["change_seq", "action", "name", "new_name", "reason"]).astype({"change_seq": "int64"})
 
-def _intervals(groups: DataFrame, decided: DataFrame) -> DataFrame:
-    """(group, name, start, end): which name each observer group holds when."""
-    base = groups.select("group", F.col("group").alias("name"), F.lit(-1).cast("long").alias("start"))
-    renames = decided.where(F.col("accepted") & (F.col("action") == "rename")).select(
-        "group", F.col("new_name").alias("name"), F.col("change_seq").alias("start"))
-    gone = (decided.where(F.col("accepted") & (F.col("action") == "delete"))
-            .groupBy("group").agg(F.min("change_seq").alias("gone")))
-    w = Window.partitionBy("group").orderBy("start")
-    return (base.unionByName(renames).join(gone, "group", "left")
-            .withColumn("end", F.least(F.coalesce(F.lead("start").over(w), F.lit(NEVER)),
-                                       F.coalesce("gone", F.lit(NEVER))))
-            .where(F.col("start") < F.col("end"))
-            .select("group", "name", "start", "end"))
 
-
-def _decide(groups: DataFrame, events: DataFrame, decided: DataFrame) -> DataFrame:
-    spans = _intervals(groups, decided)
-    # an event sees the state just before it: a span it ends itself still counts
-    holder = (events.join(spans.select(F.col("name").alias("key"), "group", "start", "end"), "key")
-              .where((F.col("start") < F.col("change_seq")) & (F.col("change_seq") <= F.col("end")))
-              .select("change_seq", "group"))
-    taken = (events.where(F.col("action") == "rename")
-             .join(spans.select(F.col("name").alias("new_name"), F.col("group").alias("other"),
-                                "start", "end"), "new_name")
-             .where((F.col("start") < F.col("change_seq")) & (F.col("change_seq") <= F.col("end")))
-             .select("change_seq", "other"))
-    judged = events.join(holder, "change_seq", "left").join(taken, "change_seq", "left")
-    blocked = F.col("other").isNotNull() & (F.col("other") != F.col("group"))
-    reason = (F.when(F.col("group").isNull(), F.lit("unknown_observer"))
-              .when((F.col("action") == "rename") & ~is_nonempty("new_name"), F.lit("empty_name"))
-              .when((F.col("action") == "rename") & blocked, F.lit("name_taken")))
-    return (judged.groupBy("change_seq", "action", "key", "new_name")
-            .agg(F.first("group", ignorenulls=True).alias("group"),
-                 F.max(reason).alias("reason"))
-            .withColumn("accepted", F.col("reason").isNull()))
-
-
-def apply_observer_changes(chk: DataFrame, changes: DataFrame,
-                           max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
+def apply_observer_changes(chk: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(checklists after the observer deletes and renames in feed order, refused events).
 
     Returns the remaining checklists with their final observer name, and the
@@ -69,32 +47,20 @@ def apply_observer_changes(chk: DataFrame, changes: DataFrame,
     name_taken).
     """
     shared_dir(chk.sparkSession)
-    events = (changes.where((F.col("entity") == "observer") & F.col("action").isin("delete", "rename")
-                            & F.col("name").isNotNull())
-              .select("change_seq", "action", F.col("name").alias("key"), "new_name")
-              .checkpoint(eager=True))
-    groups = chk.select(F.col("observer").alias("group")).distinct().checkpoint(eager=True)
-    decided = events.select("*", F.lit(None).cast("string").alias("group"),
-                            F.lit(None).cast("string").alias("reason"), F.lit(False).alias("accepted"))
-    # Event i is final after round i, so more than (events + 1) rounds means a bug.
-    limit = events.count() + 1
-    rounds = 0
-    while True:
-        nxt = _decide(groups, events, decided).checkpoint(eager=True)
-        changed = (nxt.alias("n").join(decided.alias("d"), "change_seq")
-                   .where(~F.col("n.accepted").eqNullSafe(F.col("d.accepted"))
-                          | ~F.col("n.group").eqNullSafe(F.col("d.group")))
-                   .limit(1).count())
-        decided = nxt
-        rounds += 1
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
-            break
-        if rounds > limit:
-            raise RuntimeError("observer changes did not settle; decisions are not sequential")
-    final = (_intervals(groups, decided).where(F.col("end") == F.lit(NEVER))
-             .select(F.col("group").alias("observer"), F.col("name").alias("_final")))
-    out = chk.join(final, "observer").select(
-        "id", F.col("_final").alias("observer"), "department_id", "employee_id", "date_of_observation")
-    refused = decided.where(~F.col("accepted")).select(
-        "change_seq", "action", F.col("key").alias("name"), "new_name", "reason")
-    return out, refused
+    events = stored(changes.where((F.col("entity") == "observer") & F.col("action").isin("delete", "rename") & F.col("name").isNotNull())
+                    .select("change_seq", "action", "name", "new_name"), "observer-events")
+    named = events.select("name").union(events.select("new_name")).where("name IS NOT NULL").distinct()
+    touched = stored(chk.select(F.col("observer").alias("name")).join(named, "name", "left_semi").distinct()
+                     .select(F.lit(-1).cast("long").alias("change_seq"), F.lit("observer").alias("action"), "name",
+                             F.lit(None).cast("string").alias("new_name")), "observers-touched")
+    groups = components(events.where("action = 'rename' AND new_name <> ''").select(F.xxhash64("name").alias("a"), F.xxhash64("new_name").alias("b")))
+    folded = stored(touched.unionByName(events).withColumn("node", F.xxhash64("name")).join(groups, "node", "left")
+                    .groupBy(F.coalesce("component", "node").alias("group"))
+                    .applyInPandas(_fold, "change_seq long, action string, name string, new_name string, reason string"), "observers-folded")
+    final = folded.where("reason IS NULL").select(F.col("name").alias("observer"), F.col("new_name").alias("_final"))
+    hit = touched.select(F.col("name").alias("observer"), F.lit(True).alias("_hit"))
+    # Observers are few beside checklists; those the feed doesn't name keep theirs.
+    out = (chk.join(hit.join(final, "observer", "left"), "observer", "left")
+           .where("_hit IS NULL OR _final IS NOT NULL")
+           .select("id", F.coalesce("_final", "observer").alias("observer"), "department_id", "employee_id", "date_of_observation"))
+    return out, folded.where("reason IS NOT NULL")

@@ -1,84 +1,61 @@
 """User roster changes with unique usernames.
 
-Each add or rename of a user must be checked against the roster as it stands
-at that moment, so the outcome of one change can depend on earlier ones
-(a rename frees a name that a later add may take).  The feed is decided by
-fixed-point iteration over the whole feed at once: every round recomputes,
-for every change, who holds each name at that change's moment from the
-previous round's decisions.  A change's decision depends only on earlier
-changes, so after round k the first k changes are final, and a round that
-changes no decision is the sequential outcome.  In practice a handful of
-rounds suffice; each round is a few joins and windows over the feed and the
-roster, and its decisions are checkpointed to cut the lineage.
+Each add or rename of a user is checked against the roster as it stands at
+that moment, so the outcome of one change can depend on earlier ones (a rename
+frees a name that a later add may take).  Changes can only affect each other
+if they share a user or a name, directly or through other changes.  Such
+changes form a group, and every group is applied in feed order on its own, so
+groups run in parallel and users that the feed doesn't touch are left alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazardlens.functions.components import components
 from hazardlens.functions.ranking import ranked
-from hazardlens.functions.text import is_nonempty
-from hazardlens.session import shared_dir
+from hazardlens.session import shared_dir, stored
 
-NEVER = 2 ** 62  # a sequence number after every change
 
-
-def _claims(users: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(claims: adds and renames with their user id, deletes: (user, seq))."""
+def _claims(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """The user changes (change_seq, action, user_id, name), with a fresh id for each add."""
     ch = changes.where(F.col("entity") == "user")
-    top = users.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    # Above every id in use or named by the feed, so that a new user inherits nothing.
+    top = F.greatest(users.agg(F.coalesce(F.max("id"), F.lit(0))).scalar(),
+                     changes.agg(F.coalesce(F.max("user_id"), F.lit(0))).scalar())
     adds = ranked(ch.where(F.col("action") == "add"), [F.asc("change_seq")], name="_n", dtype="long")
-    adds = adds.select("change_seq", F.lit("add").alias("action"),
-                       (top + F.col("_n")).alias("user_id"), "name")
-    edits = ch.where(F.col("action") == "edit").select("change_seq", F.lit("edit").alias("action"),
-                                                       "user_id", "name")
-    deletes = ch.where((F.col("action") == "delete") & F.col("user_id").isNotNull()).select(
-        "user_id", F.col("change_seq").alias("del_seq"))
-    return adds.unionByName(edits), deletes
-
-
-def _assignments(users: DataFrame, decided: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Name-holding intervals (user_id, name, start, end) under the given decisions."""
-    base = users.select(F.col("id").alias("user_id"), F.col("username").alias("name"),
-                        F.lit(-1).cast("long").alias("start"))
-    accepted = decided.where("accepted").select("user_id", "name",
-                                                F.col("change_seq").alias("start"))
-    assign = base.unionByName(accepted)
-    created = assign.groupBy("user_id").agg(F.min("start").alias("created"))
-    first_delete = (created.join(deletes, "user_id")
-                    .where(F.col("del_seq") > F.col("created"))
-                    .groupBy("user_id").agg(F.min("del_seq").alias("gone")))
-    w = Window.partitionBy("user_id").orderBy("start")
-    return (assign.join(first_delete, "user_id", "left")
-            .withColumn("end", F.least(F.coalesce(F.lead("start").over(w), F.lit(NEVER)),
-                                       F.coalesce("gone", F.lit(NEVER))))
-            .select("user_id", "name", "start", "end", F.coalesce("gone", F.lit(NEVER)).alias("gone"),
-                    F.min("start").over(Window.partitionBy("user_id")).alias("created")))
+    others = ch.where(F.col("action").isin("edit", "delete"))
+    return adds.select("change_seq", "action", (top + F.col("_n")).alias("user_id"), "name").unionByName(
+        others.select("change_seq", "action", "user_id", F.when(F.col("action") == "edit", F.col("name")).alias("name")))
 
 
-def _decide(users: DataFrame, claims: DataFrame, deletes: DataFrame, decided: DataFrame) -> DataFrame:
-    intervals = _assignments(users, decided, deletes)
-    holders = intervals.select(F.col("name").alias("h_name"), F.col("user_id").alias("h_user"),
-                               "start", "end")
-    taken = (claims.join(holders, claims["name"] == holders["h_name"])
-             .where((F.col("start") < F.col("change_seq")) & (F.col("change_seq") < F.col("end"))
-                    & (F.col("h_user") != F.col("user_id")))
-             .select("change_seq").distinct().withColumn("_taken", F.lit(True)))
-    lives = intervals.select("user_id", "created", "gone").distinct()
-    alive = (claims.where(F.col("action") == "edit").join(lives, "user_id")
-             .where((F.col("created") < F.col("change_seq")) & (F.col("change_seq") < F.col("gone")))
-             .select("change_seq").distinct().withColumn("_alive", F.lit(True)))
-    reason = (F.when(~is_nonempty("name"), F.lit("empty_name"))
-              .when((F.col("action") == "edit") & F.col("_alive").isNull(), F.lit("unknown_user"))
-              .when(F.col("_taken").isNotNull(), F.lit("name_taken")))
-    return (claims.join(taken, "change_seq", "left").join(alive, "change_seq", "left")
-            .select(*claims.columns, reason.alias("reason"))
-            .withColumn("accepted", F.col("reason").isNull()))
+def _fold(rows: pd.DataFrame) -> pd.DataFrame:
+    """Apply one group's changes in order to its users (change_seq -1); return users, and refusals with a reason."""
+    names, holders, refused = {}, {}, []
+    for seq, action, user, name in rows.sort_values("change_seq")[["change_seq", "action", "user_id", "name"]].itertuples(index=False):
+        user = None if pd.isna(user) else int(user)
+        if action == "delete":
+            if user in names:
+                holders.pop(names.pop(user), None)
+            continue
+        if action != "user":
+            reason = ("empty_name" if not isinstance(name, str) or name == "" else
+                      "unknown_user" if action == "edit" and user not in names else
+                      "name_taken" if holders.get(name, user) != user else None)
+            if reason:
+                refused.append((seq, action, user, name, reason))
+                continue
+            holders.pop(names.get(user), None)
+        names[user] = name
+        holders[name] = user
+    kept = [(-1, "user", user, name, None) for user, name in names.items()]
+    return pd.DataFrame(kept + refused, columns=["change_seq", "action", "user_id", "name", "reason"]).astype(
+        {"change_seq": "int64", "user_id": "Int64"})
 
 
-def apply_roster_changes(users: DataFrame, changes: DataFrame,
-                         max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
+def apply_roster_changes(users: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(next roster as (username, id), refused changes with their reason).
 
     add: a non-empty name nobody holds creates a user with a fresh id.  edit:
@@ -86,28 +63,20 @@ def apply_roster_changes(users: DataFrame, changes: DataFrame,
     removes the user if present.  History elsewhere is not rewritten.
     """
     shared_dir(users.sparkSession)
-    claims, deletes = _claims(users, changes)
-    claims = claims.checkpoint(eager=True)
-    deletes = deletes.checkpoint(eager=True)
-    decided = claims.select(*claims.columns, F.lit(None).cast("string").alias("reason"),
-                            is_nonempty("name").alias("accepted"))
-    # Change i is final after round i, so more than (changes + 1) rounds means a bug.
-    limit = claims.count() + 1
-    rounds = 0
-    while True:
-        nxt = _decide(users, claims, deletes, decided).checkpoint(eager=True)
-        changed = (nxt.alias("n").join(decided.alias("d"), "change_seq")
-                   .where(F.col("n.accepted") != F.col("d.accepted")).limit(1).count())
-        decided = nxt
-        rounds += 1
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
-            break
-        if rounds > limit:
-            raise RuntimeError("roster changes did not settle; decisions are not sequential")
-    intervals = _assignments(users, decided, deletes)
-    roster = (intervals.where(F.col("end") == F.lit(NEVER))
-              .where(F.col("gone") == F.lit(NEVER))
-              .select(F.col("name").alias("username"), F.col("user_id").alias("id")))
-    refused_claims = decided.where(~F.col("accepted")).select("change_seq", "action", "user_id",
-                                                              "name", "reason")
-    return roster, refused_claims
+    claims = stored(_claims(users, changes), "roster-claims")
+    by_id = claims.select(F.col("user_id").alias("id")).distinct()
+    by_name = claims.select(F.col("name").alias("username")).distinct()
+    touched = stored(users.join(by_id, "id", "left_semi").unionByName(users.join(by_name, "username", "left_semi")).distinct()
+                     .select(F.lit(-1).cast("long").alias("change_seq"), F.lit("user").alias("action"),
+                             F.col("id").alias("user_id"), F.col("username").alias("name")), "roster-touched")
+    rows = touched.unionByName(claims)
+    # Users and names are nodes, and a row that has both links them.
+    user = F.xxhash64(F.lit("user"), F.coalesce("user_id", F.lit(-1)))
+    name = F.xxhash64(F.lit("name"), "name")
+    groups = components(rows.where("name <> ''").select(user.alias("a"), name.alias("b")))
+    folded = stored(rows.withColumn("node", user).join(groups, "node", "left")
+                    .groupBy(F.coalesce("component", "node").alias("group"))
+                    .applyInPandas(_fold, "change_seq long, action string, user_id long, name string, reason string"), "roster-folded")
+    after = folded.where("reason IS NULL").select(F.col("name").alias("username"), F.col("user_id").alias("id"))
+    untouched = users.join(touched.select(F.col("user_id").alias("id")), "id", "left_anti").select("username", "id")
+    return untouched.unionByName(after), folded.where("reason IS NOT NULL")

@@ -161,12 +161,13 @@ def delete_observers(spark, root, out=None):
                              {"bbs_checklists": chk, "bbs_checklist_answers": ans}, "bbs_checklists")
 
 
-def rename_observers(spark, root):
-    """Checklists as (id, observer) after the accepted observer renames."""
+def rename_observers(spark, root, out=None):
+    """Checklists as (id, observer) after the accepted renames; published with the refused ones."""
     admin = _t(spark, root, "admin_changes")
     renames = admin.where((F.col("entity") == "observer") & (F.col("action") == "rename"))
-    out, _refused = ch.rename_observers(_t(spark, root, "bbs_checklists"), renames)
-    return out
+    renamed, refused = ch.rename_observers(_t(spark, root, "bbs_checklists"), renames)
+    return _publish_and_read(spark, _out(spark, out, "rename_observers"),
+                             {"observers": renamed, "observer_refusals": refused}, "observers")
 
 
 def rename_observers_refused(spark, root):
@@ -179,20 +180,29 @@ def rename_observers_refused(spark, root):
 
 # ---------------------------------------------------------------- administration
 
+def _apply_dimension_changes(spark, root) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The next departments, employees and checkpoints; no new row gets an id that a fact names."""
+    admin, chk = _t(spark, root, "admin_changes"), _t(spark, root, "bbs_checklists")
+    emp = _t(spark, root, "employees")
+    return (ch.apply_department_changes(_t(spark, root, "departments"), admin, [chk.select("department_id"), emp.select("department_id")]),
+            ch.apply_employee_changes(emp, admin, [chk.select("employee_id")]),
+            ch.apply_item_changes(_t(spark, root, "bbs_observation_items"), admin,
+                                  [_t(spark, root, "bbs_checklist_answers").select("item_id")]))
+
+
 def apply_department_changes(spark, root):
     """The department table after the feed's department adds, renames and deletes."""
-    return ch.apply_department_changes(_t(spark, root, "departments"), _t(spark, root, "admin_changes"))
+    return _apply_dimension_changes(spark, root)[0]
 
 
 def apply_employee_changes(spark, root):
     """The employee table after the feed's employee adds, edits and deletes."""
-    return ch.apply_employee_changes(_t(spark, root, "employees"), _t(spark, root, "admin_changes"))
+    return _apply_dimension_changes(spark, root)[1]
 
 
 def apply_item_changes(spark, root):
     """The checkpoint table after the feed's adds, relabels, toggles and deletes."""
-    return ch.apply_item_changes(_t(spark, root, "bbs_observation_items"),
-                                 _t(spark, root, "admin_changes"))
+    return _apply_dimension_changes(spark, root)[2]
 
 
 def toggle_items(spark, root):
@@ -200,11 +210,12 @@ def toggle_items(spark, root):
     return ch.toggle_items(_t(spark, root, "bbs_observation_items"), _t(spark, root, "admin_changes"))
 
 
-def apply_roster_changes(spark, root):
-    """The user roster after the feed's adds, renames and deletes, names kept unique."""
-    users, _refused = roster.apply_roster_changes(_t(spark, root, "users"),
-                                                  _t(spark, root, "admin_changes"))
-    return users
+def apply_roster_changes(spark, root, out=None):
+    """The user roster after the feed's changes, names kept unique; published with the refused changes."""
+    users, refused = roster.apply_roster_changes(_t(spark, root, "users"),
+                                                 _t(spark, root, "admin_changes"))
+    return _publish_and_read(spark, _out(spark, out, "roster_changes"),
+                             {"users": users, "roster_refusals": refused}, "users")
 
 
 def roster_refusals(spark, root):
@@ -224,9 +235,7 @@ def admin_change_batch(spark: SparkSession, root: str, out: str | None = None) -
     """
     admin = _t(spark, root, "admin_changes")
     users, refused = roster.apply_roster_changes(_t(spark, root, "users"), admin)
-    dept = ch.apply_department_changes(_t(spark, root, "departments"), admin)
-    emp = ch.apply_employee_changes(_t(spark, root, "employees"), admin)
-    items = ch.apply_item_changes(_t(spark, root, "bbs_observation_items"), admin)
+    dept, emp, items = _apply_dimension_changes(spark, root)
     chk, refused_observer_changes = observers.apply_observer_changes(
         _t(spark, root, "bbs_checklists"), admin)
     ans = _t(spark, root, "bbs_checklist_answers").join(

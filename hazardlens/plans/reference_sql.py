@@ -686,10 +686,12 @@ FROM bbs_checklists c LEFT JOIN ok ON ok.name = c.observer
 
 def _fold(base: str, entity: str, target: str, add_ok: str, edit_ok: str, cols: str,
           added_cols: str, edited: str) -> str:
-    """Sequential add/edit/delete of one dimension table, with fresh ids after the maximum."""
+    """Sequential add/edit/delete of one dimension table, with fresh ids above all that are in use anywhere."""
+    facts = "bbs_checklists" + (" UNION ALL SELECT department_id FROM employees" if entity == "department" else "")
     return f"""
 WITH ch AS (SELECT * FROM admin_changes WHERE entity = '{entity}'),
-top AS (SELECT coalesce(max(id), 0) AS m FROM {base}),
+top AS (SELECT coalesce(max(id), 0) AS m FROM (
+  SELECT id FROM {base} UNION ALL SELECT {target} FROM ch UNION ALL SELECT {target} FROM {facts})),
 rows AS (
   SELECT id, {cols}, -1 AS since FROM {base}
   UNION ALL
@@ -722,7 +724,9 @@ APPLY_EMPLOYEE_CHANGES = _fold(
 
 APPLY_ITEM_CHANGES = """
 WITH ch AS (SELECT * FROM admin_changes WHERE entity = 'item'),
-top AS (SELECT coalesce(max(id), 0) AS m FROM bbs_observation_items),
+top AS (SELECT coalesce(max(id), 0) AS m FROM (
+  SELECT id FROM bbs_observation_items UNION ALL SELECT item_id FROM ch
+  UNION ALL SELECT item_id FROM bbs_checklist_answers)),
 rows AS (
   SELECT id, label, is_active, -1 AS since FROM bbs_observation_items
   UNION ALL

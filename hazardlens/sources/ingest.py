@@ -24,7 +24,7 @@ CHECKLIST_REASONS = ("missing_observer", "bad_department", "bad_employee", "bad_
                      "bad_answers")
 
 ANSWER_ARRAY = "array<struct<item_id:string,value:string>>"
-ITEM_ID_PATTERN = r"^[0-9]+$"
+ITEM_ID_PATTERN = r"^-?[0-9]+\z"
 
 
 def distinct_submissions(feed: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def ingest_observations(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         ("bad_timestamp", F.col("_ts").isNull()),
     ])
     staged = subs.withColumn("reason", reason)
-    has_photo = F.col("initial_image_name").isNotNull() & (F.col("initial_image_name") != "")
+    has_photo = ~is_absent("initial_image_name")
     accepted = staged.where(F.col("reason").isNull()).select(
         F.col("submission_id").alias("id"),
         F.col("_ts").alias("timestamp"),
@@ -99,9 +99,13 @@ def parse_answers(c) -> tuple[Column, Column]:
     every element an object whose item_id is an integer or a digit string.
     """
     c = F.col(c) if isinstance(c, str) else c
-    parsed = F.from_json(c, ANSWER_ARRAY)
+    parsed = F.from_json(c, ANSWER_ARRAY, {"allowSingleQuotes": "false"})
     n = F.json_array_length(c)
-    ok = (c.isNotNull() & n.isNotNull() & (n > 0) & parsed.isNotNull()
+    # The JSON readers ignore what follows the array, and some accept single quotes.
+    # Inside an object and inside an array, only text that is one whole value is valid.
+    whole = (F.try_parse_json(F.concat(F.lit('{"a":'), c, F.lit("}"))).isNotNull()
+             & (F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1))
+    ok = (c.isNotNull() & whole & n.isNotNull() & (n > 0) & parsed.isNotNull()
           & (F.size(parsed) == n)
           & ~F.exists(parsed, lambda e: e.isNull() | e["item_id"].isNull()
                       | ~e["item_id"].rlike(ITEM_ID_PATTERN)

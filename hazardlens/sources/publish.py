@@ -83,6 +83,8 @@ def append_once(df: DataFrame, path: str, keys: list[str]) -> None:
     spark = df.sparkSession
     try:
         new = unseen(df, spark.read.parquet(path).select(*keys), keys)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         new = df
     new.write.mode("append").parquet(path)

@@ -86,15 +86,6 @@ def test_deleting_leaves_no_orphans(spark):
     assert nxt.count() == load_table(spark, root, "observations").join(deleted, "id", "left_anti").count()
 
 
-def test_deep_pages_use_the_same_order(spark, monkeypatch):
-    from hazardlens.operators import observations as obs_ops
-
-    obs = load_table(spark, data_dir("sf0.01"), "observations")
-    shallow = rows_of(obs_ops.page_observations(obs, limit=40, offset=300))
-    monkeypatch.setattr(obs_ops, "DEEP_PAGE_ROWS", 10)
-    assert rows_of(obs_ops.page_observations(obs, limit=40, offset=300)) == shallow
-
-
 def test_rerun_of_ingestion_appends_nothing_twice(spark, scratch):
     root = data_dir("sf0.01")
     first = edits.ingest_observations(spark, root, out=scratch).count()

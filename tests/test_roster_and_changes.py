@@ -86,7 +86,7 @@ def test_department_fold_matches_sequential(spark):
     ])
     got = ch.apply_department_changes(spark.createDataFrame(dept, schemas.DEPARTMENTS),
                                       spark.createDataFrame(feed, schemas.ADMIN_CHANGES))
-    assert sorted((r.id, r.name) for r in got.collect()) == [(1, "Paint Shop"), (3, "Stores B")]
+    assert sorted((r.id, r.name) for r in got.collect()) == [(1, "Paint Shop"), (4, "Stores")]  # the feed names 3, so it isn't fresh
 
 
 def test_item_toggles_count_parity(spark):
@@ -206,3 +206,24 @@ def test_observer_changes_follow_feed_order(spark):
     assert got == {i: expected[o] for i, o in initial.items() if expected[o] is not None}
     assert {r.change_seq: r.reason for r in refused.collect()} == {
         3: "name_taken", 6: "unknown_observer", 7: "empty_name"}
+
+
+def test_new_rows_get_ids_that_no_fact_names(spark):
+    feed = _admin([(1, "employee", "add", None, 7, None, None, "New", None)])
+    seen = spark.createDataFrame([(12,), (3,)], "employee_id long")
+    got = ch.apply_employee_changes(spark.createDataFrame([(5, "Old", 7)], schemas.EMPLOYEES),
+                                    spark.createDataFrame(feed, schemas.ADMIN_CHANGES), [seen])
+    assert sorted(r.id for r in got.collect()) == [5, 13]
+
+
+def test_long_rename_chains_and_many_claims_on_one_name(spark):
+    users = [(i, f"n{i}") for i in range(51)]
+    # Each user takes the name that the next one freed just before; the last name is free from the start.
+    chain = [(100 - i, "user", "edit", i, None, None, None, f"n{i + 1}", None) for i in range(51)]
+    adds = [(1000 + i, "user", "add", None, None, None, None, "wanted", None) for i in range(3000)]
+    found, refused = roster.apply_roster_changes(spark.createDataFrame(users, schemas.USERS),
+                                                 spark.createDataFrame(_admin(chain + adds), schemas.ADMIN_CHANGES))
+    names = {r.id: r.username for r in found.collect()}
+    assert [names[i] for i in range(51)] == [f"n{i + 1}" for i in range(51)]
+    assert sorted(names.values()).count("wanted") == 1 and len(names) == 52
+    assert {(r.reason, r.change_seq >= 1001) for r in refused.collect()} == {("name_taken", True)}
