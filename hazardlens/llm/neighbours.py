@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardlens.llm.tables import sorted_groups, stored
+from hazardlens.llm.tables import sorted_groups
+from hazardlens.session import stored
 
 TREES, MOST_DEPTH, LEAF_ROWS = 16, 10, 256
 SAMPLE_ROWS = 16384

@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazardlens.llm.components import components
-from hazardlens.llm.tables import sorted_groups, stored
+from hazardlens.functions.components import components
+from hazardlens.llm.tables import sorted_groups
+from hazardlens.session import stored
 from hazardlens.llm.words import mix, shingle_sets, text_groups, word_hashes
 
 SHINGLE_WORDS = 5

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlens.llm.quality import let
-from hazardlens.llm.tables import stored
-from hazardlens.session import new_output_dir
+from hazardlens.session import new_output_dir, stored
 
 LEDGER_SCHEMA = "blob string, rule string, spans array<struct<start:int,end:int>>"
 

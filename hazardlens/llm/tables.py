@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder, and streams of row groups inside tasks."""
+"""Streams of row groups inside tasks."""
 
 from __future__ import annotations
 
@@ -6,20 +6,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from hazardlens.session import new_output_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    This cuts the lineage: later steps, and tasks repeated after a lost
-    executor, read the same rows again instead of computing them anew.
-    """
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

@@ -24,7 +24,7 @@ _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(SPACES)] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 1 << 63, 256).astype(np.uint64)
-_powers: dict[str, np.ndarray] = {}
+_powers: dict[int, np.ndarray] = {}
 
 
 def _power_table(base: int, size: int) -> np.ndarray:
