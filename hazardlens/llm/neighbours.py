@@ -4,7 +4,7 @@ The trees are built on a bounded sample and then every vector is filed in one
 leaf of each tree.  A query walks all trees together: a shared priority queue
 always opens the branch, in whichever tree, whose dividing planes lie nearest,
 until the leaves opened hold enough rows.  The rows of these leaves are scored
-exactly.  Leaves are spread over the cluster; a leaf with many rows is cut
+exactly.  Trees are spread over the cluster; leaves with many rows are cut
 into parts, and each part is scored on its own.
 """
 
@@ -27,7 +27,7 @@ SAMPLE_ROWS = 16384
 # Embeddings without any clusters need this much for a recall of 0.9; clustered ones do with far less.
 SEARCH_SHARE = 0.9
 LEAST_ROWS = 8192
-PART_ROWS = 4096
+PART_ROWS = 512
 
 
 def usable(vector: Column) -> Column:
@@ -198,7 +198,9 @@ def nearest(vectors: DataFrame, is_query: Column, *, most: int = 20, id_col: str
     part_of = F.pmod(F.xxhash64("id"), F.get(F.lit(parts.tolist()), F.col("leaf").cast("int")))
     members = (filed.select(F.explode("leaves").alias("leaf"), "id", "vector")
                .select("leaf", part_of.alias("part"), F.lit(False).alias("asks"), "id", "vector"))
-    found = (members.unionByName(questions).repartition("leaf", "part").sortWithinPartitions("leaf", "part")
+    # A task gets one part of every leaf of a tree, so a query's partial results grow with the trees and parts, not with the leaves.
+    tree = F.floor(F.col("leaf") / (len(counts) // TREES))
+    found = (members.unionByName(questions).repartition(tree, "part").sortWithinPartitions("leaf", "part")
              .mapInArrow(_score_leaves(most), "query_id long, vec_id long, score double"))
     # Each task returns at most ``most`` rows per query.
     best = F.slice(F.sort_array(F.collect_set(F.struct((-F.col("score")).alias("minus"), "vec_id"))), 1, most)
