@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlens.functions.ranking import ranked
@@ -111,7 +111,7 @@ def delete_observations(obs: DataFrame, comments: DataFrame,
     return keep_obs, keep_comments
 
 
-def _path_refs(obs: DataFrame) -> DataFrame:
+def photo_references(obs: DataFrame) -> DataFrame:
     """Every non-empty stored photo path of a report table, one row per reference."""
     long = obs.select(F.explode(F.array(*[F.col(c) for c in PHOTO_COLUMNS])).alias("path"))
     return long.where(is_nonempty("path"))
@@ -119,7 +119,7 @@ def _path_refs(obs: DataFrame) -> DataFrame:
 
 def photo_paths(obs: DataFrame) -> DataFrame:
     """Distinct non-empty stored photo paths of a report table, as (path)."""
-    return _path_refs(obs).distinct()
+    return photo_references(obs).distinct()
 
 
 def released_photos(before: DataFrame, after: DataFrame, touched: DataFrame | None = None) -> DataFrame:
@@ -131,7 +131,7 @@ def released_photos(before: DataFrame, after: DataFrame, touched: DataFrame | No
     table is scanned, never shuffled.
     """
     source = before if touched is None else before.join(touched, "id", "left_semi")
-    return unseen(photo_paths(source), _path_refs(after), ["path"])
+    return unseen(photo_paths(source), photo_references(after), ["path"])
 
 
 def released_by_deletes(obs: DataFrame, changes: DataFrame) -> DataFrame:
@@ -163,10 +163,8 @@ def change_overrides(changes: DataFrame) -> DataFrame:
         F.max(F.when(F.col("kind") == "delete", F.col("change_seq"))).alias("deleted_seq"))
 
 
-def apply_overrides(obs: DataFrame, overrides: DataFrame) -> DataFrame:
-    """The current reports: deleted ones removed, edits and status updates applied."""
-    joined = obs.join(overrides, obs["id"] == overrides["observation_id"], "left")
-    kept = joined.where(F.col("deleted_seq").isNull())
+def _overridden(obs: DataFrame) -> list[Column]:
+    """The report columns of ``obs`` joined to its overrides, edits and status updates applied."""
     has_e, has_u = F.col("e").isNotNull(), F.col("u").isNotNull()
     edit_vals = _edit_values("e")
     status_from_update = has_u & (~has_e | (F.col("u.change_seq") > F.col("e.change_seq")))
@@ -178,7 +176,58 @@ def apply_overrides(obs: DataFrame, overrides: DataFrame) -> DataFrame:
         obs["corrective_photo_data_url"])
     vals["corrective_photo_filename"] = F.when(has_u, F.col("u.corrective_photo_name")).otherwise(
         obs["corrective_photo_filename"])
-    return kept.select(*[vals[c].alias(c) if c in vals else obs[c] for c in OBS_COLUMNS])
+    return [vals[c].alias(c) if c in vals else obs[c] for c in OBS_COLUMNS]
+
+
+def apply_overrides(obs: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The current reports: deleted ones removed, edits and status updates applied."""
+    joined = obs.join(overrides, obs["id"] == overrides["observation_id"], "left")
+    return joined.where(F.col("deleted_seq").isNull()).select(*_overridden(obs))
+
+
+def observation_history(obs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state each report has been in: version 0 as stored, then one per accepted change.
+
+    A state holds from its change (``valid_from``) to the report's next
+    accepted change or delete (``valid_to``, NULL when none follows).  A
+    delete ends the history; what comes after it leaves no trace.  The changes
+    of one report are folded in order, so they are read by one task in a
+    single pass that keeps no list of them.
+    """
+    ts = parse_form_timestamp("timestamp")
+    is_edit = (F.col("kind") == "edit") & ts.isNotNull()
+    is_status = (F.col("kind") == "status") & ~is_absent("status")
+    is_delete = F.col("kind") == "delete"
+    order = Window.partitionBy("observation_id").orderBy("change_seq")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def latest(value: Column) -> Column:
+        return F.last(value, ignorenulls=True).over(so_far)
+
+    edit = F.struct(ts.alias("_ts"), *EDIT_TEXT, "due_date", "status", "change_seq")
+    update = F.struct("status", "corrective_photo_path", "corrective_photo_name", "change_seq")
+    applied = (changes.where(is_edit | is_status | is_delete)
+               .withColumn("_deletes", F.count_if(is_delete).over(before))
+               .where(F.col("_deletes") == 0))
+    states = applied.select(
+        "observation_id", "change_seq", "changed_by", "kind", F.col("changed_at").alias("valid_from"),
+        F.row_number().over(order).alias("version"),
+        F.lead("changed_at").over(order).alias("valid_to"),
+        latest(F.when(is_edit, edit)).alias("e"),
+        latest(F.when(is_edit, F.col("initial_image_path"))).alias("e_photo"),
+        latest(F.when(is_status, update)).alias("u"))
+    head = ["version", "change_seq", "changed_by", "kind", "valid_from", "valid_to"]
+    changed = (obs.join(states.where(~is_delete), obs["id"] == states["observation_id"])
+               .select(*head, *_overridden(obs)))
+    first = changes.where(is_edit | is_status | is_delete).groupBy("observation_id").agg(
+        F.min_by("changed_at", "change_seq").alias("valid_to"))
+    stored = obs.join(first, obs["id"] == first["observation_id"], "left").select(
+        F.lit(0).alias("version"), F.lit(None).cast("long").alias("change_seq"),
+        F.lit(None).cast("string").alias("changed_by"), F.lit(None).cast("string").alias("kind"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_from"), "valid_to",
+        *[obs[c] for c in OBS_COLUMNS])
+    return stored.unionByName(changed).select("id", *head, *OBS_COLUMNS[1:])
 
 
 def apply_observation_changes(obs: DataFrame, comments: DataFrame,
@@ -242,21 +291,25 @@ def rename_observers(chk: DataFrame, renames: DataFrame) -> tuple[DataFrame, Dat
     return out, refused
 
 
-def replace_answers(ans: DataFrame, items: DataFrame, edits: DataFrame) -> DataFrame:
+def replace_answers(ans: DataFrame, items: DataFrame, edits: DataFrame,
+                    chk: DataFrame | None = None) -> DataFrame:
     """Replace all answers of edited checklists with the submitted set.
 
     ``edits`` holds (checklist_id, answers JSON text, edit_seq); per checklist
-    the latest edit counts.  Only active items are kept (the edit form offers
+    the latest edit with a readable list counts; with ``chk``, edits of unknown
+    checklists change nothing.  Only active items are kept (the edit form offers
     no others), so an answer on an item made inactive disappears; an empty
     list clears the checklist.  New rows get answer_seq numbers after the
     current maximum, in (edit_seq, position) order.
     """
-    latest = (edits.groupBy("checklist_id")
+    parsed, ok = parse_answers("answers")
+    readable = edits.where(ok | (F.trim("answers") == "[]"))
+    if chk is not None:
+        readable = readable.join(chk.select(F.col("id").alias("checklist_id")), "checklist_id", "left_semi")
+    usable = (readable.groupBy("checklist_id")
               .agg(F.max_by(F.struct("answers", "edit_seq"), "edit_seq").alias("e"))
               .select("checklist_id", F.col("e.answers").alias("answers"),
                       F.col("e.edit_seq").alias("edit_seq")))
-    parsed, ok = parse_answers("answers")
-    usable = latest.where(ok | (F.trim("answers") == "[]"))
     rows = (usable.select("checklist_id", "edit_seq",
                           F.posexplode_outer(F.when(ok, parsed)).alias("pos", "a"))
             .where(F.col("a").isNotNull())

@@ -42,21 +42,30 @@ def fit_category_model(train: DataFrame, smoothing: float = 1.0) -> PipelineMode
     return Pipeline(stages=stages).fit(train.select("category", "description"))
 
 
-def suggest_categories(model: PipelineModel, obs: DataFrame) -> DataFrame:
-    """Per report: id, stored category, suggested category and the model's confidence."""
+def suggest_categories(model: PipelineModel, obs: DataFrame, *kept: str) -> DataFrame:
+    """Per report: ``kept`` columns, id, stored category, suggested category and the confidence."""
     labels = model.stages[0].labels
-    scored = model.transform(obs.select("id", "category",
+    scored = model.transform(obs.select(*kept, "id", "category",
                                         F.coalesce("description", F.lit("")).alias("description")))
     to_name = IndexToString(inputCol="prediction", outputCol="suggested_category", labels=labels)
     return to_name.transform(scored).select(
-        "id", "category", "suggested_category",
+        *kept, "id", "category", "suggested_category",
         F.array_max(vector_to_array("probability")).alias("confidence"))
 
 
-def predict_observation_category(obs: DataFrame) -> DataFrame:
-    """Train on the standard-category reports and suggest a category for every report."""
-    model = fit_category_model(training_rows(obs))
-    return suggest_categories(model, obs)
+def predict_observation_category(reviewed: DataFrame, obs: DataFrame, learn_until: str) -> DataFrame:
+    """Learn from reports reviewed before ``learn_until``; suggest a category for all others.
+
+    Returns (source, id, suggested_category): 'reviewed' rows are the later
+    reviewed reports, 'stored' rows the hazard reports.
+    """
+    reviewed = reviewed.withColumnRenamed("report_id", "id")
+    split = F.lit(learn_until).cast("timestamp_ntz")
+    model = fit_category_model(training_rows(reviewed.where(F.col("timestamp") < split)))
+    columns = ["id", "category", "description"]
+    rows = (reviewed.where(F.col("timestamp") >= split).select(F.lit("reviewed").alias("source"), *columns)
+            .unionByName(obs.select(F.lit("stored").alias("source"), *columns)))
+    return suggest_categories(model, rows, "source").select("source", "id", "suggested_category")
 
 
 def held_out_accuracy(obs: DataFrame, fraction: float = 0.2, seed: int = 7) -> float:

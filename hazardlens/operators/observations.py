@@ -55,8 +55,8 @@ def observations_by_id(obs: DataFrame, ids: DataFrame, id_col: str = "id") -> Da
     return obs.join(keys, "id", "left_semi")
 
 
-def observation_report_rows(obs: DataFrame) -> DataFrame:
-    """Display rows with placeholder text for empty fields."""
+def observation_report_rows(obs: DataFrame, *kept: str) -> DataFrame:
+    """Display rows with placeholder text for empty fields, and the ``kept`` columns as stored."""
     def blank(c):
         return F.col(c).isNull() | (F.col(c) == "")
 
@@ -70,7 +70,7 @@ def observation_report_rows(obs: DataFrame) -> DataFrame:
         .otherwise(F.col("corrective_photo_data_url")).alias("after_photo"),
         F.coalesce("assign_to", F.lit("")).alias("assign_to"),
         F.coalesce("generated_by", F.lit("")).alias("generated_by"),
-        "status")
+        "status", *kept)
 
 
 def comment_counts(obs: DataFrame, comments: DataFrame) -> DataFrame:

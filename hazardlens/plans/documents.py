@@ -56,6 +56,14 @@ def bbs_dashboard_document(spark: SparkSession, root: str, period: str = DASHBOA
     return spark.read.schema(doc.schema).json(path)
 
 
+def bbs_all_time_dashboard(spark: SparkSession, root: str, day=DASHBOARD_AS_OF) -> DataFrame:
+    """The all-time checklist dashboard as one row, with the submissions of ``day``."""
+    return dashboards.bbs_all_time_dashboard(
+        *[_t(spark, root, name) for name in ("bbs_checklists", "bbs_checklist_answers",
+                                             "bbs_observation_items", "employees", "departments")],
+        day=day)
+
+
 REPORT_RANGE = dict(date_from="2024-01-01", date_to="2024-03-31")
 
 
@@ -86,18 +94,18 @@ def observations_csv(spark: SparkSession, root: str, out: str | None = None) ->
 
 def report_with_photos(spark: SparkSession, root: str, photo_root: str | None = None,
                        out: str | None = None) -> DataFrame:
-    """Report display rows with before/after photo bytes from the photo store, written as Parquet.
+    """Report display rows with before/after photo bytes, written as Parquet.
 
-    This is the data behind document and workbook exports; the rows are
-    written once and returned as read back.
+    Photos come from the ``photo_files`` table, or from the files under
+    ``photo_root`` when given.  This is the data behind document and workbook
+    exports; the rows are written once and returned as read back.
     """
-    rows = sor.observation_report_rows(_t(spark, root, "observations"))
-    stored = _t(spark, root, "observations").select("id", "initial_image_data_url",
-                                                    "corrective_photo_data_url")
-    rows = rows.join(stored, "id")
+    rows = sor.observation_report_rows(_t(spark, root, "observations"), "initial_image_data_url",
+                                       "corrective_photo_data_url")
+    photos = (export.photo_files(spark, photo_root) if photo_root
+              else export.newest_photos(_t(spark, root, "photo_files")))
     path = out or new_output_dir(spark, "report_with_photos")
-    export.report_with_photos(rows, export.photo_files(spark, photo_root)).write \
-        .mode("errorifexists").parquet(path)
+    export.report_with_photos(rows, photos).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -9,17 +9,19 @@ new location.  Inputs are never overwritten.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlens.operators import changes as ch
-from hazardlens.operators import observers, roster
+from hazardlens.functions.ranking import ranked
+from hazardlens.operators import observers, roster, upkeep
 from hazardlens.sources import ingest
-from hazardlens.sources.publish import append_once, publish
-from hazardlens.sources.tables import load_table
-from hazardlens.session import new_output_dir
+from hazardlens.sources.publish import append_once, publish, unseen
+from hazardlens.sources.tables import load_enlarged, load_table, table_path
+from hazardlens.session import new_output_dir, shared_dir, stored
 
 
 def _t(spark, root, name):
@@ -30,6 +32,15 @@ def _out(spark, out, job):
     return out or new_output_dir(spark, job)
 
 
+def _feed_name(root: str) -> str:
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+
+
+def _additions(spark, root, out) -> str:
+    """Where rows added to the tables under ``root`` are kept: the same folder on every run."""
+    return out or f"{shared_dir(spark)}/hazardlens/additions/{_feed_name(root)}"
+
+
 def _publish_and_read(spark, base, tables: dict[str, DataFrame], name: str) -> DataFrame:
     paths = publish(spark, base, tables)
     return spark.read.parquet(paths[name])
@@ -37,18 +48,55 @@ def _publish_and_read(spark, base, tables: dict[str, DataFrame], name: str) -> D
 
 # ---------------------------------------------------------------- ingestion
 
+def _take_observations(spark, root, base) -> tuple[DataFrame, DataFrame]:
+    """Append the waiting hazard-report posts under ``base``: (all accepted rows, those added now).
+
+    The feed is judged once and written; what is new is written too before it
+    is appended, so both stay the same after the append.
+    """
+    judged = stored(ingest.judged_observations(_t(spark, root, "observation_submissions")),
+                    "judged_observations")
+    accepted, rejected = ingest.split_observations(judged)
+    known = load_enlarged(spark, root, base, "observations").select("id")
+    new = stored(unseen(accepted, known, ["id"]), "new_observations")
+    new.write.mode("append").parquet(table_path(base, "observations"))
+    append_once(rejected, f"{base}/observation_rejects", ["submission_id"])
+    return accepted, new
+
+
+def _take_checklists(spark, root, base) -> tuple[DataFrame, DataFrame]:
+    """Append the waiting checklist posts under ``base``: (all accepted headers, those added now).
+
+    Answers are written before their headers.  A run that stopped in between
+    is completed by the next one, which finds those answers by their checklist.
+    """
+    judged = stored(ingest.judged_checklists(_t(spark, root, "checklist_submissions")),
+                    "judged_checklists")
+    headers, answers, rejected = ingest.split_checklists(judged)
+    known = load_enlarged(spark, root, base, "bbs_checklists").select("id")
+    new = stored(unseen(headers.drop("answer_count"), known, ["id"]), "new_checklists")
+    last = load_enlarged(spark, root, base, "bbs_checklist_answers").agg(
+        F.coalesce(F.max("answer_seq"), F.lit(0)).alias("n")).first()["n"]
+    numbered = ranked(answers.join(new.select(F.col("id").alias("checklist_id")), "checklist_id",
+                                   "left_semi"),
+                      [F.asc("checklist_id"), F.asc("position")], name="_n", dtype="long")
+    append_once(numbered.select("checklist_id", "item_id", "value",
+                                (F.col("_n") + F.lit(last)).alias("answer_seq")),
+                table_path(base, "bbs_checklist_answers"), ["checklist_id"])
+    new.write.mode("append").parquet(table_path(base, "bbs_checklists"))
+    append_once(rejected, f"{base}/checklist_rejects", ["submission_id"])
+    return headers, new
+
+
 def ingest_observations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate hazard-report posts; append accepted rows and quarantine the rest.
 
-    Appends are keyed by id (submission id), so a re-run after a stop appends
-    nothing twice.  Returns the accepted rows.
+    New rows go to ``out`` in the stored table's own columns, where
+    ``load_enlarged`` reads them with the table under ``root``.  A post whose
+    id is stored already adds nothing, so a re-run after a stop appends
+    nothing twice.  Returns all accepted rows of the feed.
     """
-    base = _out(spark, out, "ingest_observations")
-    accepted, rejected = ingest.ingest_observations(_t(spark, root, "observation_submissions"))
-    append_once(accepted, f"{base}/observations", ["id"])
-    append_once(rejected, f"{base}/observation_rejects", ["submission_id"])
-    return spark.read.parquet(f"{base}/observations").join(
-        accepted.select("id"), "id", "left_semi")
+    return _take_observations(spark, root, _additions(spark, root, out))[0]
 
 
 def observation_submission_rejects(spark, root):
@@ -60,15 +108,10 @@ def observation_submission_rejects(spark, root):
 def ingest_checklists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate checklist posts; append headers and answers, quarantine the rest.
 
-    Headers are keyed by id and answers by (checklist_id, position), so a
-    re-run appends nothing twice.  Returns the accepted headers.
+    Works as ``ingest_observations`` does; answers are numbered after the
+    stored ones.  Returns all accepted headers of the feed.
     """
-    base = _out(spark, out, "ingest_checklists")
-    headers, answers, rejected = ingest.ingest_checklists(_t(spark, root, "checklist_submissions"))
-    append_once(headers, f"{base}/bbs_checklists", ["id"])
-    append_once(answers, f"{base}/bbs_checklist_answers", ["checklist_id", "position"])
-    append_once(rejected, f"{base}/checklist_rejects", ["submission_id"])
-    return spark.read.parquet(f"{base}/bbs_checklists").join(headers.select("id"), "id", "left_semi")
+    return _take_checklists(spark, root, _additions(spark, root, out))[0]
 
 
 def checklist_submission_answers(spark, root):
@@ -83,16 +126,32 @@ def checklist_submission_rejects(spark, root):
     return rejected
 
 
-def ingest_comments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def ingest_comments(spark: SparkSession, root: str, out: str | None = None,
+                    feed: str | None = None) -> DataFrame:
     """Clean the comment feed; append accepted comments and quarantine empty ones.
 
-    Comments have no id and repeated posts are kept, so this job writes a new
-    version of the comment store rather than an append keyed by id.
+    Comments have no id and repeated posts are kept, so rows are stored per
+    ``feed`` (by default named after ``root``): another feed adds its rows, the
+    same feed run again replaces its own.  ``read_feeds`` reads them all.
     """
-    base = _out(spark, out, "ingest_comments")
     accepted, rejected = ingest.ingest_comments(_t(spark, root, "comments"))
-    return _publish_and_read(spark, base, {"comments": accepted, "comment_rejects": rejected},
-                             "comments")
+    return _publish_and_read(spark, f"{_additions(spark, root, out)}/{feed or _feed_name(root)}",
+                             {"comments": accepted, "comment_rejects": rejected}, "comments")
+
+
+def nightly_store_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Take all waiting posts into the store, then publish its figures per calendar month.
+
+    Give the same ``out`` every night: it holds what earlier runs added.
+    """
+    base = _out(spark, out, "nightly_refresh")
+    _accepted, new_reports = _take_observations(spark, root, base)
+    _headers, new_checklists = _take_checklists(spark, root, base)
+    figures = upkeep.monthly_safety_figures(
+        *[load_enlarged(spark, root, base, name)
+          for name in ("observations", "bbs_checklists", "bbs_checklist_answers")],
+        new_reports, new_checklists)
+    return _publish_and_read(spark, f"{base}/figures", {"monthly_figures": figures}, "monthly_figures")
 
 
 def photo_manifest(spark, root):
@@ -149,8 +208,52 @@ def observation_change_batch(spark, root, out=None):
                              "observations")
 
 
+def observation_history(spark, root):
+    """Every state each hazard report has been in, who made it and when it held."""
+    return ch.observation_history(_t(spark, root, "observations"), _t(spark, root, "observation_changes"))
+
+
+def merge_double_submissions(spark, root, out=None):
+    """Merge hazard reports submitted twice; publish the next reports and comments together.
+
+    Returns one row per report that stays, with the ids merged into it.
+    """
+    obs, comments = _t(spark, root, "observations"), _t(spark, root, "comments")
+    return _publish_and_read(spark, _out(spark, out, "merge_doubles"), {
+        "double_submissions": upkeep.double_submissions(obs),
+        "observations": lambda w: upkeep.without_doubles(obs, w["double_submissions"]),
+        "comments": lambda w: upkeep.moved_comments(comments, w["double_submissions"]),
+        "merged_reports": lambda w: upkeep.merged_reports(w["observations"], w["comments"],
+                                                          w["double_submissions"]),
+    }, "merged_reports")
+
+
+def photo_store_audit(spark, root):
+    """Photo paths with their reports and files: lost, unused or linked, and the space they take."""
+    return upkeep.photo_store_audit(_t(spark, root, "observations"), _t(spark, root, "photo_files"))
+
+
 # ---------------------------------------------------------------- checklist edits
 
+def delete_checklists(spark, root, out=None):
+    """Delete requested checklists with all their answers; both tables are published together."""
+    ids = _t(spark, root, "checklist_deletes").select(F.col("checklist_id").alias("id")).distinct()
+    chk, ans = ch.delete_checklists(_t(spark, root, "bbs_checklists"),
+                                    _t(spark, root, "bbs_checklist_answers"), ids)
+    return _publish_and_read(spark, _out(spark, out, "delete_checklists"),
+                             {"bbs_checklists": chk, "bbs_checklist_answers": ans}, "bbs_checklists")
+
+
+def replace_answers(spark, root, out=None):
+    """Replace the answers of edited checklists with the submitted set; publish the next answers."""
+    nxt = ch.replace_answers(_t(spark, root, "bbs_checklist_answers"),
+                             _t(spark, root, "bbs_observation_items"),
+                             _t(spark, root, "checklist_answer_edits"),
+                             _t(spark, root, "bbs_checklists"))
+    return _publish_and_read(spark, _out(spark, out, "replace_answers"),
+                             {"bbs_checklist_answers": nxt}, "bbs_checklist_answers")
+
+
 def delete_observers(spark, root, out=None):
     """Delete checklists (and answers) of observers named by observer delete requests."""
     admin = _t(spark, root, "admin_changes")

@@ -775,9 +775,12 @@ WHERE category = 'mechanical' AND status = 'Open'
 """
 
 REPORT_WITH_PHOTOS = """
+WITH photo AS (SELECT path, arg_max(content, file_id) AS content FROM photo_files WHERE path <> '' GROUP BY path)
 SELECT r.*, o.initial_image_data_url, o.corrective_photo_data_url,
-       CAST(NULL AS BLOB) AS before_image, CAST(NULL AS BLOB) AS after_image
+       b.content AS before_image, a.content AS after_image
 FROM (""" + OBSERVATION_REPORT_ROWS + """) r JOIN observations o USING (id)
+LEFT JOIN photo b ON b.path = o.initial_image_data_url
+LEFT JOIN photo a ON a.path = o.corrective_photo_data_url
 """
 
 RENAME_OBSERVERS_REFUSED = """
@@ -856,6 +859,69 @@ WHERE a.value = 'unsafe' GROUP BY 1, 2
 """
 
 
+MERGE_DOUBLE_SUBMISSIONS = """
+WITH sets AS (
+  SELECT min(id) AS id, list_sort(list(id)) AS ids FROM observations
+  GROUP BY generated_by, timestamp, description),
+members AS (SELECT id, unnest(ids) AS member FROM sets),
+counts AS (SELECT m.id, count(*) AS n FROM members m JOIN comments c ON c.observation_id = m.member
+           GROUP BY m.id)
+SELECT s.id, s.ids[2:] AS merged_ids, coalesce(n, 0) AS comment_count
+FROM sets s LEFT JOIN counts USING (id)
+"""
+
+PHOTO_STORE_AUDIT = """
+WITH named AS (
+  SELECT path, count(*) AS uses FROM (
+    SELECT initial_image_data_url AS path FROM observations
+    UNION ALL SELECT corrective_photo_data_url FROM observations)
+  WHERE path <> '' GROUP BY path),
+kept AS (SELECT path, count(*) AS files, sum(octet_length(content)) AS bytes FROM photo_files GROUP BY path)
+SELECT path, CASE WHEN files IS NULL THEN 'lost' WHEN uses IS NULL THEN 'unused' ELSE 'linked' END AS state,
+       coalesce(uses, 0) AS uses, coalesce(files, 0) AS files, coalesce(bytes, 0) AS bytes
+FROM named FULL JOIN kept USING (path)
+"""
+
+DELETE_CHECKLISTS = """
+SELECT * FROM bbs_checklists WHERE id NOT IN (SELECT checklist_id FROM checklist_deletes)
+"""
+
+# Lists keep their order; shares are exact to one decimal for the counts at hand.
+BBS_ALL_TIME_DASHBOARD = """
+WITH facts AS (
+  SELECT a.value, a.item_id, c.employee_id, c.department_id
+  FROM bbs_checklist_answers a JOIN bbs_checklists c ON c.id = a.checklist_id),
+total AS (
+  SELECT count(*) FILTER (value = 'safe') AS s, count(*) FILTER (value = 'unsafe') AS u
+  FROM bbs_checklist_answers),
+item AS (
+  SELECT i.id, i.label, count(*) AS n FROM bbs_checklist_answers a
+  JOIN bbs_observation_items i ON i.id = a.item_id WHERE a.value = 'unsafe'
+  GROUP BY ALL ORDER BY n DESC, i.id LIMIT 5),
+risky AS (
+  SELECT e.id, e.name, count(*) AS n FROM facts f JOIN employees e ON e.id = f.employee_id
+  WHERE f.value = 'unsafe' GROUP BY ALL ORDER BY n DESC, e.id LIMIT 5),
+careful AS (
+  SELECT e.id, e.name, count(*) FILTER (f.value = 'safe') AS n
+  FROM facts f JOIN employees e ON e.id = f.employee_id GROUP BY e.id, e.name ORDER BY n DESC, e.id LIMIT 5),
+place AS (
+  SELECT d.name, count(*) AS n FROM facts f JOIN departments d ON d.id = f.department_id
+  WHERE f.value = 'unsafe' GROUP BY d.name ORDER BY n DESC, d.name LIMIT 5),
+today AS (
+  SELECT observer, count(*) AS n FROM bbs_checklists
+  WHERE date_of_observation::DATE = DATE '2024-06-28' GROUP BY observer)
+SELECT (SELECT count(*) FROM bbs_checklists) AS total_reports,
+  (SELECT count(DISTINCT observer) FROM bbs_checklists) AS unique_observers,
+  (SELECT round(count(*) / count(DISTINCT observer), 2) FROM bbs_checklists) AS avg_per_user,
+  (SELECT round(100 * s / (s + u), 1) FROM total) AS safe_pct,
+  (SELECT round(100 * u / (s + u), 1) FROM total) AS unsafe_pct,
+  (SELECT list(row(label, n) ORDER BY n DESC, id) FROM item) AS violated_items,
+  (SELECT list(row(name, n) ORDER BY n DESC, id) FROM risky) AS unsafe_emps,
+  (SELECT list(row(name, n) ORDER BY n DESC, id) FROM careful) AS safe_emps,
+  (SELECT list(row(name, n) ORDER BY n DESC, name) FROM place) AS unsafe_locations,
+  (SELECT list(row(observer, n) ORDER BY observer) FROM today) AS daily_submissions
+"""
+
 BY_JOB: dict[str, str] = {
     "observation_kpis": OBSERVATION_KPIS,
     "observation_summary": OBSERVATION_SUMMARY,
@@ -932,6 +998,10 @@ BY_JOB: dict[str, str] = {
     "report_with_photos": REPORT_WITH_PHOTOS,
     "rename_observers_refused": RENAME_OBSERVERS_REFUSED,
     "observation_change_batch": OBSERVATION_CHANGE_BATCH,
+    "merge_double_submissions": MERGE_DOUBLE_SUBMISSIONS,
+    "photo_store_audit": PHOTO_STORE_AUDIT,
+    "delete_checklists": DELETE_CHECKLISTS,
+    "bbs_all_time_dashboard": BBS_ALL_TIME_DASHBOARD,
 }
 
 # The streaming jobs end with the same tables as their batch counterparts.

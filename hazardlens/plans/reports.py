@@ -22,6 +22,8 @@ DASHBOARD_PERIOD = "quarterly"      # checklist dashboard period ...
 DASHBOARD_AS_OF = "2024-06-28"      # ... ending on this day
 DAILY_TARGET = 3                    # reports (or checklists) a day that meet the target
 GOAL_PERCENT = 80                   # compliance goal
+HISTORY_WEEKS = ("2023-01-02", "2024-12-23")  # first and last week of the compliance history
+LEARN_UNTIL = "2024-07-01"          # category suggestions learn from reports reviewed before it
 
 
 def _t(spark, root, name):
@@ -180,13 +182,13 @@ def sor_weekly_compliance(spark, root, week_start=REPORT_WEEK, target=DAILY_TARG
 def sor_compliance_history(spark, root, target=DAILY_TARGET):
     """Compliance of every roster user for every week of the reporting history."""
     return comp.sor_compliance_history(_t(spark, root, "observations"), _t(spark, root, "users"),
-                                       target)
+                                       target, *HISTORY_WEEKS)
 
 
 def sor_leadership_by_week(spark, root, target=DAILY_TARGET, threshold=GOAL_PERCENT):
     """Pooled roster compliance per week of the history, with the goal flag."""
     return comp.sor_leadership_by_week(_t(spark, root, "observations"), _t(spark, root, "users"),
-                                       target, threshold)
+                                       target, threshold, *HISTORY_WEEKS)
 
 
 # ---------------------------------------------------------------- checklist dashboard
@@ -382,4 +384,5 @@ def predict_observation_category(spark, root):
     """Suggested hazard category per report, from a model trained on standard categories."""
     from hazardlens.operators import classify
 
-    return classify.predict_observation_category(_t(spark, root, "observations"))
+    return classify.predict_observation_category(
+        _t(spark, root, "reviewed_reports"), _t(spark, root, "observations"), LEARN_UNTIL)

@@ -12,6 +12,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardlens.functions.text import is_nonempty
+
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -79,16 +81,30 @@ def photo_files(spark: SparkSession, photo_root: str | None) -> DataFrame:
     return files.select(rel.alias("path"), "content")
 
 
+def _with_photo(rows: DataFrame, photos: DataFrame, path: str, name: str) -> DataFrame:
+    """``rows`` with the photo stored under column ``path``.
+
+    Rows without a path are spread over all tasks by their id; with the path
+    alone as the key they would meet in one.
+    """
+    spread = F.when(is_nonempty(path), F.lit(0)).otherwise(F.col("id"))
+    files = photos.where(is_nonempty("path")).select(
+        F.col("path").alias(path), F.lit(0).cast("long").alias("_spread"), F.col("content").alias(name))
+    return rows.withColumn("_spread", spread.cast("long")).join(files, [path, "_spread"], "left").drop("_spread")
+
+
 def report_with_photos(rows: DataFrame, photos: DataFrame) -> DataFrame:
     """Report rows with before_image and after_image bytes (NULL when the file is missing).
 
     Photo bytes are joined by stored path; the file listing is never
     collected, and the join is a shuffle join when the photos are large.
     """
-    before = photos.select(F.col("path").alias("initial_image_data_url"),
-                           F.col("content").alias("before_image"))
-    after = photos.select(F.col("path").alias("corrective_photo_data_url"),
-                          F.col("content").alias("after_image"))
-    return (rows.join(before, "initial_image_data_url", "left")
-            .join(after, "corrective_photo_data_url", "left")
-            .select(*rows.columns, "before_image", "after_image"))
+    before = _with_photo(rows, photos, "initial_image_data_url", "before_image")
+    return _with_photo(before, photos, "corrective_photo_data_url", "after_image").select(
+        *rows.columns, "before_image", "after_image")
+
+
+def newest_photos(files: DataFrame) -> DataFrame:
+    """(path, content) of a photo store table; a path stored twice has its newest file."""
+    newest = files.groupBy("path").agg(F.max("file_id").alias("file_id"))
+    return files.join(newest, ["path", "file_id"], "left_semi").select("path", "content")

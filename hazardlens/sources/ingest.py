@@ -58,8 +58,8 @@ def _first_reason(tests: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def ingest_observations(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted observation rows, refused (submission_id, submitted_at, reason))."""
+def judged_observations(feed: DataFrame) -> DataFrame:
+    """Every distinct hazard-report post with its parsed time and refusal ``reason`` (NULL: accepted)."""
     subs = distinct_submissions(feed).withColumn("_ts", parse_form_timestamp("timestamp"))
     reason = _first_reason([
         ("missing_timestamp", is_absent("timestamp")),
@@ -67,7 +67,16 @@ def ingest_observations(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         ("missing_description", is_absent("description")),
         ("bad_timestamp", F.col("_ts").isNull()),
     ])
-    staged = subs.withColumn("reason", reason)
+    return subs.withColumn("reason", reason)
+
+
+def ingest_observations(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted observation rows, refused (submission_id, submitted_at, reason))."""
+    return split_observations(judged_observations(feed))
+
+
+def split_observations(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted rows and the refused posts of ``judged_observations``."""
     has_photo = ~is_absent("initial_image_name")
     accepted = staged.where(F.col("reason").isNull()).select(
         F.col("submission_id").alias("id"),
@@ -119,8 +128,8 @@ def answer_value(v) -> Column:
     return F.when(v == "safe", F.lit("safe")).otherwise(F.lit("unsafe"))
 
 
-def ingest_checklists(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(checklist headers, their answers, refused (submission_id, submitted_at, reason))."""
+def judged_checklists(feed: DataFrame) -> DataFrame:
+    """Every distinct checklist post with its parsed fields and refusal ``reason`` (NULL: accepted)."""
     parsed, ok = parse_answers("answers")
     subs = (distinct_submissions(feed)
             .withColumn("_dep", parse_form_id("department_id"))
@@ -135,7 +144,16 @@ def ingest_checklists(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
         ("bad_date", F.col("_date").isNull()),
         ("bad_answers", ~F.col("_ok")),
     ])
-    staged = subs.withColumn("reason", reason)
+    return subs.withColumn("reason", reason)
+
+
+def ingest_checklists(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(checklist headers, their answers, refused (submission_id, submitted_at, reason))."""
+    return split_checklists(judged_checklists(feed))
+
+
+def split_checklists(staged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The accepted headers, their answers and the refused posts of ``judged_checklists``."""
     good = staged.where(F.col("reason").isNull())
     headers = good.select(F.col("submission_id").alias("id"), "observer",
                           F.col("_dep").alias("department_id"), F.col("_emp").alias("employee_id"),

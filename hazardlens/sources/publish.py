@@ -14,6 +14,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -47,8 +48,6 @@ def published_tables(spark: SparkSession, base: str) -> dict[str, str]:
     Only manifests are read (one small text file per version); a version whose
     manifest was never written is invisible.
     """
-    from pyspark.sql import functions as F
-
     manifests = spark.read.text(f"{base}/_manifests/*")
     newest = manifests.select(F.get_json_object("value", "$.version").alias("v"), "value") \
         .orderBy(F.desc("v")).limit(1).collect()
@@ -62,6 +61,20 @@ def read_published(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(published_tables(spark, base)[name])
 
 
+def read_feeds(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Table ``name`` as published by every feed under ``base``, each feed's newest version once.
+
+    A feed that runs again publishes a new version in place of its old one, so
+    rows without a key can be appended without being stored twice.
+    """
+    manifests = spark.read.text(f"{base}/*/_manifests/*").select(
+        F.get_json_object("value", "$.version").alias("v"),
+        F.get_json_object("value", f"$.tables.{name}").alias("path"))
+    feed = F.regexp_extract("path", rf"([^/]+)/{name}/[^/]+\z", 1)
+    newest = manifests.groupBy(feed.alias("feed")).agg(F.max_by("path", "v").alias("path"))
+    return spark.read.parquet(*[r.path for r in newest.collect()])  # one short row per feed
+
+
 def unseen(df: DataFrame, stored_keys: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``df`` whose keys are not among ``stored_keys``.
 

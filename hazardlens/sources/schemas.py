@@ -55,6 +55,16 @@ ADMIN_CHANGES = _schema(
     ("user_id", _L), ("department_id", _L), ("employee_id", _L), ("item_id", _L),
     ("name", _S), ("new_name", _S))
 
+CHECKLIST_ANSWER_EDITS = _schema(
+    ("edit_seq", _L), ("edited_at", _TS), ("edited_by", _S), ("checklist_id", _L), ("answers", _S))
+
+CHECKLIST_DELETES = _schema(
+    ("change_seq", _L), ("changed_at", _TS), ("changed_by", _S), ("checklist_id", _L))
+
+PHOTO_FILES = _schema(("file_id", _L), ("path", _S), ("stored_at", _TS), ("content", T.BinaryType()))
+
+REVIEWED_REPORTS = _schema(("report_id", _L), ("timestamp", _TS), ("description", _S), ("category", _S))
+
 # The eight stored tables, in load order.
 STORED = {
     "departments": DEPARTMENTS,
@@ -72,6 +82,10 @@ FEEDS = {
     "checklist_submissions": CHECKLIST_SUBMISSIONS,
     "observation_changes": OBSERVATION_CHANGES,
     "admin_changes": ADMIN_CHANGES,
+    "checklist_answer_edits": CHECKLIST_ANSWER_EDITS,
+    "checklist_deletes": CHECKLIST_DELETES,
+    "photo_files": PHOTO_FILES,
+    "reviewed_reports": REVIEWED_REPORTS,
 }
 
 ALL = {**STORED, **FEEDS}

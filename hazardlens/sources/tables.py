@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from hazardlens.sources import schemas
 
@@ -43,6 +44,17 @@ def load_table(spark: SparkSession, root: str, name: str, verify: bool = True) -
     return spark.read.schema(declared).parquet(path)
 
 
+def load_enlarged(spark: SparkSession, root: str, additions: str, name: str) -> DataFrame:
+    """Table ``name`` under ``root`` together with the rows appended to it under ``additions``."""
+    stored = load_table(spark, root, name)
+    try:
+        return stored.unionByName(load_table(spark, additions, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return stored
+
+
 def load_table_as(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                   **options) -> DataFrame:
     """Read table ``name`` stored at ``path`` as parquet, csv or json with its declared schema.

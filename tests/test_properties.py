@@ -90,12 +90,13 @@ def test_rerun_of_ingestion_appends_nothing_twice(spark, scratch):
     root = data_dir("sf0.01")
     first = edits.ingest_observations(spark, root, out=scratch).count()
     edits.ingest_observations(spark, root, out=scratch)
-    stored = spark.read.parquet(f"{scratch}/observations")
+    stored = spark.read.parquet(f"{scratch}/observations.parquet")
     assert stored.count() == stored.select("id").distinct().count() == first
     edits.ingest_checklists(spark, root, out=scratch)
     edits.ingest_checklists(spark, root, out=scratch)
-    answers = spark.read.parquet(f"{scratch}/bbs_checklist_answers")
-    assert answers.count() == answers.select("checklist_id", "position").distinct().count()
+    answers = load_table(spark, scratch, "bbs_checklist_answers")
+    assert (answers.count() == answers.select("answer_seq").distinct().count()
+            == edits.checklist_submission_answers(spark, root).count())
 
 
 @SETTINGS
