@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from hazardlens.operators import checklists as bbs
 from hazardlens.operators import compliance as comp
 from hazardlens.operators import observations as sor
+from hazardlens.session import new_output_dir
+from hazardlens.sources.publish import publish
 from hazardlens.sources.tables import load_table, table_counts
 
 # Standard report settings.
@@ -119,12 +121,16 @@ def page_observations(spark, root, limit: int = 50, offset: int = 100):
 
 def observation_report_page(spark, root, limit: int = 16, offset: int = 0, category="mechanical",
                             status="Open", start_date="2024-01-01", end_date="2024-03-31",
-                            **other):
-    """The filtered report list page: one page newest first with comment counts and paging totals."""
-    rows, _summary = sor.observation_report_page(
+                            out=None, **other):
+    """The filtered report list page: one page newest first with comment counts and paging totals.
+
+    The page is published together with the header counts of the same filters.
+    """
+    rows, summary = sor.observation_report_page(
         _t(spark, root, "observations"), _t(spark, root, "comments"), limit, offset,
         category=category, status=status, start_date=start_date, end_date=end_date, **other)
-    return rows
+    paths = publish(spark, out or new_output_dir(spark, "report_page"), {"page": rows, "summary": summary})
+    return spark.read.parquet(paths["page"])
 
 
 def observation_report_summary(spark, root, category="mechanical", status="Open",
@@ -172,11 +178,17 @@ def sor_leadership_compliance(spark, root, week_start=REPORT_WEEK, target=DAILY_
                                           _t(spark, root, "users"), week_start, target, threshold)
 
 
-def sor_weekly_compliance(spark, root, week_start=REPORT_WEEK, target=DAILY_TARGET):
-    """The wide weekly table: per roster user, Monday..Saturday counts, hits and percent."""
-    table, _leader = comp.sor_weekly_compliance(_t(spark, root, "observations"),
+def sor_weekly_compliance(spark, root, week_start=REPORT_WEEK, target=DAILY_TARGET, out=None):
+    """The wide weekly table: per roster user, Monday..Saturday counts, hits and percent.
+
+    It is published together with the pooled percent of the whole roster.
+    """
+    table, leadership = comp.sor_weekly_compliance(_t(spark, root, "observations"),
                                                 _t(spark, root, "users"), week_start, target)
-    return table.select("row_number", "user_id", "username", *comp.DAY_NAMES, "hits", "percent")
+    wide = table.select("row_number", "user_id", "username", *comp.DAY_NAMES, "hits", "percent")
+    paths = publish(spark, out or new_output_dir(spark, "weekly_compliance"),
+                    {"compliance": wide, "leadership": leadership})
+    return spark.read.parquet(paths["compliance"])
 
 
 def sor_compliance_history(spark, root, target=DAILY_TARGET):

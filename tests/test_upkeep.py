@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hazardlens.operators import changes as ch
 from hazardlens.plans import edits, reports
 from hazardlens.sources import schemas
-from hazardlens.sources.publish import read_feeds
+from hazardlens.sources.publish import read_feeds, read_published
 from hazardlens.sources.tables import load_enlarged, load_table
 from tests.conftest import data_dir, rows_of
 
@@ -98,3 +98,14 @@ def test_suggested_categories_of_later_reports(spark):
     right = suggested.join(reviewed, "id").where(F.col("category").isin(
         "physical", "chemical", "biological", "mechanical", "ergonomical", "electrical"))
     assert right.agg(F.avg((F.col("category") == F.col("suggested_category")).cast("int"))).first()[0] >= 0.75
+
+
+def test_pages_publish_their_second_result(spark, scratch):
+    root = data_dir("sf0.01")
+    page = reports.observation_report_page(spark, root, out=f"{scratch}/page")
+    summary = read_published(spark, f"{scratch}/page", "summary")
+    assert page.count() > 0
+    assert rows_of(summary) == rows_of(reports.observation_report_summary(spark, root))
+    reports.sor_weekly_compliance(spark, root, out=f"{scratch}/week")
+    pooled = read_published(spark, f"{scratch}/week", "leadership")
+    assert rows_of(pooled) == rows_of(reports.sor_leadership_compliance(spark, root))
