@@ -54,8 +54,8 @@ def _take_observations(spark, root, base) -> tuple[DataFrame, DataFrame]:
     The feed is judged once and written; what is new is written too before it
     is appended, so both stay the same after the append.
     """
-    judged = stored(ingest.judged_observations(_t(spark, root, "observation_submissions")),
-                    "judged_observations")
+    posts = ingest.distinct_submissions(_t(spark, root, "observation_submissions"))
+    judged = stored(ingest.judged_observations(posts), "judged_observations")
     accepted, rejected = ingest.split_observations(judged)
     known = load_enlarged(spark, root, base, "observations").select("id")
     new = stored(unseen(accepted, known, ["id"]), "new_observations")
@@ -70,8 +70,8 @@ def _take_checklists(spark, root, base) -> tuple[DataFrame, DataFrame]:
     Answers are written before their headers.  A run that stopped in between
     is completed by the next one, which finds those answers by their checklist.
     """
-    judged = stored(ingest.judged_checklists(_t(spark, root, "checklist_submissions")),
-                    "judged_checklists")
+    posts = ingest.distinct_submissions(_t(spark, root, "checklist_submissions"))
+    judged = stored(ingest.judged_checklists(posts), "judged_checklists")
     headers, answers, rejected = ingest.split_checklists(judged)
     known = load_enlarged(spark, root, base, "bbs_checklists").select("id")
     new = stored(unseen(headers.drop("answer_count"), known, ["id"]), "new_checklists")

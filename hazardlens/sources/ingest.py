@@ -59,8 +59,8 @@ def _first_reason(tests: list[tuple[str, Column]]) -> Column:
 
 
 def judged_observations(feed: DataFrame) -> DataFrame:
-    """Every distinct hazard-report post with its parsed time and refusal ``reason`` (NULL: accepted)."""
-    subs = distinct_submissions(feed).withColumn("_ts", parse_form_timestamp("timestamp"))
+    """Every hazard-report post with its parsed time and refusal ``reason`` (NULL: accepted)."""
+    subs = feed.withColumn("_ts", parse_form_timestamp("timestamp"))
     reason = _first_reason([
         ("missing_timestamp", is_absent("timestamp")),
         ("missing_category", is_absent("category")),
@@ -72,7 +72,7 @@ def judged_observations(feed: DataFrame) -> DataFrame:
 
 def ingest_observations(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted observation rows, refused (submission_id, submitted_at, reason))."""
-    return split_observations(judged_observations(feed))
+    return split_observations(judged_observations(distinct_submissions(feed)))
 
 
 def split_observations(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -129,9 +129,9 @@ def answer_value(v) -> Column:
 
 
 def judged_checklists(feed: DataFrame) -> DataFrame:
-    """Every distinct checklist post with its parsed fields and refusal ``reason`` (NULL: accepted)."""
+    """Every checklist post with its parsed fields and refusal ``reason`` (NULL: accepted)."""
     parsed, ok = parse_answers("answers")
-    subs = (distinct_submissions(feed)
+    subs = (feed
             .withColumn("_dep", parse_form_id("department_id"))
             .withColumn("_emp", parse_form_id("employee_id"))
             .withColumn("_date", parse_form_timestamp("date_of_observation"))
@@ -149,7 +149,7 @@ def judged_checklists(feed: DataFrame) -> DataFrame:
 
 def ingest_checklists(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(checklist headers, their answers, refused (submission_id, submitted_at, reason))."""
-    return split_checklists(judged_checklists(feed))
+    return split_checklists(judged_checklists(distinct_submissions(feed)))
 
 
 def split_checklists(staged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -44,6 +48,33 @@ def load_table(spark: SparkSession, root: str, name: str, verify: bool = True) -
     return spark.read.schema(declared).parquet(path)
 
 
+def _with_layout(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the columns and types that each row's Parquet file holds, read from its footer."""
+    for batch in batches:
+        layouts = []
+        for uri in batch.column("file").to_pylist():
+            system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            with system.open_input_file(path) as file:
+                layouts.append(parquet.read_schema(file).remove_metadata().to_string())
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(layouts, pa.string())],
+                                         [*batch.schema.names, "layout"])
+
+
+def check_files(spark: SparkSession, root: str, names: Iterable[str]) -> None:
+    """Fail if any single file of the tables has other columns or types than declared.
+
+    Spark reads a column that a file lacks as NULL, and takes a folder's schema
+    from one file.  Here tasks read every file's footer, and one file of each
+    layout found is compared with the declared schema.
+    """
+    files = [(name, file) for name in names for file in load_table(spark, root, name).inputFiles()]
+    layouts = (spark.createDataFrame(files, "name string, file string")
+               .mapInArrow(_with_layout, "name string, file string, layout string")
+               .groupBy("name", "layout").agg(F.min("file").alias("file")))
+    for row in layouts.collect():
+        check_schema(spark.read.parquet(unquote(row["file"])).schema, schemas.ALL[row["name"]], row["name"])
+
+
 def load_enlarged(spark: SparkSession, root: str, additions: str, name: str) -> DataFrame:
     """Table ``name`` under ``root`` together with the rows appended to it under ``additions``."""
     stored = load_table(spark, root, name)
@@ -84,19 +115,16 @@ def load_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict,
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
-def load_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [load_table(spark, root, n) for n in names]
-
-
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """One row per stored table: name, rows as stored and declared column count.
 
-    Each table is read with its declared schema and checked for drift; the
-    eight counts run as one job over a union of global aggregates.
+    Every file of each table is checked for drift; the eight counts run as one
+    job over a union of global aggregates.
     """
+    check_files(spark, root, schemas.STORED)
     parts = []
     for name, declared in schemas.STORED.items():
-        df = load_table(spark, root, name)
+        df = load_table(spark, root, name, verify=False)
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "row_count",
                              F.lit(len(declared.fields)).cast("int").alias("column_count")))

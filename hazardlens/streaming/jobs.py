@@ -5,15 +5,16 @@ Kafka, ...), a store folder and a checkpoint folder, and runs with
 ``foreachBatch``.  Each attempt at a micro-batch writes its rows to a folder
 of its own, ``<store>/<table>/batch-<id>/attempt-<uuid>``, and then a commit
 marker ``<store>/_commits/batch-<id>-<uuid>``.  A batch replayed after a stop
-finds its marker and writes nothing; an attempt cut short has no marker and
-is ignored by readers.  Nothing is overwritten or removed, and with the
-query's checkpoint (offsets plus state) every batch lands exactly once.
-
-* Ingestion drops resent submissions in two steps: copies inside a
-  micro-batch collapse with a partial aggregation (a submission resent
-  millions of times costs one row per task in the shuffle), and ids already
-  written by earlier batches are removed by an anti join against the store's
-  key columns.  There is no watermark, so a late post is never dropped.
+finds its marker and only brings the stream's state up to date; an attempt
+cut short has no marker and is ignored by readers.  Nothing is overwritten or
+removed, and with the query's checkpoint (offsets plus state) every batch
+lands exactly once.
+
+* Ingestion keeps the ids of all submissions seen so far as stream state, so
+  a micro-batch costs what it holds, not what the store holds.  Copies that a
+  task reads together are dropped before the shuffle, so a submission resent
+  millions of times does not load one task.  There is no watermark, so a late
+  post is never dropped.
 * Counters are stateful aggregations in update mode: each batch writes the
   keys it changed with their new totals, and readers take the newest batch's
   value per key.  Late rows update old days and weeks; nothing is dropped.
@@ -22,7 +23,9 @@ query's checkpoint (offsets plus state) every batch lands exactly once.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -30,7 +33,6 @@ from pyspark.sql.utils import AnalysisException
 from hazardlens.functions.periods import monday_col
 from hazardlens.operators import changes as ch
 from hazardlens.sources import ingest
-from hazardlens.sources.publish import unseen
 
 BATCH = "_batch"
 ATTEMPT = "_attempt"
@@ -43,7 +45,9 @@ def _commit_glob(store: str, batch_id: int) -> str:
 def _committed(spark: SparkSession, store: str, batch_id: int) -> bool:
     try:
         return spark.read.parquet(_commit_glob(store, batch_id)).limit(1).count() > 0
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -62,6 +66,8 @@ def _once(store: str, write_tables):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if _committed(spark, store, batch_id):
+            # The rows are written already, but the stream's state needs the whole batch again.
+            batch.write.format("noop").mode("overwrite").save()
             return
         attempt = uuid.uuid4().hex
         write_tables(batch, batch_id, lambda df, table: _write_batch(df, store, table, batch_id,
@@ -75,8 +81,8 @@ def read_store(spark: SparkSession, store: str, table: str, schema=None) -> Data
     try:
         rows = spark.read.option("recursiveFileLookup", "true").parquet(f"{store}/{table}")
         commits = spark.read.option("recursiveFileLookup", "true").parquet(f"{store}/_commits")
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema.add(BATCH, "long"))
     return rows.join(commits, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
@@ -104,58 +110,45 @@ def _start(df: DataFrame, store: str, checkpoint: str, write_tables, available_n
 
 # ---------------------------------------------------------------- ingestion
 
-def _earlier_keys(spark: SparkSession, store: str, sources: list[tuple[str, str]],
-                  batch_id: int) -> DataFrame | None:
-    """Submission ids written to the given store tables by batches before ``batch_id``."""
-    parts = []
-    for table, key in sources:
-        try:
-            done = read_store(spark, store, table)
-        except AnalysisException:
-            continue
-        parts.append(done.where(F.col(BATCH) < batch_id).select(F.col(key).alias("submission_id")))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _new_submissions(batch: DataFrame, store: str, sources, batch_id: int) -> DataFrame:
-    """The batch's submissions, each once, minus those an earlier batch already handled."""
-    unique = ingest.distinct_submissions(batch)
-    seen = _earlier_keys(batch.sparkSession, store, sources, batch_id)
-    return unique if seen is None else unseen(unique, seen, ["submission_id"])
+def _without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per submission_id of each Arrow batch."""
+    for batch in batches:
+        rows = pa.table({"id": batch.column("submission_id"), "at": pa.array(range(batch.num_rows), pa.int64())})
+        first = rows.group_by("id").aggregate([("at", "min")])["at_min"]
+        yield batch.take(first.combine_chunks())
+
+
+def _new_submissions(feed: DataFrame) -> DataFrame:
+    """The stream's submissions, each once over the whole life of the stream."""
+    return ingest.distinct_submissions(feed.mapInArrow(_without_copies, feed.schema))
 
 
 def ingest_observations_stream(feed: DataFrame, store: str, checkpoint: str,
                                available_now: bool = True):
     """Validate hazard-report posts as they arrive; append accepted rows, quarantine the rest."""
-    sources = [("observations", "id"), ("observation_rejects", "submission_id")]
-
     def write(batch: DataFrame, batch_id: int, put) -> None:
-        accepted, rejected = ingest.ingest_observations(
-            _new_submissions(batch, store, sources, batch_id))
+        # Kept for both writes: computing the batch again would repeat its state update.
+        judged = ingest.judged_observations(batch).persist()
+        accepted, rejected = ingest.split_observations(judged)
         put(accepted, "observations")
         put(rejected, "observation_rejects")
+        judged.unpersist()
 
-    return _start(feed, store, checkpoint, write, available_now)
+    return _start(_new_submissions(feed), store, checkpoint, write, available_now)
 
 
 def ingest_checklists_stream(feed: DataFrame, store: str, checkpoint: str,
                              available_now: bool = True):
     """Validate checklist posts as they arrive; append headers and answers, quarantine the rest."""
-    sources = [("bbs_checklists", "id"), ("checklist_rejects", "submission_id")]
-
     def write(batch: DataFrame, batch_id: int, put) -> None:
-        headers, answers, rejected = ingest.ingest_checklists(
-            _new_submissions(batch, store, sources, batch_id))
+        judged = ingest.judged_checklists(batch).persist()
+        headers, answers, rejected = ingest.split_checklists(judged)
         put(headers, "bbs_checklists")
         put(answers, "bbs_checklist_answers")
         put(rejected, "checklist_rejects")
+        judged.unpersist()
 
-    return _start(feed, store, checkpoint, write, available_now)
+    return _start(_new_submissions(feed), store, checkpoint, write, available_now)
 
 
 def ingest_comments_stream(feed: DataFrame, store: str, checkpoint: str,

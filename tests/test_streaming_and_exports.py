@@ -8,6 +8,7 @@ import glob
 import json
 import os
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from hazardlens.operators import classify, sketches
 from hazardlens.operators import observations as sor
 from hazardlens.sources import export, ingest, schemas
-from hazardlens.sources.tables import SchemaDriftError, load_table
+from hazardlens.sources.tables import SchemaDriftError, check_files, load_table
 from hazardlens.streaming import jobs
 from tests.conftest import data_dir, rows_of
 
@@ -53,6 +54,27 @@ def test_streamed_ingestion_equals_batch(spark, scratch):
     assert rows_of(jobs.appended(spark, store, "observation_rejects")) == rows_of(rejected)
 
 
+def test_stopped_stream_repeats_its_last_batch_without_writing_twice(spark, scratch):
+    # made-up posts; post 1 is sent again in every part, and one post has no id
+    def post(i):
+        return (i, T(2024, 3, 1), "ana", "2024-03-04T09:30", "physical", "Unsafe Act", "text",
+                None, None, None, None, None, None, None)
+
+    parts = ([post(1), post(1), post(2), post(None)], [post(1), post(3)], [post(1), post(3), post(4), post(None)])
+    store = _stream_twice(spark, scratch, None, schemas.OBSERVATION_SUBMISSIONS,
+                          jobs.ingest_observations_stream, halves=parts[:2])
+    # The state of a run that stopped after writing its last batch but before noting it as done.
+    last = max(int(os.path.basename(f)) for f in glob.glob(f"{scratch}/ckpt/commits/[0-9]*"))
+    shutil.copytree(f"{scratch}/ckpt", f"{scratch}/stopped", ignore=lambda folder, names: (
+        [n for n in names if n in (str(last), f".{last}.crc")] if folder.endswith("/commits") else []))
+    spark.createDataFrame(parts[2], schemas.OBSERVATION_SUBMISSIONS).coalesce(1).write.parquet(f"{scratch}/feed/part-2")
+    feed = (spark.readStream.schema(schemas.OBSERVATION_SUBMISSIONS).option("maxFilesPerTrigger", 1)
+            .parquet(f"{scratch}/feed/part-*"))
+    jobs.ingest_observations_stream(feed, store, f"{scratch}/stopped")
+    ids = [r.id for r in jobs.appended(spark, store, "observations").select("id").collect()]
+    assert sorted(ids, key=lambda i: i or 0) == [None, 1, 2, 3, 4]
+
+
 def test_streamed_counts_equal_batch_counts(spark, scratch):
     root = data_dir("sf0.01")
     obs = load_table(spark, root, "observations")
@@ -69,6 +91,17 @@ def test_schema_drift_fails(spark, scratch):
         load_table(spark, scratch, "departments")
 
 
+def test_one_file_without_a_column_fails(spark, scratch):
+    path = f"{scratch}/some tables/departments.parquet"
+    whole = spark.createDataFrame([(1, "Paint")], schemas.ALL["departments"])
+    whole.coalesce(1).write.parquet(path)
+    whole.coalesce(1).write.mode("append").parquet(path)
+    check_files(spark, f"{scratch}/some tables", ["departments"])
+    whole.select("id").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaDriftError):
+        check_files(spark, f"{scratch}/some tables", ["departments"])
+
+
 def test_date_filter_reaches_the_scan(spark, capsys):
     obs = load_table(spark, data_dir("sf0.01"), "observations")
     sor.filter_observations(obs, status="Closed", start_date="2024-01-01",
