@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import itertools
+import json
 import os
 import re
 import zlib
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from hazardlens.session import stored
 
 WINDOW, END_ID = 1024, 0
-RANKS_FILE = "byte_bpe_50k.tiktoken"
+RANKS_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 # How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PIECES, CACHED_CHARS = 1 << 19, 40
@@ -37,15 +38,20 @@ class TokenIds(dict):
 
     A space after a non-space always starts a new token, so the stretches
     between such spaces are encoded one by one, and frequent ones only once.
-    The dict maps a stretch without its leading space to its ids.
+    The dict maps a stretch without its leading space to its ids.  Added tokens,
+    such as an end-of-text marker, stand for themselves wherever a text holds
+    them; the text between them is encoded on its own.
     """
 
-    def __init__(self, ranks_file: bytes):
+    def __init__(self, ranks_file: bytes, added: dict[str, int]):
         import tiktoken
         super().__init__()
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
         self._encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._space_run = re.compile(r"\s ")
+        self._added = {token: np.array([number], dtype="<u2").tobytes() for token, number in added.items()}
+        # Of two added tokens that begin at the same place the longer one counts; without any, nothing matches.
+        self._markers = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or r"(?!)")
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._encoding.encode_ordinary(text), dtype="<u2").tobytes()
@@ -59,15 +65,31 @@ class TokenIds(dict):
         return ids
 
     def of(self, text: str) -> bytes:
+        ids, begin = [], 0
+        for marker in self._markers.finditer(text):
+            ids += [self._plain(text[begin:marker.start()]), self._added[marker.group()]]
+            begin = marker.end()
+        return b"".join([*ids, self._plain(text[begin:])]) if ids else self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         if self._space_run.search(text):
             return self._encode(text)
         first, *rest = text.split(" ")
         return self._encode(first) + b"".join(map(self.__getitem__, rest))
 
 
-def _tokenize(ranks_file) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _added_tokens(tokenizer_file: str) -> dict[str, int]:
+    with open(tokenizer_file, encoding="utf-8") as file:
+        added = json.load(file)["added_tokens"]
+    for token in added:
+        if token["single_word"] or token["lstrip"] or token["rstrip"]:
+            raise ValueError(f"added token {token['content']!r} depends on the text around it, which isn't supported")
+    return {token["content"]: token["id"] for token in added}
+
+
+def _tokenize(vocabulary) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, part, at = TokenIds(ranks_file.value).of, TaskContext.get().partitionId(), 0
+        ids_of, part, at = TokenIds(*vocabulary.value).of, TaskContext.get().partitionId(), 0
         end = np.array([END_ID], dtype="<u2").tobytes()
         for batch in batches:
             for begin in range(0, batch.num_rows, 512):
@@ -84,10 +106,11 @@ def _tokenize(ranks_file) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Re
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Stored rows (id, part, start, length, ids) with each document's position among its partition's tokens."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as file:
-        ranks_file = docs.sparkSession.sparkContext.broadcast(file.read())
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, RANKS_FILE), "rb") as file:
+        vocabulary = docs.sparkSession.sparkContext.broadcast((file.read(), _added_tokens(os.path.join(folder, TOKENIZER_FILE))))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return stored(rows.mapInArrow(_tokenize(ranks_file), "id long, part long, start long, length long, ids binary"), "packing-tokens")
+    return stored(rows.mapInArrow(_tokenize(vocabulary), "id long, part long, start long, length long, ids binary"), "packing-tokens")
 
 
 def _bases(tokens: DataFrame) -> dict[int, int]:

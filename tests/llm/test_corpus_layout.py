@@ -61,8 +61,7 @@ def test_mixture_meets_its_targets(spark):
 def test_packing_returns_every_token_once(spark):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    odd = ["a  b   c", "x   y z \n\n q", "<|endoftext|> hi", "it's  the\tend \r\n", "   lead", "trail   ", "w" * 3000, "a  b"]
+    odd = ["a  b   c", "x   y z \n\n q", "<|endoftext|> hi", "a <|endoftext|> b", "x  <|endoftext|><|endoftext|>\n", "<|endoftext|", "it's  the\tend \r\n", "   lead", "trail   ", "w" * 3000, "a  b"]
     docs = documents(spark, [(80 + i, text, "aa", "s", 1) for i, text in enumerate(odd)]).dropDuplicates(["doc_id"])
     ids = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for i, t in docs.select("doc_id", "text").collect()}
     pieces = packing.packed_pieces(docs.repartition(4)).toPandas().sort_values(["sequence_id", "offset"])
