@@ -4,7 +4,9 @@ The words of each source form one long stream, cut into blocks of fixed
 length.  A source's target says how many of its blocks the mix takes: each of
 these takes is a slot.  The slots of every source are dealt to the output
 shards at random, so a shard's counts per source are a multinomial draw while
-each source's total is exactly its target, to within a block.  A pseudorandom
+each source's total is exactly its target, to within a block.  Documents stay
+whole: all that one round over a document takes goes to the shard and the place
+in it that were drawn for its first taken block.  A pseudorandom
 permutation of the source's block numbers turns slots into blocks, so no block
 is taken twice before every other was taken once, and blocks are then joined by
 number.  Draws depend only on the seed and the documents: reruns agree.
@@ -94,7 +96,10 @@ def permuted(index: Column, count: Column, *seeds: Column) -> Column:
 
 
 def slots(targets: DataFrame, seed: int = 0) -> DataFrame:
-    """(rank, block, shard, place): each slot of the mix with its source's block and its shard."""
+    """(rank, block, turn, shard, place): each slot of the mix with its source's block, its shard and its place there.
+
+    ``turn`` counts the rounds over the source's blocks.
+    """
     size, target = F.col("source_size"), F.col("target")
     rounds = F.floor(target / size).cast("long")
     part = F.round((target - rounds * size) / BLOCK_WORDS).cast("long")
@@ -111,14 +116,19 @@ def slots(targets: DataFrame, seed: int = 0) -> DataFrame:
             .select("rank",
                     permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("rank"),
                              F.floor(F.col("slot") / F.col("blocks"))).alias("block"),
+                    F.floor(F.col("slot") / F.col("blocks")).alias("turn"),
                     F.pmod(F.xxhash64("rank", "slot", F.lit(seed)), F.col("shards")).alias("shard"),
                     F.xxhash64("slot", "rank", F.lit(seed + 1)).alias("place")))
 
 
 def _takes(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """(row, begin, length, takes) for each part of a document that lies in one taken block."""
+    """(row, begin, length, takes) for each part of a document that lies in one taken block.
+
+    ``takes`` holds the (turn, shard, place) of every slot that takes the block.
+    """
     # Stored, so that the join is planned by the real size of this table, not by that of the few sources it grows from.
-    taken = stored(slots(targets, seed).groupBy("rank", "block").agg(F.count("*").alias("takes")), "mixing-takes")
+    taken = stored(slots(targets, seed).groupBy("rank", "block").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "shard", "place"))).alias("takes")), "mixing-takes")
     end = F.col("start") + F.col("size")
     parts = (sizes.where("size > 0").join(targets.select(F.col("source").alias("of"), "rank"), F.col("source").eqNullSafe(F.col("of")))
              .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS)))))
@@ -144,7 +154,7 @@ def mixture_report(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     rows = stored(_measured(docs, id_col, text_col, source_col).withColumn("row", F.monotonically_increasing_id()), "mixing-words")
     sizes = stored(_sizes(rows), "mixing-sizes")
     targets = stored(source_targets(sizes), "mixing-targets")
-    taken = _takes(sizes, targets, seed).groupBy("row").agg(F.sum(F.col("length") * F.col("takes")).alias("taken"))
+    taken = _takes(sizes, targets, seed).groupBy("row").agg(F.sum(F.col("length") * F.size("takes")).alias("taken"))
     return (sizes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).join(taken, "row", "left")
             .select(F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
@@ -154,20 +164,24 @@ def mixed_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     """The mix as documents with the columns of ``docs``: a row holds the parts that one round over a document takes.
 
     A document all of whose blocks are taken twice gives two equal rows; one
-    that is taken in part gives a row with the words of the taken blocks.
+    that is taken in part gives a row with the words of the taken blocks.  Rows
+    are in order of their shard and their place in it, and no partition holds
+    only a part of a shard, so the sources are mixed in every stretch of rows.
     """
     kept = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "mixing-documents")
     measured = kept.select("row", F.col("doc")[id_col].alias("id"), F.col("doc")[source_col].alias("source"),
                            F.coalesce(F.size(words_of(F.col("doc")[text_col])), F.lit(0)).cast("long").alias("size"))
     sizes = stored(_sizes(measured), "mixing-sizes")
     targets = stored(source_targets(sizes), "mixing-targets")
-    parts = (_takes(sizes, targets, seed).withColumn("round", F.explode(F.sequence(F.lit(1), F.col("takes").cast("int"))))
-             .groupBy("row", "round")
-             .agg(F.sort_array(F.collect_list(F.struct("begin", "length"))).alias("parts"), F.sum("length").alias("taken")))
+    parts = (_takes(sizes, targets, seed).select("row", "begin", "length", F.explode("takes").alias("slot"))
+             .groupBy("row", "slot.turn")
+             .agg(F.sort_array(F.collect_list(F.struct("begin", "length"))).alias("parts"), F.sum("length").alias("taken"),
+                  F.min_by("slot", "begin").alias("slot"))
+             .select("row", "parts", "taken", "slot.shard", "slot.place"))
     text = F.col("doc")[text_col]
     pieces = F.regexp_extract_all(text, F.lit(f"[^{SPACES}]+[{SPACES}]*"), F.lit(0))
     some = let(pieces, lambda words: F.array_join(F.transform("parts", lambda p: F.array_join(
         F.slice(words, (p["begin"] + 1).cast("int"), p["length"].cast("int")), "")), ""))
     return (kept.join(parts, "row").join(sizes.select("row", "size"), "row")
-            .select(F.col("doc").withField(text_col, F.when(F.col("taken") == F.col("size"), text).otherwise(some)).alias("doc"))
-            .select("doc.*"))
+            .select(F.col("doc").withField(text_col, F.when(F.col("taken") == F.col("size"), text).otherwise(some)).alias("doc"), "shard", "place")
+            .repartitionByRange("shard").sortWithinPartitions("shard", "place").select("doc.*"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import zlib
 
@@ -58,6 +59,19 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.mixture_report(empty(spark)).count() == 0
 
 
+def test_mixture_is_in_the_drawn_order(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 256)
+    rows = [(i, f"w{i} " * mixing.BLOCK_WORDS, f"source {i // 400}") for i in range(1200)]  # stored source by source
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes = docs.selectExpr("source", f"{mixing.BLOCK_WORDS}L AS size")
+    drawn = mixing.slots(mixing.source_targets(sizes)).orderBy("shard", "place").collect()
+    assert len({r.shard for r in drawn}) == 8
+    mixed = [r.source for r in mixing.mixed_documents(docs).collect()]
+    # Every document is one block here, so the rows' sources are those of the slots.
+    assert mixed == [f"source {r['rank']}" for r in drawn]
+    assert max(len(list(run)) for _, run in itertools.groupby(mixed)) < 40
+
+
 def test_packing_returns_every_token_once(spark):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
