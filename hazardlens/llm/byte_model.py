@@ -1,50 +1,41 @@
 """A context-tree weighting model of bytes.
 
-A byte is predicted from the three bytes before it.  Bytes are mapped to 64
-symbols: the most frequent 62, one for all others, and one that ends a text.
-A symbol is coded as six binary decisions, each with its own tree of contexts
-of depth 0 to 3.  Every tree node has a Krichevsky-Trofimov estimate of its
-decision, and the nodes on a context's path are mixed with the weights of
-context-tree weighting: how well each depth explains all counts.  The mix is
-worked out once for every context, so scoring a byte is one table lookup.
+A byte is predicted from the five bytes before it.  It is coded as eight binary
+decisions, each with its own tree of contexts of depth 0 to 5.  Every tree node
+has a Krichevsky-Trofimov estimate of its decision, and the nodes on a
+context's path are mixed with the weights of context-tree weighting: how well
+each depth explains all counts.
+
+A gram is a context and the byte after it as one number, the last byte of the
+context first.  Grams that share the last three bytes of their contexts form
+the lower part of the trees, and each such part is worked out alone.  Only
+their top nodes are brought together, to weigh the shorter contexts.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-BITS, DEPTH = 6, 3
-SYMBOLS = 1 << BITS
-CELLS = SYMBOLS ** (DEPTH + 1)
-END, OTHER = 0, SYMBOLS - 1
+BITS, DEPTH, TOP = 8, 5, 3
+# Marks the end of a text and what is before its start: texts are lower-cased, so no other byte has this value.
+END = ord("A")
+Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def symbol_table(byte_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol of each byte, and log10 of its share among the bytes with that symbol."""
-    ranked = np.argsort(-byte_counts, kind="stable")
-    symbols = np.full(256, OTHER, dtype=np.int32)
-    symbols[ranked[:SYMBOLS - 2]] = np.arange(1, SYMBOLS - 1)
-    rest = np.where(symbols == OTHER, byte_counts + 0.5, 0)
-    share = np.zeros(256)
-    share[symbols == OTHER] = np.log10(rest[symbols == OTHER] / rest.sum())
-    return symbols, share
-
-
-def cells(data: np.ndarray, offsets: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cell (three context symbols and the next one) of every byte and text end, and where each text begins."""
+def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gram of every byte and text end, and each text's bounds among them."""
     rows = len(offsets) - 1
-    # After its end symbol each text is followed by two more, which reset the context and aren't coded.
-    begins = offsets[:-1] + DEPTH * np.arange(rows)
-    stream = np.zeros(DEPTH + len(data) + DEPTH * rows, dtype=np.int32)
-    stream[DEPTH + np.arange(len(data)) + np.repeat(DEPTH * np.arange(rows), np.diff(offsets))] = symbols[data]
+    # Each text is followed by its end and more of the same, which reset the context and aren't coded.
+    stream = np.full(DEPTH + len(data) + DEPTH * rows, END, dtype=np.int64)
+    stream[DEPTH + np.arange(len(data)) + np.repeat(DEPTH * np.arange(rows), np.diff(offsets))] = data
     found = stream[DEPTH:].copy()
     for back in range(1, DEPTH + 1):
-        found |= stream[DEPTH - back:len(stream) - back] << (BITS * back)
+        found |= stream[DEPTH - back:len(stream) - back] << (8 * (DEPTH + 1 - back))
     coded = np.ones(len(found), dtype=bool)
     ends = offsets[1:] + DEPTH * np.arange(rows)
     for extra in range(1, DEPTH):
         coded[ends + extra] = False
-    return found[coded], begins - (DEPTH - 1) * np.arange(rows)
+    return found[coded], offsets + np.arange(rows + 1)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -56,54 +47,73 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - np.log(product)
 
 
-def _estimate(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _estimate(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log probability of all decisions of each node under its own estimate, and the estimate of a 1."""
-    zeros, ones = counts[..., 0], counts[..., 1]
     total = zeros + ones
     log = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(total + 1.0) - np.log(np.pi)
     return np.where(total > 0, log, 0.0), (ones + 0.5) / (total + 1.0)
 
 
-def _decisions(counts: np.ndarray) -> np.ndarray:
-    """Zeros and ones of the 63 binary decisions that code the symbols of the last axis."""
-    shape = counts.shape[:-1]
-    return np.concatenate([counts.reshape(*shape, 1 << level, 2, -1).sum(-1) for level in range(BITS)], axis=-2)
-
-
-def _mixed(counts: np.ndarray, below_logs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Weighted log probability of nodes, the weight of their own estimate, and that estimate."""
-    own, ones = _estimate(counts)
-    log = np.logaddexp(own, below_logs) - np.log(2)
-    return log, np.exp(own - np.log(2) - log), ones
+def _climb(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, logs: np.ndarray, steps: int):
+    """The nodes ``steps`` above sorted ones, with their counts and weighted log probabilities, and the levels between."""
+    levels: list[Level] = []
+    for _ in range(steps):
+        nodes = nodes >> 8
+        new = np.concatenate([[True], nodes[1:] != nodes[:-1]])
+        begins = np.flatnonzero(new)
+        nodes, zeros, ones, below = nodes[begins], *(np.add.reduceat(x, begins) for x in (zeros, ones, logs))
+        own, estimate = _estimate(zeros, ones)
+        logs = np.logaddexp(own, below) - np.log(2)
+        levels.append((np.cumsum(new) - 1, zeros + ones > 0, np.exp(own - np.log(2) - logs), estimate))
+    return nodes, zeros, ones, logs, levels
 
 
-def log_table(counts: np.ndarray) -> np.ndarray:
-    """log10 of the probability of each cell's last symbol after its context, from the cells' counts."""
-    counts = counts.reshape((SYMBOLS,) * (DEPTH + 1))
-    below = np.empty((SYMBOLS, SYMBOLS, SYMBOLS, SYMBOLS - 1), dtype=np.float32)  # by last, third last, second last symbol
-    seen, logs, root = np.zeros((SYMBOLS, SYMBOLS - 1), dtype=bool), np.zeros(SYMBOLS - 1), np.zeros((SYMBOLS - 1, 2))
-    for last in range(SYMBOLS):
-        third = _decisions(counts[:, :, last].astype(np.float64))
-        second = third.sum(axis=0)
-        first = second.sum(axis=0)
-        third_logs, third_ones = _estimate(third)
-        second_logs, second_own, second_ones = _mixed(second, third_logs.sum(axis=0))
-        first_log, first_own, first_ones = _mixed(first, second_logs.sum(axis=0))
+def _descend(levels: list[Level], mixed: np.ndarray, left: np.ndarray, shorter: np.ndarray):
+    """For the nodes below: what shorter contexts add to the mix, the weight they leave, and the last one's estimate."""
+    for parent, seen, own, estimate in reversed(levels):
         # A context without counts predicts what the shorter one does.
-        deep = np.where(third.sum(-1) > 0, third_ones, second_ones)
-        deep = second_own * second_ones + (1 - second_own) * deep
-        deep = np.where(second.sum(-1) > 0, deep, first_ones)
-        below[last] = first_own * first_ones + (1 - first_own) * deep
-        seen[last] = first.sum(-1) > 0
-        logs += first_log * seen[last]
-        root += first
-    _, root_own, root_ones = _mixed(root, logs)
-    table = np.empty((SYMBOLS,) * (DEPTH + 1), dtype=np.float32)
-    for last in range(SYMBOLS):
-        ones = root_own * root_ones + (1 - root_own) * np.where(seen[last], below[last], root_ones)
-        total = np.zeros((SYMBOLS, SYMBOLS, 1))
-        for level in range(BITS):
-            node = ones[..., (1 << level) - 1:(2 << level) - 1]
-            total = (total[..., None] + np.log10(np.stack([1 - node, node], axis=-1))).reshape(SYMBOLS, SYMBOLS, -1)
-        table[:, :, last] = total
-    return table.ravel()
+        shorter = np.where(seen, estimate, shorter)
+        mixed, left = mixed + left * own * shorter, left * (1 - own)
+        mixed, left, shorter = mixed[parent], left[parent], shorter[parent]
+    return mixed, left, shorter
+
+
+def _decisions(found: np.ndarray, counts: np.ndarray):
+    """Per decision of a byte: the grams' order by node, their nodes and bits, and the trees from the deepest nodes to the top ones."""
+    context, byte = found >> 8, found & 255
+    for level in range(BITS):
+        nodes = ((1 << level) | (byte >> (BITS - level))) << (8 * DEPTH) | context
+        order = np.argsort(nodes, kind="stable")
+        nodes, bits = nodes[order], (byte[order] >> (BITS - 1 - level)) & 1
+        new = np.concatenate([[True], nodes[1:] != nodes[:-1]])
+        begins = np.flatnonzero(new)
+        ones = np.add.reduceat(counts[order] * bits, begins).astype(np.float64)
+        zeros = np.add.reduceat(counts[order], begins) - ones
+        logs, estimate = _estimate(zeros, ones)
+        yield order, np.cumsum(new) - 1, bits, zeros + ones > 0, estimate, _climb(nodes[begins], zeros, ones, logs, DEPTH - TOP)
+
+
+def top_nodes(found: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Node, zeros, ones and weighted log probability of the top nodes over all grams of some three last bytes."""
+    return [np.concatenate(column) for column in zip(*(climbed[:4] for *_, climbed in _decisions(found, counts)))]
+
+
+def shorter_contexts(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sorted top nodes of the whole corpus, and for each what the contexts shorter than it predict."""
+    order = np.argsort(nodes)
+    nodes, zeros, ones, logs = (x[order] for x in (nodes, zeros, ones, logs))
+    if not len(nodes):
+        return nodes, zeros, ones, logs
+    roots, *_, levels = _climb(nodes, zeros, ones, logs, TOP)
+    return nodes, *_descend(levels, np.zeros(len(roots)), np.ones(len(roots)), np.full(len(roots), 0.5))
+
+
+def log_probabilities(found: np.ndarray, counts: np.ndarray, shorter: tuple[np.ndarray, ...]) -> np.ndarray:
+    """log10 of the probability of each gram's byte after its context, for all grams of some three last bytes."""
+    total = np.zeros(len(found))
+    for order, node, bits, seen, estimate, (tops, *_, levels) in _decisions(found, counts):
+        place = np.searchsorted(shorter[0], tops)
+        mixed, left, last = _descend(levels, *(x[place] for x in shorter[1:]))
+        one = (mixed + left * np.where(seen, estimate, last))[node]
+        total[order] += np.log10(np.where(bits == 1, one, 1 - one))
+    return total

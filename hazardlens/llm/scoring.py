@@ -16,11 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlens.llm import byte_model
-from hazardlens.llm.words import row_numbers, text_groups, word_hashes
+from hazardlens.llm.tables import sorted_groups
+from hazardlens.llm.words import text_groups, word_hashes
 from hazardlens.session import stored
 
 # Words with at least this share of all tokens are known to every task, so there are at most 2**20 of them.
 FREQUENT_SHARE = 2.0 ** -20
+# The same for grams of bytes: at most 2**22.
+FREQUENT_GRAM_SHARE = 2.0 ** -22
+TREE_ROWS = 1 << 18
 TALLY_ROWS = 1 << 20
 END_OF_TEXT = np.uint64(0x5BD1E995)
 
@@ -37,70 +41,124 @@ def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[begins], np.add.reduceat(counts, begins)
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(word, n) with word null and the byte in ``byte`` for byte counts; a task merges its counts before they leave it."""
-    waiting, size, byte_counts = [], 0, np.zeros(256, dtype=np.int64)
-
-    def out(words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.nulls(len(words), pa.int32()), pa.array(counts)],
-                                          ["word", "byte", "n"])
-
-    for batch in batches:
-        for _, data, offsets in text_groups(batch.column(0)):
-            byte_counts += np.bincount(data, minlength=256)
-            hashes, _ = word_hashes(data, offsets)
-            words, counts = np.unique(np.append(hashes, END_OF_TEXT), return_counts=True)
-            counts[np.searchsorted(words, END_OF_TEXT)] += len(offsets) - 2
-            waiting.append((words, counts))
-            size += len(words)
-            if size > 4 * TALLY_ROWS:
-                waiting = [_merged(*map(np.concatenate, zip(*waiting)))]
-                size = len(waiting[0][0])
-                if size > TALLY_ROWS:
-                    yield out(*waiting[0])
-                    waiting, size = [], 0
-    if waiting:
+def _tallied(found: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, n) from keys and their counts; a task merges its counts before they leave it."""
+    waiting, size = [], 0
+
+    def out(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+
+    for keys, counts in found:
+        waiting.append((keys, counts))
+        size += len(keys)
+        if size > 4 * TALLY_ROWS:
+            waiting = [_merged(*map(np.concatenate, zip(*waiting)))]
+            size = len(waiting[0][0])
+            if size > TALLY_ROWS:
+                yield out(*waiting[0])
+                waiting, size = [], 0
+    if size:
         yield out(*_merged(*map(np.concatenate, zip(*waiting))))
-    used = np.flatnonzero(byte_counts)
-    yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.int64()), pa.array(used, pa.int32()), pa.array(byte_counts[used])],
-                                     ["word", "byte", "n"])
 
 
-def _count_cells(symbols: np.ndarray):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(byte_model.CELLS, dtype=np.int64)
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             for _, data, offsets in text_groups(batch.column(0)):
-                np.add.at(counts, byte_model.cells(data, offsets, symbols)[0], 1)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counts[used])], ["cell", "n"])
+                hashes, _ = word_hashes(data, offsets)
+                words, counts = np.unique(np.append(hashes, END_OF_TEXT), return_counts=True)
+                counts[np.searchsorted(words, END_OF_TEXT)] += len(offsets) - 2
+                yield words, counts
+    return _tallied(found())
+
+
+def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Grams of all texts with their counts in training texts, which may be 0."""
+    def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            held = batch.column(0).to_numpy(zero_copy_only=False)
+            for first, data, offsets in text_groups(batch.column(1)):
+                grams, bounds = byte_model.grams(data, offsets)
+                unseen = np.repeat(held[first:first + len(offsets) - 1], np.diff(bounds))
+                yield np.unique(grams[~unseen], return_counts=True)
+                others = np.unique(grams[unseen])
+                yield others, np.zeros(len(others), dtype=np.int64)
+    return _tallied(found())
+
+
+def _subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Grams and counts of a task's rows, several whole subtrees at a time."""
+    waiting, size = [], 0
+    for group in sorted_groups(batches, ["top"]):
+        waiting.append(group)
+        size += group.num_rows
+        if size >= TREE_ROWS:
+            rows, waiting, size = pa.concat_tables(waiting), [], 0
+            yield rows["key"].to_numpy(), rows["n"].to_numpy()
+    if waiting:
+        rows = pa.concat_tables(waiting)
+        yield rows["key"].to_numpy(), rows["n"].to_numpy()
+
+
+def _top_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for grams, counts in _subtrees(batches):
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, byte_model.top_nodes(grams, counts))), ["node", "zeros", "ones", "log"])
+
+
+def _gram_logs(shorter):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams, counts in _subtrees(batches):
+            logs = byte_model.log_probabilities(grams, counts, shorter.value)
+            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts), pa.array(logs)], ["gram", "n", "log"])
     return run
 
 
+def _byte_model(texts: DataFrame) -> DataFrame:
+    """(gram, n, log): the log10 probability of every gram in ``texts``, learned from those that aren't held out."""
+    spark = texts.sparkSession
+    found = texts.select(held_out(F.col("id")).alias("held"), "text").mapInArrow(_count_grams, "key long, n long")
+    top = F.shiftright("key", 8 * (byte_model.DEPTH + 1 - byte_model.TOP))
+    grams = stored(found.groupBy("key").agg(F.sum("n").alias("n")).withColumn("top", top), "scoring-grams")
+    # A fixed number of partitions: the trees take far more time than the size of these rows suggests.
+    trees = grams.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "top").sortWithinPartitions("top")
+    # One row per decision after three bytes: their number is bounded, however large the corpus.
+    tops = trees.mapInArrow(_top_nodes, "node long, zeros double, ones double, log double").toArrow()
+    shorter = spark.sparkContext.broadcast(byte_model.shorter_contexts(*(column.to_numpy() for column in tops.columns)))
+    return stored(trees.mapInArrow(_gram_logs(shorter), "gram long, n long, log double"), "scoring-gram-logs")
+
+
+def _known(keys: np.ndarray, table: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys the sorted table holds, and the logs of these, 0 for others."""
+    if not len(table):
+        return np.zeros(len(keys), dtype=bool), np.zeros(len(keys))
+    place = np.searchsorted(table, keys)
+    place[place == len(table)] = 0
+    known = table[place] == keys
+    return known, np.where(known, logs[place], 0.0)
+
+
 def _score(model):
-    """Score texts with what every task knows; words that aren't frequent are returned for a join."""
+    """Score texts with what every task knows; words and grams that aren't frequent are returned for joins."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols, shares, table, frequent, logs = model.value
+        frequent, logs, frequent_grams, gram_logs = model.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for first, data, offsets in text_groups(batch.column(1)):
                 count = len(offsets) - 1
-                found, begins = byte_model.cells(data, offsets, symbols)
-                score = np.add.reduceat(table[found], begins, dtype=np.float64)
-                rare_bytes = np.concatenate([[0.0], np.cumsum(shares[data])])
-                score += np.diff(rare_bytes[offsets])
+                grams, gram_bounds = byte_model.grams(data, offsets)
+                known, found = _known(grams, frequent_grams, gram_logs)
+                score = np.add.reduceat(found, gram_bounds[:-1])
+                rare_grams = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(~known)])[gram_bounds].astype(np.int32), grams[~known])
                 words, bounds = word_hashes(data, offsets)
-                place = np.searchsorted(frequent, words)
-                place[place == len(frequent)] = 0
-                known = frequent[place] == words
-                sums = np.concatenate([[0.0], np.cumsum(np.where(known, logs[place], 0.0))])
+                known, found = _known(words, frequent, logs)
+                sums = np.concatenate([[0.0], np.cumsum(found)])
                 end = np.searchsorted(frequent, END_OF_TEXT)
                 rare = np.concatenate([[0], np.cumsum(~known)])[bounds]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, count), pa.array(row + np.arange(count)), pa.array(np.diff(bounds) + 1),
                      pa.array(np.diff(bounds) - np.diff(rare) + 1), pa.array(np.diff(sums[bounds]) + logs[end]), pa.array(score),
-                     pa.ListArray.from_arrays(rare.astype(np.int32), words[~known].view(np.int64))],
-                    ["id", "row", "n_tokens", "n_known", "frequent", "score", "rare"])
+                     pa.ListArray.from_arrays(rare.astype(np.int32), words[~known].view(np.int64)), rare_grams],
+                    ["id", "row", "n_tokens", "n_known", "frequent", "score", "rare", "rare_grams"])
                 row += count
     return run
 
@@ -116,32 +174,30 @@ def document_scores(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     training = texts.where(~held_out(F.col("id"))).select("text")
-    counts = stored(training.mapInArrow(_count_words, "word long, byte int, n long").groupBy("word", "byte").agg(F.sum("n").alias("n")),
+    counts = stored(training.mapInArrow(_count_words, "key long, n long").groupBy(F.col("key").alias("word")).agg(F.sum("n").alias("n")),
                     "scoring-words")
-    total, distinct = counts.where("word IS NOT NULL").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    byte_counts = np.zeros(256)
-    for byte, n in counts.where("byte IS NOT NULL").select("byte", "n").collect():
-        byte_counts[byte] = n
-    symbols, shares = byte_model.symbol_table(byte_counts)
-    # At most 2**24 cells and 2**20 words, however large the corpus.
-    used = (training.mapInArrow(_count_cells(symbols), "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
-    cells = np.zeros(byte_model.CELLS, dtype=np.int64)
-    cells[used["cell"].to_numpy()] = used["n"].to_numpy()
-    common = counts.where((F.col("word") == int(END_OF_TEXT)) | (F.col("n") >= max(2.0, total * FREQUENT_SHARE))).where("word IS NOT NULL")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    common = counts.where((F.col("word") == int(END_OF_TEXT)) | (F.col("n") >= max(2.0, total * FREQUENT_SHARE)))
     common = common.select("word", "n").toArrow()
     words, seen = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
     if END_OF_TEXT not in words:
         words, seen = np.append(words, END_OF_TEXT), np.append(seen, 0)
     order = np.argsort(words)
+    gram_logs = _byte_model(texts)
+    size = gram_logs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    grams = gram_logs.where(F.col("n") >= max(2.0, size * FREQUENT_GRAM_SHARE)).select("gram", "log").orderBy("gram").toArrow()
     model = spark.sparkContext.broadcast(
-        (symbols, shares, byte_model.log_table(cells), words[order], np.log10(seen[order] + 0.1)))
+        (words[order], np.log10(seen[order] + 0.1), grams["gram"].to_numpy(), grams["log"].to_numpy()))
     scored = stored(texts.mapInArrow(_score(model), "id long, row long, n_tokens long, n_known long, frequent double, score double,"
-                                                    "rare array<long>"), "scoring-documents")
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts.where("word IS NOT NULL").select("word", "n"), "word", "left")
+                                                    "rare array<long>, rare_grams array<long>"), "scoring-documents")
+    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
             .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.1))).alias("rare_score"),
                                 F.count("n").alias("rare_known")))
+    rare_grams = (scored.select("row", F.explode("rare_grams").alias("gram")).join(gram_logs.select("gram", "log"), "gram")
+                  .groupBy("row").agg(F.sum("log").alias("rare_bytes")))
     norm = float(np.log10(total + 0.1 * (distinct + 1)))
-    return (scored.drop("rare").join(rare, "row", "left")
+    return (scored.drop("rare", "rare_grams").join(rare, "row", "left").join(rare_grams, "row", "left")
             .select(F.col("id").alias(id_col), held_out(F.col("id")).alias("held_out"), "n_tokens",
                     (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                    (F.col("frequent") + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * norm).alias("base_score"), "score"))
+                    (F.col("frequent") + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * norm).alias("base_score"),
+                    (F.col("score") + F.coalesce("rare_bytes", F.lit(0.0))).alias("score")))
