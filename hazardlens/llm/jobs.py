@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlens.llm import language, mixing, neighbours, ngram_join, packing, quality, scoring, secret_scan, sharding
+from hazardlens.llm import (alignment, collocations, language, mixing, neighbours, ngram_join, packing, quality, repeats, scoring,
+                            secret_scan, sharding)
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -55,3 +56,20 @@ def link_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the mix to target weights takes."""
     return mixing.mixture_report(_documents(spark, root))
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return collocations.collocations(_documents(spark, root))
+
+
+def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands in passages of 400 bytes that repeat, and the hash of what is left."""
+    found = repeats.without_repeats(_documents(spark, root))
+    return found.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment.aligned_documents(_documents(spark, root))

@@ -47,8 +47,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def text_groups(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Split a string column into groups: first row, lower-cased bytes, row offsets.
+def text_groups(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Split a string column into groups: first row, bytes (A-Z lower-cased unless told otherwise), row offsets.
 
     A null text counts as empty.
     """
@@ -61,15 +61,15 @@ def text_groups(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + GROUP_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
-        yield first, _LOWER[data[offsets[first]:offsets[last]]], offsets[first:last + 1] - offsets[first]
+        own = data[offsets[first]:offsets[last]]
+        yield first, _LOWER[own] if lower else own, offsets[first:last + 1] - offsets[first]
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and each row's position among them (n + 1 values)."""
-    gap = _IS_SPACE[data]
-    size = len(data)
-    # A word starts where a non-space follows a space or a row's start.
+def spans_between(data: np.ndarray, offsets: np.ndarray, is_gap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of bytes that ``is_gap`` (by byte value) doesn't mark; no run crosses a row's end."""
+    gap = is_gap[data]
+    # A run starts where a non-gap follows a gap or a row's start.
     starts = ~gap
     starts[1:] &= gap[:-1]
     row_starts = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -78,14 +78,27 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends[:-1] &= gap[1:]
     last = offsets[1:][offsets[:-1] < offsets[1:]] - 1
     ends[last] = ~gap[last]
-    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    sums = np.zeros(size + 1, dtype=np.uint64)
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def hash_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which ``span_hashes`` takes the hash of any span."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
     values = _BYTE_VALUES[data]
-    values *= _power_table(_BASE, size)[:size]
+    values *= _power_table(_BASE, len(data))[:len(data)]
     np.cumsum(values, out=sums[1:])
-    inverse = pow(_BASE, -1, 1 << 64)
-    hashes = mix((sums[ends] - sums[starts]) * _power_table(inverse, size + 1)[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes of each span; equal bytes have equal hashes wherever they stand."""
+    return mix((sums[ends] - sums[starts]) * _power_table(pow(_BASE, -1, 1 << 64), len(sums))[starts])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and each row's position among them (n + 1 values)."""
+    starts, ends = spans_between(data, offsets, _IS_SPACE)
+    return span_hashes(hash_sums(data), starts, ends), np.searchsorted(starts, offsets)
 
 
 def row_numbers(bounds: np.ndarray) -> np.ndarray:
