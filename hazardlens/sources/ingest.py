@@ -23,8 +23,8 @@ OBSERVATION_REASONS = ("missing_timestamp", "missing_category", "missing_descrip
 CHECKLIST_REASONS = ("missing_observer", "bad_department", "bad_employee", "bad_date",
                      "bad_answers")
 
-ANSWER_ARRAY = "array<struct<item_id:string,value:string>>"
-ITEM_ID_PATTERN = r"^-?[0-9]+\z"
+ANSWER_ARRAY = "array<struct<item_id:variant,value:string>>"
+ITEM_ID_PATTERN = r"^[0-9]+\z"
 
 
 def distinct_submissions(feed: DataFrame) -> DataFrame:
@@ -114,12 +114,16 @@ def parse_answers(c) -> tuple[Column, Column]:
     # Inside an object and inside an array, only text that is one whole value is valid.
     whole = (F.try_parse_json(F.concat(F.lit('{"a":'), c, F.lit("}"))).isNotNull()
              & (F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1))
+    def usable(e: Column) -> Column:
+        kind, text = F.schema_of_variant(e["item_id"]), F.try_variant_get(e["item_id"], "$", "string")
+        digits = (kind == "STRING") & text.rlike(ITEM_ID_PATTERN) & text.try_cast("long").isNotNull()
+        return F.coalesce((kind == "BIGINT") | digits, F.lit(False))
+
     ok = (c.isNotNull() & whole & n.isNotNull() & (n > 0) & parsed.isNotNull()
-          & (F.size(parsed) == n)
-          & ~F.exists(parsed, lambda e: e.isNull() | e["item_id"].isNull()
-                      | ~e["item_id"].rlike(ITEM_ID_PATTERN)
-                      | e["item_id"].try_cast("long").isNull()))
-    return parsed, F.coalesce(ok, F.lit(False))
+          & (F.size(parsed) == n) & F.forall(parsed, usable))
+    answers = F.transform(parsed, lambda e: F.struct(
+        F.try_variant_get(e["item_id"], "$", "string").alias("item_id"), e["value"].alias("value")))
+    return answers, F.coalesce(ok, F.lit(False))
 
 
 def answer_value(v) -> Column:
