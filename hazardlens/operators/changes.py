@@ -29,12 +29,11 @@ PHOTO_COLUMNS = ("initial_image_data_url", "corrective_photo_data_url")
 
 # ---------------------------------------------------------------- hazard reports
 
-def accepted_edits(obs: DataFrame, changes: DataFrame) -> DataFrame:
-    """Full-form edits of existing reports whose time text names a real moment."""
+def accepted_edits(changes: DataFrame) -> DataFrame:
+    """Full-form edits whose time text names a real moment."""
     return (changes.where(F.col("kind") == "edit")
             .withColumn("_ts", parse_form_timestamp("timestamp"))
-            .where(F.col("_ts").isNotNull())
-            .join(obs.select(F.col("id").alias("observation_id")), "observation_id", "left_semi"))
+            .where(F.col("_ts").isNotNull()))
 
 
 def accepted_status_updates(changes: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def apply_observation_edits(obs: DataFrame, changes: DataFrame) -> DataFrame:
     status (NULL -> 'Open'); a non-null photo path replaces the before photo.
     Author, file names and the corrective photo never change.
     """
-    latest = (accepted_edits(obs, changes).groupBy("observation_id")
+    latest = (accepted_edits(changes).groupBy("observation_id")
               .agg(F.max_by(_edit_struct(), "change_seq").alias("e")))
     joined = obs.join(latest, obs["id"] == latest["observation_id"], "left")
     hit = F.col("e").isNotNull()

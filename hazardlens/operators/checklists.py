@@ -78,10 +78,13 @@ def _safe_unsafe() -> list[Column]:
             F.count_if(F.col("value") == UNSAFE).alias("unsafe")]
 
 
-def bbs_kpis(scoped_chk: DataFrame, ans: DataFrame) -> DataFrame:
-    """One row: checklists in scope (with or without answers), safe and unsafe answers and shares."""
+def bbs_kpis(scoped_chk: DataFrame, ans: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    """One row: checklists in scope (with or without answers), safe and unsafe answers and shares.
+
+    ``facts`` may pass in these checklists' answer facts already computed.
+    """
     reports = scoped_chk.agg(F.count(F.lit(1))).scalar()
-    counts = answer_facts(ans, scoped_chk).agg(*_safe_unsafe())
+    counts = (answer_facts(ans, scoped_chk) if facts is None else facts).agg(*_safe_unsafe())
     both = F.col("safe") + F.col("unsafe")
     return counts.select(reports.alias("total_reports"), "safe", "unsafe",
                          pct("safe", both, 1).alias("safe_pct"),
@@ -216,24 +219,9 @@ def _unsafe_of(facts: DataFrame, ids: DataFrame, items: DataFrame) -> DataFrame:
             .join(items.select(F.col("id").alias("item_id"), "label"), "item_id"))
 
 
-def _violations(facts: DataFrame, emp: DataFrame, items: DataFrame, k: int, m: int,
-                dept: DataFrame | None = None) -> DataFrame:
-    """Ranked (name, label) unsafe counts, with occurrence lists when ``dept`` is given.
-
-    One pass over the unsafe facts of the top names gives both the counts
-    and, for checklists whose department exists, the occurrences.
-    """
-    unsafe = _unsafe_of(facts, _top_name_ids(facts, emp, k), items)
-    aggs = [F.count(F.lit(1)).alias("count")]
-    if dept is not None:
-        unsafe = unsafe.join(dept.select(F.col("id").alias("department_id"),
-                                         F.col("name").alias("department"),
-                                         F.lit(True).alias("_dept_found")),
-                             "department_id", "left")
-        aggs.append(F.array_sort(F.collect_list(F.when(
-            F.col("_dept_found"), F.struct(F.col("date_of_observation").alias("date"),
-                                           F.col("department"))))).alias("occurrences"))
-    counts = unsafe.groupBy("employee_name", "label").agg(*aggs)
+def _ranked_violations(unsafe: DataFrame, m: int) -> DataFrame:
+    """(employee_name, label, count, rank) of the ``m`` most frequent labels per name."""
+    counts = unsafe.groupBy("employee_name", "label").agg(F.count(F.lit(1)).alias("count"))
     w = Window.partitionBy("employee_name").orderBy(F.desc("count"), F.col("label").asc_nulls_first())
     return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= m)
 
@@ -244,20 +232,31 @@ def top_violations_per_employee(facts: DataFrame, emp: DataFrame, items: DataFra
 
     Namesakes merge and items sharing a label merge.
     """
-    return _violations(facts, emp, items, k, m).select("employee_name", "rank", "label", "count")
+    unsafe = _unsafe_of(facts, _top_name_ids(facts, emp, k), items)
+    return _ranked_violations(unsafe, m).select("employee_name", "rank", "label", "count")
 
 
 def violation_occurrences(facts: DataFrame, emp: DataFrame, items: DataFrame, dept: DataFrame,
                           k: int = 5, m: int = 5) -> DataFrame:
     """Each drill-down (name, label) row with when and in which departments it happened.
 
-    Occurrences only list checklists whose department exists, so a list can
-    be shorter than the count.  Departments keep their first-seen order.
+    Only checklists whose department exists are listed, so a list can be
+    shorter than the count.  Lists are gathered for the labels that stay, at
+    most k x m of them.  Departments keep their first-seen order.
     """
-    ranked_rows = _violations(facts, emp, items, k, m, dept)
-    occurrences = F.col("occurrences")
-    return ranked_rows.select(
-        "employee_name", "label", "count", occurrences,
+    unsafe = _unsafe_of(facts, _top_name_ids(facts, emp, k), items)
+    top = _ranked_violations(unsafe, m)
+    kept = top.select(F.col("employee_name").alias("_name"), F.col("label").alias("_label"))
+    same = F.col("employee_name").eqNullSafe(F.col("_name")) & F.col("label").eqNullSafe(F.col("_label"))
+    lists = (unsafe.join(kept, same, "left_semi")
+             .join(dept.select(F.col("id").alias("department_id"), F.col("name").alias("department")), "department_id")
+             .groupBy(F.col("employee_name").alias("_name"), F.col("label").alias("_label"))
+             .agg(F.array_sort(F.collect_list(F.struct(F.col("date_of_observation").alias("date"), "department")))
+                  .alias("_found")))
+    nothing = F.array().cast(lists.schema["_found"].dataType)
+    occurrences = F.coalesce("_found", nothing)
+    return top.join(lists, same, "left").select(
+        "employee_name", "label", "count", occurrences.alias("occurrences"),
         F.transform(occurrences, lambda o: o["date"]).alias("dates"),
         F.array_distinct(F.transform(occurrences, lambda o: o["department"])).alias("departments"))
 
@@ -388,3 +387,52 @@ def available_names(candidates: DataFrame, users: DataFrame, chk: DataFrame) ->
 def scoped_dashboard_bounds(period: str, as_of=None, week_start=None):
     """The (first day, day after) of a dashboard period, for document headers."""
     return period_bounds(period, as_of=as_of, week_start=week_start)
+
+
+# ---------------------------------------------------------------- coaching
+
+def _judged_answers(ans: DataFrame, chk: DataFrame) -> DataFrame:
+    """Answers that are exactly safe or unsafe, with their checklist's employee and time."""
+    return (ans.where(F.col("value").isin("safe", UNSAFE))
+            .join(chk.select(F.col("id").alias("checklist_id"), "employee_id", "date_of_observation"),
+                  "checklist_id"))
+
+
+def employee_risk_ratio(ans: DataFrame, chk: DataFrame, emp: DataFrame) -> DataFrame:
+    """Per employee: unsafe answers against those expected from the checkpoints they were observed on.
+
+    A checkpoint's rate is the unsafe share of all its answers.  An employee's
+    ``expected`` adds up the rates of their answers, so ``ratio`` is above 1 only
+    for who is unsafe more often than others on the same checkpoints.  Answers
+    are counted per employee and checkpoint first, which leaves little to shuffle
+    for a much-observed employee or a common checkpoint.
+    """
+    pairs = _judged_answers(ans, chk).groupBy("employee_id", "item_id").agg(
+        F.count(F.lit(1)).alias("answers"), F.count_if(F.col("value") == UNSAFE).alias("unsafe"))
+    rates = pairs.groupBy("item_id").agg((F.sum("unsafe") / F.sum("answers")).alias("rate"))
+    sums = pairs.join(rates, "item_id").groupBy("employee_id").agg(
+        F.sum("answers").alias("answers"), F.sum("unsafe").alias("unsafe"),
+        F.sum(F.col("answers") * F.col("rate")).alias("expected"))
+    return (emp.select(F.col("id").alias("employee_id"), "name").join(sums, "employee_id")
+            .select("employee_id", "name", "answers", "unsafe", "expected",
+                    F.when(F.col("expected") > 0, F.col("unsafe") / F.col("expected")).alias("ratio")))
+
+
+def unresolved_behaviours(ans: DataFrame, chk: DataFrame, emp: DataFrame, items: DataFrame) -> DataFrame:
+    """Employee and active checkpoint pairs last observed unsafe, since when and how many times in a row.
+
+    Observations are ordered by their checklist's time, then by answer.  The
+    run that is still open is what follows a pair's last safe answer, so two
+    aggregations find it and no pair's answers are ever sorted in one task.
+    """
+    pair = ["employee_id", "item_id"]
+    active = items.where("is_active").select(F.col("id").alias("item_id"), "label")
+    facts = _judged_answers(ans.join(active, "item_id", "left_semi"), chk)
+    at = F.struct("date_of_observation", "answer_seq")
+    safe = facts.where(F.col("value") == "safe").groupBy(*pair).agg(F.max(at).alias("last_safe"))
+    still_open = facts.where(F.col("value") == UNSAFE).join(safe, pair, "left").where(
+        F.col("last_safe").isNull() | (at > F.col("last_safe")))
+    runs = still_open.groupBy(*pair).agg(F.min("date_of_observation").alias("since"),
+                                         F.count(F.lit(1)).alias("times"))
+    return (runs.join(emp.select(F.col("id").alias("employee_id"), "name"), "employee_id")
+            .join(active, "item_id").select(*pair, "name", "label", "since", "times"))

@@ -233,3 +233,12 @@ def bbs_compliance_table(chk: DataFrame, week_start=None, period: str = "weekly"
     table = checklist_week_table(chk, period, week_start, as_of, department_id).select(
         "observer", *DAY_NAMES, "percent")
     return ranked(table, [F.col("observer").asc_nulls_first()], name="row_number")
+
+
+def observer_weeks(chk: DataFrame) -> DataFrame:
+    """Per observer and week with a checklist on Monday to Saturday: checklists, days with one, and percent of six."""
+    day = F.dayofweek("date_of_observation")  # 1 is Sunday
+    days = F.bit_count(F.bit_or(F.expr("shiftleft(1, dayofweek(date_of_observation))")))
+    return (chk.where(day != 1).groupBy("observer", monday_col("date_of_observation").alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("checklists"), days.cast("int").alias("days"))
+            .withColumn("percent", pct_int("days", F.lit(WORKING_DAYS))))

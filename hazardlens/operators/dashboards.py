@@ -55,7 +55,7 @@ def bbs_dashboard(chk: DataFrame, ans: DataFrame, items: DataFrame, emp: DataFra
         F.lit(start.isoformat()).cast("date").alias("start_date"),
         F.date_sub(F.lit(end.isoformat()).cast("date"), 1).alias("end_date"),
         F.lit(department_id).cast("long").alias("department_id"),
-        _as_row(bbs.bbs_kpis(scoped, ans)).alias("kpis"),
+        _as_row(bbs.bbs_kpis(scoped, ans, facts)).alias("kpis"),
         _as_list(bbs.top_unsafe_items(facts, items, k), ["rank"]).alias("top_unsafe_items"),
         _as_list(bbs.top_unsafe_employees(facts, emp, k), ["rank"]).alias("top_unsafe_employees"),
         _as_list(bbs.top_safe_rate_employees(facts, emp, k), ["rank"]).alias("top_safe_rate_employees"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlens.functions.periods import as_date
-from hazardlens.functions.ranking import ranked, ranked_small
+from hazardlens.functions.ranking import positions_within, ranked, ranked_small
 from hazardlens.functions.rounding import pct
 from hazardlens.functions.text import given
 
@@ -320,3 +320,22 @@ def sor_dashboard(obs: DataFrame) -> DataFrame:
             .when(a["location"].isNull(), -1).when(b["location"].isNull(), 1)
             .when(a["location"] < b["location"], -1).when(a["location"] > b["location"], 1)
             .otherwise(0)).alias("location_status"))
+
+
+def overdue_worklist(obs: DataFrame, comments: DataFrame, as_of: str) -> DataFrame:
+    """Every unfinished report due before ``as_of``, numbered per assignee from the longest overdue.
+
+    Each row has the newest comment on the report; of several at the same
+    moment, the last in code point order.  An assignee may hold any share of the
+    reports: positions come from one distributed sort.
+    """
+    day = F.lit(as_of).cast("date")
+    overdue = obs.where((F.col("due_date") < day) & ~F.col("status").eqNullSafe("Closed")).select(
+        F.coalesce("assign_to", F.lit("")).alias("assign_to"), "id", "location", "due_date")
+    newest = (comments.join(overdue.select(F.col("id").alias("observation_id")), "observation_id", "left_semi")
+              .groupBy(F.col("observation_id").alias("id"))
+              .agg(F.max(F.struct("created_at", "comment_text")).alias("newest")))
+    numbered = positions_within(overdue, ["assign_to"], [F.asc("due_date"), F.asc("id")], dtype="long")
+    return numbered.join(newest, "id", "left").select(
+        "assign_to", "position", "id", "location", "due_date",
+        F.datediff(day, "due_date").alias("days_late"), F.col("newest.comment_text").alias("last_comment"))

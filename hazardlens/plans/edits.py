@@ -9,19 +9,18 @@ new location.  Inputs are never overwritten.
 
 from __future__ import annotations
 
-import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlens.operators import changes as ch
-from hazardlens.functions.ranking import ranked
 from hazardlens.operators import observers, roster, upkeep
 from hazardlens.sources import ingest
-from hazardlens.sources.publish import append_once, publish, unseen
-from hazardlens.sources.tables import load_enlarged, load_table, table_path
-from hazardlens.session import new_output_dir, shared_dir, stored
+from hazardlens.sources.intake import source_name, take_checklists, take_observations
+from hazardlens.sources.publish import publish
+from hazardlens.sources.tables import load_enlarged, load_table
+from hazardlens.session import new_output_dir, shared_dir
 
 
 def _t(spark, root, name):
@@ -32,13 +31,9 @@ def _out(spark, out, job):
     return out or new_output_dir(spark, job)
 
 
-def _feed_name(root: str) -> str:
-    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
-
-
 def _additions(spark, root, out) -> str:
     """Where rows added to the tables under ``root`` are kept: the same folder on every run."""
-    return out or f"{shared_dir(spark)}/hazardlens/additions/{_feed_name(root)}"
+    return out or f"{shared_dir(spark)}/hazardlens/additions/{source_name(root)}"
 
 
 def _publish_and_read(spark, base, tables: dict[str, DataFrame], name: str) -> DataFrame:
@@ -48,46 +43,6 @@ def _publish_and_read(spark, base, tables: dict[str, DataFrame], name: str) -> D
 
 # ---------------------------------------------------------------- ingestion
 
-def _take_observations(spark, root, base) -> tuple[DataFrame, DataFrame]:
-    """Append the waiting hazard-report posts under ``base``: (all accepted rows, those added now).
-
-    The feed is judged once and written; what is new is written too before it
-    is appended, so both stay the same after the append.
-    """
-    posts = ingest.distinct_submissions(_t(spark, root, "observation_submissions"))
-    judged = stored(ingest.judged_observations(posts), "judged_observations")
-    accepted, rejected = ingest.split_observations(judged)
-    known = load_enlarged(spark, root, base, "observations").select("id")
-    new = stored(unseen(accepted, known, ["id"]), "new_observations")
-    new.write.mode("append").parquet(table_path(base, "observations"))
-    append_once(rejected, f"{base}/observation_rejects", ["submission_id"])
-    return accepted, new
-
-
-def _take_checklists(spark, root, base) -> tuple[DataFrame, DataFrame]:
-    """Append the waiting checklist posts under ``base``: (all accepted headers, those added now).
-
-    Answers are written before their headers.  A run that stopped in between
-    is completed by the next one, which finds those answers by their checklist.
-    """
-    posts = ingest.distinct_submissions(_t(spark, root, "checklist_submissions"))
-    judged = stored(ingest.judged_checklists(posts), "judged_checklists")
-    headers, answers, rejected = ingest.split_checklists(judged)
-    known = load_enlarged(spark, root, base, "bbs_checklists").select("id")
-    new = stored(unseen(headers.drop("answer_count"), known, ["id"]), "new_checklists")
-    last = load_enlarged(spark, root, base, "bbs_checklist_answers").agg(
-        F.coalesce(F.max("answer_seq"), F.lit(0)).alias("n")).first()["n"]
-    numbered = ranked(answers.join(new.select(F.col("id").alias("checklist_id")), "checklist_id",
-                                   "left_semi"),
-                      [F.asc("checklist_id"), F.asc("position")], name="_n", dtype="long")
-    append_once(numbered.select("checklist_id", "item_id", "value",
-                                (F.col("_n") + F.lit(last)).alias("answer_seq")),
-                table_path(base, "bbs_checklist_answers"), ["checklist_id"])
-    new.write.mode("append").parquet(table_path(base, "bbs_checklists"))
-    append_once(rejected, f"{base}/checklist_rejects", ["submission_id"])
-    return headers, new
-
-
 def ingest_observations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate hazard-report posts; append accepted rows and quarantine the rest.
 
@@ -96,7 +51,7 @@ def ingest_observations(spark: SparkSession, root: str, out: str | None = None)
     id is stored already adds nothing, so a re-run after a stop appends
     nothing twice.  Returns all accepted rows of the feed.
     """
-    return _take_observations(spark, root, _additions(spark, root, out))[0]
+    return take_observations(_t(spark, root, "observation_submissions"), root, _additions(spark, root, out))[0]
 
 
 def observation_submission_rejects(spark, root):
@@ -111,7 +66,7 @@ def ingest_checklists(spark: SparkSession, root: str, out: str | None = None) ->
     Works as ``ingest_observations`` does; answers are numbered after the
     stored ones.  Returns all accepted headers of the feed.
     """
-    return _take_checklists(spark, root, _additions(spark, root, out))[0]
+    return take_checklists(_t(spark, root, "checklist_submissions"), root, _additions(spark, root, out))[0]
 
 
 def checklist_submission_answers(spark, root):
@@ -132,21 +87,23 @@ def ingest_comments(spark: SparkSession, root: str, out: str | None = None,
 
     Comments have no id and repeated posts are kept, so rows are stored per
     ``feed`` (by default named after ``root``): another feed adds its rows, the
-    same feed run again replaces its own.  ``read_feeds`` reads them all.
+    same feed run again replaces its own.  Reports see them when ``root`` lists
+    the stored tables' folder and then this job's ``out``.
     """
     accepted, rejected = ingest.ingest_comments(_t(spark, root, "comments"))
-    return _publish_and_read(spark, f"{_additions(spark, root, out)}/{feed or _feed_name(root)}",
+    return _publish_and_read(spark, f"{_additions(spark, root, out)}/{feed or source_name(root)}",
                              {"comments": accepted, "comment_rejects": rejected}, "comments")
 
 
 def nightly_store_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Take all waiting posts into the store, then publish its figures per calendar month.
 
-    Give the same ``out`` every night: it holds what earlier runs added.
+    ``out`` holds what earlier runs added; by default that is one folder per
+    ``root``, apart from the one that the single ingestion jobs use.
     """
-    base = _out(spark, out, "nightly_refresh")
-    _accepted, new_reports = _take_observations(spark, root, base)
-    _headers, new_checklists = _take_checklists(spark, root, base)
+    base = out or f"{shared_dir(spark)}/hazardlens/nightly/{source_name(root)}"
+    _accepted, new_reports = take_observations(_t(spark, root, "observation_submissions"), root, base)
+    _headers, new_checklists = take_checklists(_t(spark, root, "checklist_submissions"), root, base)
     figures = upkeep.monthly_safety_figures(
         *[load_enlarged(spark, root, base, name)
           for name in ("observations", "bbs_checklists", "bbs_checklist_answers")],

@@ -922,6 +922,70 @@ SELECT (SELECT count(*) FROM bbs_checklists) AS total_reports,
   (SELECT list(row(observer, n) ORDER BY observer) FROM today) AS daily_submissions
 """
 
+OVERDUE_WORKLIST = """
+WITH newest AS (
+  SELECT observation_id AS id, arg_max(comment_text, struct_pack(t := created_at, c := encode(comment_text))) AS last_comment
+  FROM comments GROUP BY 1)
+SELECT coalesce(o.assign_to, '') AS assign_to,
+       row_number() OVER (PARTITION BY coalesce(o.assign_to, '') ORDER BY o.due_date, o.id) AS position,
+       o.id, o.location, o.due_date, CAST(DATE '2024-12-30' - o.due_date AS INTEGER) AS days_late, n.last_comment
+FROM observations o LEFT JOIN newest n USING (id)
+WHERE o.due_date < DATE '2024-12-30' AND o.status IS DISTINCT FROM 'Closed'
+"""
+
+_JUDGED_ANSWERS = """
+judged AS (
+  SELECT c.employee_id, a.item_id, a.value, a.answer_seq, c.date_of_observation AS seen
+  FROM bbs_checklist_answers a JOIN bbs_checklists c ON c.id = a.checklist_id WHERE a.value IN ('safe', 'unsafe'))"""
+
+EMPLOYEE_RISK_RATIO = f"""
+WITH {_JUDGED_ANSWERS},
+rates AS (SELECT item_id, count(*) FILTER (value = 'unsafe') / count(*) AS rate FROM judged GROUP BY 1),
+sums AS (SELECT employee_id, count(*) AS answers, count(*) FILTER (value = 'unsafe') AS unsafe, sum(rate) AS expected
+         FROM judged JOIN rates USING (item_id) GROUP BY 1)
+SELECT e.id AS employee_id, e.name, answers, unsafe, expected,
+       CASE WHEN expected > 0 THEN unsafe / expected END AS ratio
+FROM employees e JOIN sums s ON s.employee_id = e.id
+"""
+
+UNRESOLVED_BEHAVIOURS = f"""
+WITH {_JUDGED_ANSWERS},
+later AS (
+  SELECT *, count(*) FILTER (value = 'safe') OVER (
+    PARTITION BY employee_id, item_id ORDER BY seen DESC, answer_seq DESC) AS safe_after FROM judged)
+SELECT l.employee_id, l.item_id, e.name, i.label, min(l.seen) AS since, count(*) AS times
+FROM later l JOIN employees e ON e.id = l.employee_id JOIN bbs_observation_items i ON i.id = l.item_id AND i.is_active
+WHERE l.safe_after = 0 GROUP BY 1, 2, 3, 4
+"""
+
+REFRESH_DAILY_TOTALS = f"""
+WITH store AS (
+  SELECT * FROM observations
+  UNION ALL SELECT * FROM ({INGEST_OBSERVATIONS}) WHERE id NOT IN (SELECT id FROM observations)),
+changed AS ({OBSERVATION_CHANGE_BATCH.replace("FROM observations o", "FROM store o")}),
+long AS (
+  SELECT CAST("timestamp" AS DATE) AS date, status, due_date, unnest([
+    {{'breakdown': 'category', 'value': category}}, {{'breakdown': 'location', 'value': location}},
+    {{'breakdown': 'generated_by', 'value': generated_by}},
+    {{'breakdown': 'observation_type', 'value': observation_type}}], recursive := true) FROM changed)
+SELECT date, breakdown, value, count(*) AS total, count(*) FILTER (status = 'Open') AS open,
+       count(*) FILTER (status = 'Closed') AS closed,
+       count(*) FILTER (status = 'Closed' AND date <= due_date) AS ontime
+FROM long GROUP BY ALL
+"""
+
+STREAM_OBSERVER_COMPLIANCE = f"""
+WITH every AS (
+  SELECT observer, CAST(date_of_observation AS DATE) AS day FROM bbs_checklists
+  UNION ALL SELECT observer, CAST(date_of_observation AS DATE) FROM ({INGEST_CHECKLISTS})
+  WHERE id NOT IN (SELECT id FROM bbs_checklists))
+SELECT observer, CAST(date_trunc('week', day) AS DATE) AS week_start, count(*) AS checklists,
+       CAST(count(DISTINCT day) AS INTEGER) AS days,
+       CAST((200 * count(DISTINCT day) + 6) // 12 AS INTEGER) AS percent
+FROM every WHERE dayofweek(day) <> 0 GROUP BY 1, 2
+"""
+
+
 BY_JOB: dict[str, str] = {
     "observation_kpis": OBSERVATION_KPIS,
     "observation_summary": OBSERVATION_SUMMARY,
@@ -1002,6 +1066,10 @@ BY_JOB: dict[str, str] = {
     "photo_store_audit": PHOTO_STORE_AUDIT,
     "delete_checklists": DELETE_CHECKLISTS,
     "bbs_all_time_dashboard": BBS_ALL_TIME_DASHBOARD,
+    "overdue_worklist": OVERDUE_WORKLIST,
+    "employee_risk_ratio": EMPLOYEE_RISK_RATIO,
+    "unresolved_behaviours": UNRESOLVED_BEHAVIOURS,
+    "refresh_daily_totals": REFRESH_DAILY_TOTALS,
 }
 
 # The streaming jobs end with the same tables as their batch counterparts.
@@ -1012,4 +1080,5 @@ STREAM_FINAL: dict[str, str] = {
     "stream_daily_report_counts": STREAM_DAILY_REPORT_COUNTS,
     "stream_unsafe_item_counts": STREAM_UNSAFE_ITEM_COUNTS,
     "stream_observation_state": OBSERVATION_CHANGE_BATCH,
+    "stream_observer_compliance": STREAM_OBSERVER_COMPLIANCE,
 }

@@ -25,6 +25,7 @@ DASHBOARD_AS_OF = "2024-06-28"      # ... ending on this day
 DAILY_TARGET = 3                    # reports (or checklists) a day that meet the target
 GOAL_PERCENT = 80                   # compliance goal
 HISTORY_WEEKS = ("2023-01-02", "2024-12-23")  # first and last week of the compliance history
+WORKLIST_DAY = "2024-12-30"         # the work lists show what was overdue on this day
 LEARN_UNTIL = "2024-07-01"          # category suggestions learn from reports reviewed before it
 
 
@@ -152,6 +153,11 @@ def comment_threads(spark, root):
     return sor.comment_threads(_t(spark, root, "observations"), _t(spark, root, "comments"))
 
 
+def overdue_worklist(spark, root, as_of=WORKLIST_DAY):
+    """Per assignee, the unfinished reports past their due date, longest overdue first, with the newest comment."""
+    return sor.overdue_worklist(_t(spark, root, "observations"), _t(spark, root, "comments"), as_of)
+
+
 def sor_dashboard(spark, root):
     """The all-time report dashboard as one row (KPIs and the five breakdowns)."""
     return sor.sor_dashboard(_t(spark, root, "observations"))
@@ -183,11 +189,11 @@ def sor_weekly_compliance(spark, root, week_start=REPORT_WEEK, target=DAILY_TARG
 
     It is published together with the pooled percent of the whole roster.
     """
-    table, leadership = comp.sor_weekly_compliance(_t(spark, root, "observations"),
-                                                _t(spark, root, "users"), week_start, target)
+    table, _leadership = comp.sor_weekly_compliance(_t(spark, root, "observations"),
+                                                    _t(spark, root, "users"), week_start, target)
     wide = table.select("row_number", "user_id", "username", *comp.DAY_NAMES, "hits", "percent")
     paths = publish(spark, out or new_output_dir(spark, "weekly_compliance"),
-                    {"compliance": wide, "leadership": leadership})
+                    {"compliance": wide, "leadership": lambda written: comp.leadership(written["compliance"], GOAL_PERCENT)})
     return spark.read.parquet(paths["compliance"])
 
 
@@ -295,6 +301,18 @@ def violation_occurrences(spark, root, **scope):
                                      _t(spark, root, "departments"))
 
 
+def employee_risk_ratio(spark, root):
+    """Per employee, unsafe answers against those that the observed checkpoints lead to expect."""
+    return bbs.employee_risk_ratio(_t(spark, root, "bbs_checklist_answers"), _t(spark, root, "bbs_checklists"),
+                                   _t(spark, root, "employees"))
+
+
+def unresolved_behaviours(spark, root):
+    """Employee and checkpoint pairs whose latest observation was unsafe, with the length of that run."""
+    return bbs.unresolved_behaviours(_t(spark, root, "bbs_checklist_answers"), _t(spark, root, "bbs_checklists"),
+                                     _t(spark, root, "employees"), _t(spark, root, "bbs_observation_items"))
+
+
 # ---------------------------------------------------------------- checklist compliance
 
 def bbs_compliance_grid(spark, root, week_start=REPORT_WEEK, daily_target=DAILY_TARGET):

@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+def new_version() -> str:
+    """A name for a new version; names sort by creation time, so the newest manifest names the current tables."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def publish(spark: SparkSession, base: str, tables: dict) -> dict[str, str]:
     """Write each table to ``base/<name>/<version>`` and then the manifest; return the paths.
 
@@ -26,8 +31,7 @@ def publish(spark: SparkSession, base: str, tables: dict) -> dict[str, str]:
     released files is computed from the written data instead of recomputing
     its inputs.
     """
-    # versions sort by creation time, so the newest manifest names the current tables
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = new_version()
     paths: dict[str, str] = {}
     written: dict[str, DataFrame] = {}
     for name, table in tables.items():
@@ -36,10 +40,15 @@ def publish(spark: SparkSession, base: str, tables: dict) -> dict[str, str]:
         df.write.mode("errorifexists").parquet(path)
         paths[name] = path
         written[name] = spark.read.parquet(path)
-    manifest = json.dumps({"version": version, "tables": paths}, sort_keys=True)
+    write_manifest(spark, base, version, paths)
+    return paths
+
+
+def write_manifest(spark: SparkSession, base: str, version: str, tables: dict) -> None:
+    """Make ``tables`` (name to folder, or to folders by part) the current ones under ``base``."""
+    manifest = json.dumps({"version": version, "tables": tables}, sort_keys=True)
     (spark.createDataFrame([(manifest,)], "value string").coalesce(1)
      .write.mode("errorifexists").text(f"{base}/_manifests/{version}"))
-    return paths
 
 
 def published_tables(spark: SparkSession, base: str) -> dict[str, str]:
@@ -71,8 +80,9 @@ def read_feeds(spark: SparkSession, base: str, name: str) -> DataFrame:
         F.get_json_object("value", "$.version").alias("v"),
         F.get_json_object("value", f"$.tables.{name}").alias("path"))
     feed = F.regexp_extract("path", rf"([^/]+)/{name}/[^/]+\z", 1)
-    newest = manifests.groupBy(feed.alias("feed")).agg(F.max_by("path", "v").alias("path"))
-    return spark.read.parquet(*[r.path for r in newest.collect()])  # one short row per feed
+    newest = (manifests.where("path IS NOT NULL").groupBy(feed.alias("feed"))
+              .agg(F.max_by("path", "v").alias("path")).collect())  # one short row per feed
+    return spark.read.parquet(*([r.path for r in newest] or [f"{base}/{name}"]))
 
 
 def unseen(df: DataFrame, stored_keys: DataFrame, keys: list[str]) -> DataFrame:

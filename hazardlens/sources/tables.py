@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from hazardlens.sources import schemas
+from hazardlens.sources.publish import read_feeds
+
+
+COLLATION_SETTING = "hazardlens.collation"
 
 
 class SchemaDriftError(ValueError):
@@ -35,17 +39,48 @@ def check_schema(actual, declared, name: str) -> None:
             f"table {name}: missing {missing}, unexpected {extra}, wrong type {wrong}")
 
 
-def load_table(spark: SparkSession, root: str, name: str, verify: bool = True) -> DataFrame:
+def load_table(spark: SparkSession, root: str | Sequence[str], name: str, verify: bool = True,
+               collation: str | None = None) -> DataFrame:
     """Read table ``name`` under ``root`` with its declared schema.
 
     With ``verify`` the schema stored in the Parquet footers is compared first
-    (a metadata read, no data is scanned) and any drift raises.
+    (a metadata read, no data is scanned) and any drift raises.  ``root`` may
+    also list several folders: the one with the stored tables, then those to
+    which ingestion appended rows.
+
+    Text compares exactly unless a ``collation`` is named, here or for all
+    reports of a session in its setting ``hazardlens.collation``.  Under
+    ``UNICODE_CI_AI``, as in most live databases, texts that differ only in
+    case or accents are equal, group together and match each other in filters
+    and joins; filters on them then aren't pushed to the Parquet scan.
     """
+    if not isinstance(root, str):
+        parts = [load_table(spark, root[0], name, verify, collation)]
+        parts += [part if collation is None else _collated(part, collation)
+                  for folder in root[1:] for part in _added(spark, folder, name)]
+        return reduce(DataFrame.unionByName, parts)
     declared = schemas.ALL[name]
     path = table_path(root, name)
     if verify:
         check_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path)
+    collation = collation or spark.conf.get(COLLATION_SETTING, None)
+    table = spark.read.schema(declared).parquet(path)
+    return _collated(table, collation) if collation else table
+
+
+def _collated(table: DataFrame, collation: str) -> DataFrame:
+    return table.withColumns({name: F.collate(name, collation) for name, kind in table.dtypes
+                              if kind == "string"})
+
+
+def _added(spark: SparkSession, folder: str, name: str) -> Iterator[DataFrame]:
+    """What ingestion appended to table ``name`` under ``folder``: keyed rows, and feeds of rows without a key."""
+    for read in (lambda: load_table(spark, folder, name), lambda: read_feeds(spark, folder, name)):
+        try:
+            yield read()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
 
 
 def _with_layout(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,13 +112,7 @@ def check_files(spark: SparkSession, root: str, names: Iterable[str]) -> None:
 
 def load_enlarged(spark: SparkSession, root: str, additions: str, name: str) -> DataFrame:
     """Table ``name`` under ``root`` together with the rows appended to it under ``additions``."""
-    stored = load_table(spark, root, name)
-    try:
-        return stored.unionByName(load_table(spark, additions, name))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return stored
+    return load_table(spark, [root, additions], name)
 
 
 def load_table_as(spark: SparkSession, path: str, name: str, fmt: str = "parquet",

@@ -32,7 +32,10 @@ from pyspark.sql.utils import AnalysisException
 
 from hazardlens.functions.periods import monday_col
 from hazardlens.operators import changes as ch
+from hazardlens.operators.compliance import observer_weeks
 from hazardlens.sources import ingest
+from hazardlens.sources.intake import take_checklists
+from hazardlens.sources.tables import load_enlarged
 
 BATCH = "_batch"
 ATTEMPT = "_attempt"
@@ -162,6 +165,29 @@ def ingest_comments_stream(feed: DataFrame, store: str, checkpoint: str,
     return _start(feed, store, checkpoint, write, available_now)
 
 
+def observer_compliance_stream(feed: DataFrame, root: str, additions: str, checkpoint: str,
+                               available_now: bool = True):
+    """Take checklist posts into the stored tables under ``root`` and keep every observer's weekly compliance.
+
+    Accepted checklists and answers are appended to ``additions`` in the stored
+    tables' own columns, where reports find them (see ``load_table``); refused
+    posts go to a quarantine table there.  A post already stored adds nothing,
+    so a batch that runs again after a stop is harmless.  Each batch counts only
+    the observers' weeks that it names, over all stored checklists; the first
+    one counts everything.  ``final_counts`` of ``observer_weeks`` reads the result.
+    """
+    def write(batch: DataFrame, batch_id: int, put) -> None:
+        headers, _new = take_checklists(batch, root, additions)
+        checklists = load_enlarged(batch.sparkSession, root, additions, "bbs_checklists")
+        if batch_id:
+            named = headers.select(F.col("observer").alias("_who"), monday_col("date_of_observation").alias("_week")).distinct()
+            checklists = checklists.join(named, (F.col("observer") == F.col("_who"))
+                                         & (monday_col("date_of_observation") == F.col("_week")), "left_semi")
+        put(observer_weeks(checklists), "observer_weeks")
+
+    return _start(feed, additions, checkpoint, write, available_now)
+
+
 # ---------------------------------------------------------------- counters
 
 def _update_counts(counts: DataFrame, store: str, table: str, checkpoint: str,

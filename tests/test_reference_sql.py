@@ -13,10 +13,10 @@ import os
 import duckdb
 import pytest
 
-from hazardlens.plans import documents, edits, reference_sql, reports
+from hazardlens.plans import documents, edits, reference_sql, reports, upkeep
 from tests.conftest import _norm, assert_same_rows, data_dir, rows_of
 
-JOBS = {name: getattr(reports, name, None) or getattr(edits, name, None) or getattr(documents, name)
+JOBS = {name: getattr(reports, name, None) or getattr(edits, name, None) or getattr(documents, name, None) or getattr(upkeep, name)
         for name in reference_sql.BY_JOB}
 
 
