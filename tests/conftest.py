@@ -18,7 +18,8 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", app_name="hazardlens-tests", shuffle_partitions=8)
+    session = build_session("local[*]", app_name="hazardlens-tests", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="hazardlens-test-tables-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hazardlens-test-ckpt-"))
