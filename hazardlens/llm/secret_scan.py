@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from hazardlens.llm.quality import let
 from hazardlens.session import new_output_dir, stored
 
+# Matches of one text that are handled one after another.
+BLOCK = 512
 LEDGER_SCHEMA = "blob string, rule string, spans array<struct<start:int,end:int>>"
 
 
@@ -50,6 +52,22 @@ RULES = (
 )
 
 
+def _fold(items: Column, parts_type: str, step) -> Column:
+    """Fold an array in blocks: ``step`` takes a place in the text and a block, and returns (at, part).
+
+    Appending to an array copies it.  Only the short parts of one block are
+    appended one by one, so a text with very many matches takes time in
+    proportion to them.  Returns the last place and all parts.
+    """
+    def fold(items: Column) -> Column:
+        count = F.ceil(F.size(items) / BLOCK).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda i: F.slice(items, (i - 1) * BLOCK + 1, BLOCK))
+        zero = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{parts_type}>").alias("parts"))
+        return F.aggregate(blocks, zero, lambda done, block: let(
+            step(done["at"], block), lambda own: F.struct(own["at"].alias("at"), F.array_append(done["parts"], own["part"]).alias("parts"))))
+    return let(items, fold)
+
+
 def spans_of(text: Column, rule: SecretRule) -> Column:
     """Start and end (exclusive, in code points) of the rule's matches, leftmost first."""
     pattern = F.lit(rule.pattern)
@@ -68,7 +86,12 @@ def spans_of(text: Column, rule: SecretRule) -> Column:
     # The text is gap, match, gap, match, ..., gap; the zip's last entry has no match.
     matches = F.filter(F.arrays_zip(gaps.alias("gap"), lengths.alias("length"), values.alias("value")),
                        lambda match: match["length"].isNotNull())
-    found = F.aggregate(matches, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda done: done["spans"])
+
+    def block_spans(at: Column, block: Column) -> Column:
+        return F.aggregate(block, F.struct(at.alias("at"), nothing.alias("spans")), add,
+                           lambda done: F.struct(done["at"].alias("at"), done["spans"].alias("part")))
+
+    found = F.flatten(_fold(matches, "array<struct<start:int,end:int>>", block_spans)["parts"])
     return F.when(text.rlike(rule.pattern), found).otherwise(nothing)
 
 
@@ -132,22 +155,29 @@ def without_secrets(docs: DataFrame, ledger: str | None = None, *, id_col: str =
     found = (scan(docs, ledger or new_output_dir(docs.sparkSession, "secret-ledger"), id_col=id_col, text_col=text_col)
              .where(F.size("spans") > 0).select("blob", F.col("spans").alias("secret_spans")).dropDuplicates(["blob"]))
 
-    def cut(text: Column, spans: Column) -> Column:
-        def step(done: Column, span: Column) -> Column:
-            begin = F.greatest(span["start"], done["at"])
-            piece = F.concat(F.substring(text, done["at"] + 1, begin - done["at"]), F.lit(mask))
-            return F.when(span["end"] > done["at"], F.struct(
-                span["end"].alias("at"),
-                # A span that overlaps the last one only extends it.
-                F.when((span["start"] < done["at"]) & (done["at"] > 0), done["parts"])
-                .otherwise(F.array_append(done["parts"], piece)).alias("parts"))).otherwise(done)
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-        whole = F.aggregate(spans, start, step)
-        return let(whole, lambda done: F.concat(F.array_join(done["parts"], ""),
-                                                F.substring(text, done["at"] + 1, F.length(text))))
+    def masked(text: Column, spans: Column) -> Column:
+        def block_text(base: Column, block: Column) -> Column:
+            # Places are looked up from the block's own piece of text, not from the start of all of it.
+            reach = F.greatest(F.array_max(F.transform(block, lambda span: span["end"])), base)
+
+            def cut(piece: Column) -> Column:
+                def step(done: Column, span: Column) -> Column:
+                    between = F.substring(piece, done["at"] - base + 1, F.greatest(span["start"], done["at"]) - done["at"])
+                    # A span that overlaps the last one only extends it.
+                    overlaps = (span["start"] < done["at"]) & (done["at"] > 0)
+                    return F.when(span["end"] > done["at"], F.struct(
+                        span["end"].alias("at"),
+                        F.when(overlaps, done["parts"]).otherwise(F.array_append(done["parts"], F.concat(between, F.lit(mask)))).alias("parts"))
+                    ).otherwise(done)
+                start = F.struct(base.alias("at"), F.array().cast("array<string>").alias("parts"))
+                return F.aggregate(block, start, step, lambda done: F.struct(done["at"].alias("at"), F.array_join(done["parts"], "").alias("part")))
+            return let(F.substring(text, base + 1, reach - base), cut)
+
+        return let(_fold(spans, "string", block_text),
+                   lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
 
     rows = docs.select(F.struct("*").alias("row"), F.sha2(F.coalesce(text_col, F.lit("")), 256).alias("blob"))
     return (rows.join(found, "blob", "left")
-            .withColumn("clean", F.when(F.col("secret_spans").isNotNull(), cut(F.col("row")[text_col], F.col("secret_spans")))
+            .withColumn("clean", F.when(F.col("secret_spans").isNotNull(), masked(F.col("row")[text_col], F.col("secret_spans")))
                         .otherwise(F.col("row")[text_col]))
             .select(F.col("row").withField(text_col, F.col("clean")).alias("row")).select("row.*"))
