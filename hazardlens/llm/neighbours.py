@@ -3,7 +3,9 @@
 The trees are built on a bounded sample and then every vector is filed in one
 leaf of each tree.  A query walks all trees together: a shared priority queue
 always opens the branch, in whichever tree, whose dividing planes lie nearest,
-until the leaves opened hold enough rows.  The rows of these leaves are scored
+until the leaves opened hold enough rows.  How many are enough is measured on
+each table, with a bounded number of rows whose true neighbours are found by
+comparing them with all others.  The rows of these leaves are scored
 exactly.  Trees are spread over the cluster; leaves with many rows are cut
 into parts, and each part is scored on its own.
 """
@@ -23,10 +25,9 @@ from hazardlens.session import stored
 
 TREES, MOST_DEPTH, LEAF_ROWS = 16, 10, 256
 SAMPLE_ROWS = 16384
-# Rows in the opened leaves, repeats across trees included, as a share of all rows.
-# Embeddings without any clusters need this much for a recall of 0.9; clustered ones do with far less.
-SEARCH_SHARE = 0.9
-LEAST_ROWS = 8192
+# How far to search is measured: so many rows are compared with all others, and
+# enough leaves are opened to find this share of their true neighbours.
+PILOTS, AIMED_RECALL = 64, 0.96
 PART_ROWS = 512
 
 
@@ -113,6 +114,51 @@ def _best(found: list[tuple[np.ndarray, ...]], most: int) -> tuple[np.ndarray, .
     return query[keep], other[keep], score[keep]
 
 
+def _margins(vectors: np.ndarray, planes: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """Distance of each vector to every node's plane, by tree and node."""
+    return np.einsum("qd,tnd->qtn", vectors, planes, optimize=True) - thresholds
+
+
+def _compared(pilots, most: int):
+    """The true neighbours of a few rows among those that a task reads."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, vectors = pilots.value
+        found = []
+        for batch in batches:
+            if batch.num_rows:
+                ids, scores = batch.column(0).to_numpy(), vectors @ _matrix(batch.column(1)).T
+                scores[own[:, None] == ids] = -np.inf
+                best = np.argpartition(-scores, min(most, len(ids)) - 1, axis=1)[:, :most]
+                found.append((np.repeat(own, best.shape[1]), ids[best].ravel(), np.take_along_axis(scores, best, axis=1).ravel()))
+                found = [_best(found, most)]
+        if found:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, found[0])), ["query_id", "vec_id", "score"])
+    return run
+
+
+def rows_to_open(filed: DataFrame, forest: tuple[np.ndarray, np.ndarray], leaf_rows: np.ndarray, most: int) -> int:
+    """How many rows the opened leaves must hold, repeats included, to find enough of the pilots' true neighbours."""
+    spark = filed.sparkSession
+    pilots = filed.select("id", "vector").dropDuplicates(["id"]).orderBy(F.xxhash64("id", F.lit(3)), "id").limit(PILOTS).toArrow()
+    if not len(pilots):
+        return 0
+    own = pilots["id"].to_numpy(), _matrix(pilots["vector"])
+    # A task returns at most ``most`` rows per pilot.
+    pairs = (filed.select("id", "vector").mapInArrow(_compared(spark.sparkContext.broadcast(own), most), "query_id long, vec_id long, score double")
+             .where("score > double('-inf')").groupBy("query_id")
+             .agg(F.slice(F.sort_array(F.collect_set(F.struct((-F.col("score")).alias("minus"), "vec_id"))), 1, most)["vec_id"].alias("near")).collect())
+    near = {r["query_id"]: r["near"] for r in pairs}
+    wanted = sorted({i for ids in near.values() for i in ids})
+    leaves = dict(filed.where(F.col("id").isin(wanted)).select("id", "leaves").dropDuplicates(["id"]).collect()) if wanted else {}
+    needed = []
+    for pilot, margins in zip(own[0].tolist(), _margins(own[1], *forest)):
+        opened = search(margins, leaf_rows, float("inf"))
+        held = np.cumsum(leaf_rows[opened])
+        place = {leaf: i for i, leaf in enumerate(opened)}
+        needed += [int(held[min(place[leaf] for leaf in leaves[i])]) for i in near.get(pilot, [])]
+    return int(np.quantile(needed, AIMED_RECALL, method="higher")) if needed else 0
+
+
 def _score_leaves(most: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
@@ -140,8 +186,8 @@ def _score_leaves(most: int):
     return run
 
 
-def nearest(vectors: DataFrame, is_query: Column, *, most: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-            search_share: float = SEARCH_SHARE) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, *, most: int = 20, id_col: str = "vec_id",
+            vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): up to ``most`` near rows of each row for which ``is_query`` holds.
 
     Nearest means the largest inner product; ties go to the smaller id.  Rows
@@ -176,7 +222,7 @@ def nearest(vectors: DataFrame, is_query: Column, *, most: int = 20, id_col: str
         counts[leaf] = count
     parts = -(-counts // PART_ROWS)
     # Every row lies in one leaf of each tree, so this many rows hold enough different ones.
-    wanted = max(search_share * total, TREES * (most + 1), LEAST_ROWS)
+    wanted = max(rows_to_open(filed, forest.value, counts, most), TREES * (most + 1))
     shared = spark.sparkContext.broadcast((counts, parts))
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,8 +231,7 @@ def nearest(vectors: DataFrame, is_query: Column, *, most: int = 20, id_col: str
         for batch in batches:
             for begin in range(0, batch.num_rows, 256):
                 some = batch.slice(begin, 256)
-                margins = np.einsum("qd,tnd->qtn", _matrix(some.column(1)), planes, optimize=True) - thresholds
-                opened = [search(m, leaf_rows, wanted) for m in margins]
+                opened = [search(m, leaf_rows, wanted) for m in _margins(_matrix(some.column(1)), planes, thresholds)]
                 places = [[{"leaf": leaf, "part": part} for leaf in own for part in range(leaf_parts[leaf])] for own in opened]
                 yield pa.RecordBatch.from_arrays(
                     [some.column(0), some.column(1), pa.array(places, pa.list_(pa.struct([("leaf", pa.int64()), ("part", pa.int64())])))],

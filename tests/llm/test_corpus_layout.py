@@ -134,6 +134,22 @@ def test_neighbours_reach_their_recall(spark):
     assert neighbours.nearest(table.limit(0), table["vec_id"] == 0).count() == 0
 
 
+def test_clustered_vectors_need_a_small_search(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    centres = 4 * draw.normal(size=(150, 24))
+    vectors = centres[draw.integers(0, 150, 12_000)] + draw.normal(size=(12_000, 24))
+    measure, opened = neighbours.rows_to_open, []
+    monkeypatch.setattr(neighbours, "rows_to_open", lambda *a: opened.append(measure(*a)) or opened[-1])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table["vec_id"] % 100 == 0).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(own.vec_id))
+    assert hits / (20 * 120) >= 0.9 and opened[0] < len(vectors) / 5
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(10, 400)] + [(1000, 1001), (1001, 1000), (7, 7)]
     found = components(spark.createDataFrame(edges, "a long, b long"))
