@@ -194,12 +194,17 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 def without_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """``docs`` with the document of smallest id from each group of near-duplicates.
 
-    Of rows with the same id one stays.  Rows without an id all stay.
+    Documents are told apart by id and text together, so different texts under
+    one id are different documents.  Of repeated rows one stays.  A document
+    without an id goes only if a near-duplicate has one or stays instead.
     """
-    chosen = (near_duplicates(docs, id_col=id_col, text_col=text_col, percent=percent)
-              .where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("chosen")).distinct())
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"))
-    # The join has already brought rows with equal ids together.
-    turn = F.row_number().over(Window.partitionBy("id").orderBy("id"))
-    kept = rows.join(chosen, F.col("id") == F.col("chosen")).withColumn("turn", turn).where("turn = 1")
-    return kept.select("row.*").unionByName(docs.where(F.col(id_col).isNull()))
+    number = F.xxhash64(id_col, text_col)
+    numbered = docs.select(number.alias("number"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    groups = near_duplicates(numbered, id_col="number", text_col="text", percent=percent).select("number", "component_id").distinct()
+    first = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "number"))
+    chosen = (groups.join(numbered.select("number", "id").distinct(), "number")
+              .groupBy("component_id").agg(first["number"].alias("chosen")).select("chosen"))
+    rows = docs.select(F.struct("*").alias("row"), number.alias("number"))
+    # The join has already brought repeated rows together.
+    turn = F.row_number().over(Window.partitionBy("number").orderBy("number"))
+    return (rows.join(chosen, F.col("number") == F.col("chosen")).withColumn("turn", turn).where("turn = 1").select("row.*"))
