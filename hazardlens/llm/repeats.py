@@ -26,10 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardlens.llm.sieve import passes, sieve
-from hazardlens.llm.words import GROUP_BYTES, hash_sums, mix, span_hashes, text_groups
+from hazardlens.llm.words import hash_sums, mix, span_hashes, text_groups
 from hazardlens.session import stored
 
 PASSAGE_BYTES = 400
+# Bytes parsed at once, which bounds a task's memory.
+PART_BYTES = 1 << 19
 # Dictionary entries sorted at once.  Entries that share their core with more others are compared by hashes in Spark.
 BLOCK_ENTRIES = 20_000
 MOST_ENTRIES = 100_000
@@ -46,12 +48,12 @@ def _phrases(texts: pa.Array, length: int) -> Iterator[tuple]:
     """
     reach, rolled = _reach(length), min(16, length - _reach(length))
     for first, everything, row_bounds in text_groups(texts, lower=False):
-        for at in range(0, len(everything), GROUP_BYTES):  # only a very long text takes more than one turn
-            data = everything[at:at + GROUP_BYTES + length]
+        for at in range(0, len(everything), PART_BYTES):
+            data = everything[at:at + PART_BYTES + length]
             bounds = np.clip(row_bounds - at, 0, len(data))
             sums = hash_sums(data)
             begins = np.flatnonzero(np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data)) >= length)
-            begins = begins[begins < GROUP_BYTES]
+            begins = begins[begins < PART_BYTES]
             if not len(begins):
                 continue
             places = np.arange(len(data) - rolled + 1, dtype=np.uint64)
@@ -176,7 +178,7 @@ def repeated_spans(docs: DataFrame, *, length: int = PASSAGE_BYTES) -> DataFrame
     """(key, spans) of the texts in ``docs`` (key, text): the places of all passages of ``length`` bytes that repeat, first byte and end."""
     counts = docs.select("text").mapInArrow(_cores(length), "core long").groupBy("core").count().where("count > 1")
     repeated = docs.sparkSession.sparkContext.broadcast(sieve(counts, "core"))
-    phrases = stored(docs.mapInArrow(_entries(length, repeated), "key string, begin long, core long, whole long, low long, high long, before binary, after binary"),
+    phrases = stored(docs.mapInArrow(_entries(length, repeated), "key binary, begin long, core long, whole long, low long, high long, before binary, after binary"),
                      "repeats-phrases")
     entries = stored(phrases.groupBy("core", "whole").agg(
         F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("low", "high", "before", "after"))), "repeats-entries")
@@ -194,6 +196,14 @@ def repeated_spans(docs: DataFrame, *, length: int = PASSAGE_BYTES) -> DataFrame
             .groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
 
 
+def _held(table, wanted: bool):
+    """Rows whose key may be (or surely isn't) in a sieve."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(table.value, batch.column("code").to_numpy().view(np.uint64)) == wanted))
+    return run
+
+
 def _without_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed, runs = [], [], []
@@ -224,9 +234,18 @@ def without_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     is left.  A cut may fall inside a character, so ``kept`` is binary.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    key, long_enough = F.md5(F.col("text").cast("binary")), F.octet_length("text") >= length
-    spans = repeated_spans(texts.where(long_enough).select(key.alias("key"), "text"), length=length)
-    # Short texts get keys that no span has, so that they don't all meet in one task.
-    keyed = texts.withColumn("key", F.when(long_enough, key).otherwise(F.coalesce(F.col("id").cast("string"), F.lit(""))))
-    return (keyed.join(spans, "key", "left").select("id", "text", "spans")
-            .mapInArrow(_without_spans, "id long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col))
+    long_enough = F.octet_length("text") >= length
+    # Shorter texts get keys that no span has, and different ones.
+    key = F.unhex(F.md5(F.when(long_enough, F.col("text")).otherwise(F.coalesce(F.col("id").cast("string"), F.lit(""))).cast("binary")))
+    spans = stored(repeated_spans(texts.where(long_enough).select(key.alias("key"), "text"), length=length), "repeats-spans")
+    # Only texts that may hold a span are brought together with the spans.
+    code = F.xxhash64("key")
+    holding = texts.sparkSession.sparkContext.broadcast(sieve(spans.select(code.alias("code")), "code"))
+    keyed = texts.withColumn("key", key).withColumn("code", code)
+    schema = "id long, text string, key binary, code long"
+    whole = keyed.mapInArrow(_held(holding, False), schema)
+    cut = (keyed.mapInArrow(_held(holding, True), schema).join(spans, "key", "left").select("id", "text", "spans")
+           .mapInArrow(_without_spans, "id long, n_removed long, n_spans long, kept binary"))
+    nothing = F.lit(0).cast("long")
+    return whole.select("id", nothing.alias("n_removed"), nothing.alias("n_spans"), F.coalesce("text", F.lit("")).cast("binary").alias("kept")
+                        ).union(cut).withColumnRenamed("id", id_col)
