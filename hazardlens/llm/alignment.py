@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from hazardlens.llm.packing import RANKS_FILE, TokenIds
 from hazardlens.session import stored
 
 PIECES_FILE = "piece_bpe_32k.model"
-KEPT_WINDOWS = 1 << 18
+KEPT_WINDOWS, KEPT_WORDS = 1 << 18, 1 << 18
 # Pair counts sent to the tasks at once.  Token ids bound the number of pairs, not the corpus.
 PAIRS_AT_ONCE = 1 << 22
 _DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
@@ -40,16 +41,31 @@ class Tokenizers:
         self.bytes_a = token_bytes(ranks)
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(map(self.pieces.id_to_piece, range(self.pieces.get_piece_size())))]
+        # Unless a piece spans a space between words, each word's pieces are its own wherever it stands.
+        self.by_word = not any("▁" in self.pieces.id_to_piece(i).lstrip("▁") for i in range(self.pieces.get_piece_size()))
+        self.words: dict[str, bytes] = {}
         if len(self.bytes_a) * len(self.bytes_b) > 1 << 31:
             raise ValueError("the vocabularies have too many pairs of ids for 32 bits")
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids under A and B; none for a text that either side's token bytes don't give back."""
-        for text, ids_b in zip(texts, self.pieces.encode(texts, num_threads=1)):
-            ids_a, whole = np.frombuffer(self.ids_a(" " + text), dtype="<u2"), (" " + text).encode()
+        for text, ids_b in zip(texts, self._ids_b(texts)):
+            ids_a, whole = np.frombuffer(self.ids_a(" " + text), dtype=np.uint16), (" " + text).encode()
             same = text and all(b"".join(map(table.__getitem__, ids)) == whole
-                                for table, ids in ((self.bytes_a, ids_a.tolist()), (self.bytes_b, ids_b)))
-            yield (ids_a, np.array(ids_b, dtype="<u2")) if same else (ids_a[:0], ids_a[:0])
+                                for table, ids in ((self.bytes_a, ids_a.tolist()), (self.bytes_b, ids_b.tolist())))
+            yield (ids_a, ids_b) if same else (ids_a[:0], ids_a[:0])
+
+    def _ids_b(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Ids under B.  Words are encoded once, if single spaces alone part them."""
+        split = [text.split(" ") if self.by_word and text and "▁" not in text else [""] for text in texts]
+        split = [None if "" in words else words for words in split]
+        if len(self.words) > KEPT_WORDS:
+            self.words.clear()
+        new = list({word for words in split if words for word in words if word not in self.words})
+        self.words.update(zip(new, (array("H", ids).tobytes() for ids in self.pieces.encode(new, num_threads=1))))
+        for text, words in zip(texts, split):
+            ids = b"".join(map(self.words.__getitem__, words)) if words else array("H", self.pieces.encode(text)).tobytes()
+            yield np.frombuffer(ids, dtype=np.uint16)
 
 
 def token_bytes(ranks: bytes) -> list[bytes]:
@@ -67,20 +83,33 @@ class Windows(dict):
 
     def __init__(self, bytes_a: list[bytes], bytes_b: list[bytes]):
         super().__init__()
-        self.lengths = [np.array(list(map(len, table)), dtype=np.int64) for table in (bytes_a, bytes_b)]
+        self.bytes_in = [list(map(len, table)) for table in (bytes_a, bytes_b)]
+        self.lengths = [np.array(lengths) for lengths in self.bytes_in]
+        self.names = [list(map(str, range(len(table)))) for table in (bytes_a, bytes_b)]
         self.spaced = [np.array([token[:1] == b" " for token in table]) for table in (bytes_a, bytes_b)]
 
     def __missing__(self, ids: tuple[bytes, bytes]) -> tuple[bytes, int, bytes]:
-        a, b = (np.frombuffer(part, dtype="<u2") for part in ids)
-        ends_a, ends_b = (np.cumsum(lengths[part]) for lengths, part in zip(self.lengths, (a, b)))
-        shared = np.intersect1d(ends_a, ends_b)
-        texts, pairs, i, k = [], [], 0, 0
-        for j, l in zip((np.searchsorted(ends_a, shared) + 1).tolist(), (np.searchsorted(ends_b, shared) + 1).tolist()):
-            own_a, own_b = a[i:j].tolist(), b[k:l].tolist()
-            texts.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            pairs += [x * len(self.lengths[1]) + y for x in own_a for y in own_b]
-            i, k = j, l
-        found = ";".join(texts).encode(), len(texts), np.array(pairs, dtype="<i4").tobytes()
+        (bytes_a, bytes_b), (names_a, names_b), size_b = self.bytes_in, self.names, len(self.names[1])
+        a, b = (memoryview(part).cast("H").tolist() for part in ids)
+        text, pairs, ahead, i, k, l = [], [], 0, 0, 0, 0
+        for j, x in enumerate(a, 1):
+            ahead += bytes_a[x]
+            while ahead > 0:  # A's tokens reach further than B's
+                ahead -= bytes_b[b[l]]
+                l += 1
+            if not ahead:
+                if j - i == l - k == 1:
+                    y = b[k]
+                    text.append(names_a[x] + "|" + names_b[y])
+                    pairs.append(x * size_b + y)
+                else:
+                    own_a, own_b = a[i:j], b[k:l]
+                    text.append(",".join(map(names_a.__getitem__, own_a)) + "|" + ",".join(map(names_b.__getitem__, own_b)))
+                    for y in own_a:
+                        first = y * size_b
+                        pairs += [first + z for z in own_b]
+                i, k = j, l
+        found = ";".join(text).encode(), len(text), array("i", pairs).tobytes()
         if len(self) >= KEPT_WINDOWS:
             self.clear()
         self[ids] = found
@@ -111,7 +140,7 @@ def _aligned(files) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBa
                         rows.append((0, 0, 0, 0, "", *[np.empty(0, dtype=np.int32)] * 2))
                         continue
                     texts, groups, links = zip(*windows.of(a, b))
-                    links = np.frombuffer(b"".join(links), dtype="<i4")
+                    links = np.frombuffer(b"".join(links), dtype=np.int32)
                     rows.append((len(a), len(b), sum(groups), len(links), hashlib.sha256(b";".join(texts)).hexdigest(),
                                  *np.unique(links, return_counts=True)))
                 yield pa.RecordBatch.from_arrays(

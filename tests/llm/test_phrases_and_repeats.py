@@ -110,7 +110,7 @@ def test_very_long_text_is_searched_in_parts(monkeypatch):
     text = "".join(draw.choice("abcdef") for _ in range(5000))
     starts = {}
     for size in (1 << 21, 700):
-        monkeypatch.setattr(repeats, "GROUP_BYTES", size)
+        monkeypatch.setattr(repeats, "PART_BYTES", size)
         starts[size] = sorted((int(i + shift[r]), int(j + shift[r])) for _, _, rows, begin, _, end, _, _, shift in repeats._phrases(pa.array([text]), 400)
                               for r, i, j in zip(rows, begin, end))
     covered = [{x for i, j in spans for x in range(i, j - 399)} for spans in starts.values()]
