@@ -99,14 +99,23 @@ def test_packing_returns_every_token_once(spark):
 
 def test_fixity_audit_finds_damage(spark):
     rows = [(i, f"http://site/{i}", "<p>" + "text " * (i % 90) + "</p>") for i in range(900)]
-    pages = spark.createDataFrame(rows + [(900, None, None), (None, "u", "h"), (5, *rows[5][1:])], "page_id long, url string, html string")
+    same = [(950, "http://same", f"copy {i}") for i in range(4)]
+    pages = spark.createDataFrame(rows + same + [(900, None, None), (None, "u", "h"), (5, *rows[5][1:])], "page_id long, url string, html string")
     original = fixity.archive_index(pages)
     assert fixity.damaged_records(original, fixity.archive_index(pages.repartition(5))).count() == 0
-    bad = pages.selectExpr("page_id", "url", "CASE WHEN page_id IN (7, 500) THEN overlay(html PLACING 'X' FROM 2) ELSE html END AS html")
-    found = fixity.damaged_records(original, fixity.archive_index(bad)).join(original, ["file", "offset"])
-    assert as_tuples(found, "id") == [(500,), (7,)]
-    lost = fixity.damaged_records(original, original.where("id IS NULL OR id <> 42"))
-    assert [r.replica_digest for r in lost.collect()] == [None]
+    # Made-up damage: a byte overwritten, a page cut short, one made longer, one of two equal copies and a whole record lost.
+    bad = pages.selectExpr("page_id", "url", """CASE page_id WHEN 7 THEN overlay(html PLACING 'X' FROM 2) WHEN 400 THEN left(html, 9)
+        WHEN 500 THEN html || 'more' WHEN 950 THEN replace(html, 'copy 2', 'lost') ELSE html END AS html""").where("page_id IS NULL OR page_id <> 42")
+    bad = bad.where("page_id IS NULL OR page_id <> 5").union(pages.where("page_id = 5").limit(1))
+    replica = fixity.archive_index(bad)
+    found = fixity.damaged_records(original, replica)
+    assert as_tuples(found, "id") == [(400,), (42,), (5,), (500,), (7,), (950,)]
+    assert as_tuples(found.where("replica_digest IS NULL"), "id") == [(42,), (5,)]
+    here = found.join(original.withColumnRenamed("id", "own"), ["file", "offset"]).where("own = id AND digest = original_digest")
+    there = found.join(replica.selectExpr("id AS own", "file AS replica_file", "offset AS replica_offset", "digest"), ["replica_file", "replica_offset"])
+    assert here.count() == 6 and there.where("own = id AND digest = replica_digest").count() == 4
+    extra = fixity.damaged_records(original.where("id IS NOT NULL"), original)
+    assert as_tuples(extra, "id", "url", "original_digest", "file") == [(None, "u", None, None)]
     nothing = original.limit(0)
     assert fixity.damaged_records(nothing, nothing).count() == 0
 
