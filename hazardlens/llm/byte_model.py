@@ -8,8 +8,10 @@ each depth explains all counts.
 
 A gram is a context and the byte after it as one number, the last byte of the
 context first.  Grams that share the last three bytes of their contexts form
-the lower part of the trees, and each such part is worked out alone.  Only
-their top nodes are brought together, to weigh the shorter contexts.
+the lower part of the trees, and each such part is worked out alone.  Their top
+nodes are grouped again by the last byte, to weigh contexts of two bytes and
+one; only nodes of one byte of context, of which there are at most 2**16, are
+ever brought together.
 """
 
 from __future__ import annotations
@@ -98,16 +100,29 @@ def top_nodes(found: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     return [np.concatenate(column) for column in zip(*(climbed[:4] for *_, climbed in _decisions(found, counts)))]
 
 
-def shorter_contexts(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The sorted top nodes of the whole corpus, and for each what the contexts shorter than it predict."""
+def last_byte_nodes(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The nodes of one byte of context above all top nodes of some decisions and last bytes, which are sorted."""
+    return _climb(nodes, zeros, ones, logs, TOP - 1)[:4]
+
+
+def without_context(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All nodes of one byte of context, sorted, and for each what its decision's root predicts."""
     order = np.argsort(nodes)
     nodes, zeros, ones, logs = (x[order] for x in (nodes, zeros, ones, logs))
     if not len(nodes):
         return nodes, zeros, ones, logs
-    roots, *_, levels = _climb(nodes, zeros, ones, logs, TOP)
+    roots, *_, levels = _climb(nodes, zeros, ones, logs, 1)
     return nodes, *_descend(levels, np.zeros(len(roots)), np.ones(len(roots)), np.full(len(roots), 0.5))
 
 
+def shorter_contexts(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, logs: np.ndarray,
+                     above: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    """For the same top nodes as in ``last_byte_nodes``: what the contexts shorter than each predict."""
+    tops, *_, levels = _climb(nodes, zeros, ones, logs, TOP - 1)
+    place = np.searchsorted(above[0], tops)
+    return nodes, *_descend(levels, *(x[place] for x in above[1:]))
+
+
 def log_probabilities(found: np.ndarray, counts: np.ndarray, shorter: tuple[np.ndarray, ...]) -> np.ndarray:
     """log10 of the probability of each gram's byte after its context, for all grams of some three last bytes."""
     total = np.zeros(len(found))

@@ -27,6 +27,7 @@ FREQUENT_GRAM_SHARE = 2.0 ** -22
 TREE_ROWS = 1 << 18
 TALLY_ROWS = 1 << 20
 END_OF_TEXT = np.uint64(0x5BD1E995)
+NODE, SHORTER = ["node", "zeros", "ones", "log"], ["node", "mixed", "left", "shorter"]
 
 
 def held_out(doc_id: Column) -> Column:
@@ -86,45 +87,74 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _tallied(found())
 
 
-def _subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Grams and counts of a task's rows, several whole subtrees at a time."""
+def _subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's rows, several whole subtrees at a time."""
     waiting, size = [], 0
     for group in sorted_groups(batches, ["top"]):
         waiting.append(group)
         size += group.num_rows
         if size >= TREE_ROWS:
-            rows, waiting, size = pa.concat_tables(waiting), [], 0
-            yield rows["key"].to_numpy(), rows["n"].to_numpy()
+            yield pa.concat_tables(waiting)
+            waiting, size = [], 0
     if waiting:
-        rows = pa.concat_tables(waiting)
-        yield rows["key"].to_numpy(), rows["n"].to_numpy()
+        yield pa.concat_tables(waiting)
+
+
+def _columns(rows: pa.Table, names: list[str]) -> list[np.ndarray]:
+    return [rows[name].to_numpy() for name in names]
+
+
+def _batch(columns: Iterable[np.ndarray], names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names)
 
 
 def _top_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for grams, counts in _subtrees(batches):
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, byte_model.top_nodes(grams, counts))), ["node", "zeros", "ones", "log"])
+    for rows in _subtrees(batches):
+        yield _batch(byte_model.top_nodes(*_columns(rows, ["key", "n"])), NODE)
+
 
+def _last_byte_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _subtrees(batches):
+        yield _batch(byte_model.last_byte_nodes(*_columns(rows, NODE)), NODE)
 
-def _gram_logs(shorter):
+
+def _shorter_contexts(above):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for grams, counts in _subtrees(batches):
-            logs = byte_model.log_probabilities(grams, counts, shorter.value)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts), pa.array(logs)], ["gram", "n", "log"])
+        for rows in _subtrees(batches):
+            yield _batch(byte_model.shorter_contexts(*_columns(rows, NODE), above.value), SHORTER)
     return run
 
 
+def _gram_logs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Probabilities of grams, from rows of grams and, without a count, of the top nodes above them."""
+    for rows in _subtrees(batches):
+        is_gram = rows["n"].is_valid()
+        grams, counts = _columns(rows.filter(is_gram), ["key", "n"])
+        shorter = _columns(rows.filter(rows["n"].is_null()).sort_by("key"), ["key", *SHORTER[1:]])
+        yield _batch([grams, counts, byte_model.log_probabilities(grams, counts, shorter)], ["gram", "n", "log"])
+
+
 def _byte_model(texts: DataFrame) -> DataFrame:
     """(gram, n, log): the log10 probability of every gram in ``texts``, learned from those that aren't held out."""
     spark = texts.sparkSession
     found = texts.select(held_out(F.col("id")).alias("held"), "text").mapInArrow(_count_grams, "key long, n long")
     top = F.shiftright("key", 8 * (byte_model.DEPTH + 1 - byte_model.TOP))
     grams = stored(found.groupBy("key").agg(F.sum("n").alias("n")).withColumn("top", top), "scoring-grams")
-    # A fixed number of partitions: the trees take far more time than the size of these rows suggests.
-    trees = grams.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "top").sortWithinPartitions("top")
-    # One row per decision after three bytes: their number is bounded, however large the corpus.
-    tops = trees.mapInArrow(_top_nodes, "node long, zeros double, ones double, log double").toArrow()
-    shorter = spark.sparkContext.broadcast(byte_model.shorter_contexts(*(column.to_numpy() for column in tops.columns)))
-    return stored(trees.mapInArrow(_gram_logs(shorter), "gram long, n long, log double"), "scoring-gram-logs")
+
+    def grouped(rows: DataFrame, *order: str) -> DataFrame:
+        # A fixed number of partitions: the trees take far more time than the size of these rows suggests.
+        return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "top").sortWithinPartitions("top", *order)
+
+    node = "node long, zeros double, ones double, log double"
+    tops = stored(grouped(grams).mapInArrow(_top_nodes, node), "scoring-contexts")
+    by_last_byte = grouped(tops.withColumn("top", F.shiftright("node", 8 * (byte_model.TOP - 1))), "node")
+    # At most 255 decisions after each of 256 bytes, however large the corpus.
+    last = by_last_byte.mapInArrow(_last_byte_nodes, node).toArrow()
+    above = spark.sparkContext.broadcast(byte_model.without_context(*_columns(last, NODE)))
+    shorter = by_last_byte.mapInArrow(_shorter_contexts(above), "node long, mixed double, left double, shorter double")
+    shorter = shorter.withColumn("top", F.col("node").bitwiseAND(F.lit((1 << 8 * byte_model.TOP) - 1))).withColumnRenamed("node", "key")
+    return stored(grouped(grams.unionByName(shorter, allowMissingColumns=True)).mapInArrow(_gram_logs, "gram long, n long, log double"),
+                  "scoring-gram-logs")
 
 
 def _known(keys: np.ndarray, table: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
