@@ -214,6 +214,30 @@ def page_observations(obs: DataFrame, limit: int = 16, offset: int = 0,
         F.ceil(total / F.lit(limit)).cast("long").alias("total_pages"))
 
 
+def page_starts(obs: DataFrame, limit: int = 16) -> DataFrame:
+    """(page, timestamp, id): the first report of every page of the list, newest first.
+
+    With it ``observations_from`` opens any page without going through those before.
+    """
+    _check_paging(limit, 0)
+    numbered = ranked(obs.select("timestamp", "id"), newest_first(), dtype="long")
+    return (numbered.where((F.col("rank") - 1) % limit == 0)
+            .select(F.expr(f"(rank - 1) div {limit} + 1").alias("page"), "timestamp", "id"))
+
+
+def observations_from(obs: DataFrame, timestamp: dt.datetime | None, id: int, limit: int = 16) -> DataFrame:
+    """The report with this time and id and those after it in the list, ``limit`` in all.
+
+    Only a top-``limit`` is kept per task, however deep in the list, and tables
+    sorted by time skip newer row groups.  Reports without a time come last.
+    """
+    _check_paging(limit, 0)
+    at = F.lit(timestamp).cast("timestamp_ntz")
+    time, here = F.col("timestamp"), F.col("id") <= id
+    rest = time.isNull() & here if timestamp is None else (time < at) | ((time == at) & here) | time.isNull()
+    return obs.where(rest).orderBy(*newest_first()).limit(limit)
+
+
 PAGE_COLUMNS = ("id", "timestamp", "category", "observation_type", "location", "description",
                 "assign_to", "status", "generated_by")
 

@@ -118,6 +118,13 @@ SELECT id, "timestamp", category, observation_type, location, description,
 FROM observations
 """
 
+REPORT_PAGE_STARTS = """
+SELECT (place - 1) // 50 + 1 AS page, timestamp, id
+FROM (SELECT timestamp, id, row_number() OVER (ORDER BY timestamp DESC NULLS LAST, id DESC NULLS LAST) AS place
+      FROM observations)
+WHERE (place - 1) % 50 = 0
+"""
+
 PAGE_OBSERVATIONS = """
 WITH r AS (
   SELECT row_number() OVER (ORDER BY "timestamp" DESC, id DESC)::BIGINT AS rank, id, "timestamp",
@@ -1002,6 +1009,7 @@ BY_JOB: dict[str, str] = {
     "observations_by_id": OBSERVATIONS_BY_ID,
     "observation_report_rows": OBSERVATION_REPORT_ROWS,
     "page_observations": PAGE_OBSERVATIONS,
+    "report_page_starts": REPORT_PAGE_STARTS,
     "observation_report_page": OBSERVATION_REPORT_PAGE,
     "comment_counts": COMMENT_COUNTS,
     "comment_threads": COMMENT_THREADS,

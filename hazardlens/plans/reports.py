@@ -120,6 +120,11 @@ def page_observations(spark, root, limit: int = 50, offset: int = 100):
     return sor.page_observations(_t(spark, root, "observations"), limit, offset)
 
 
+def report_page_starts(spark, root, limit: int = 50):
+    """The first report of every page of the report list, to open deep pages directly."""
+    return sor.page_starts(_t(spark, root, "observations"), limit)
+
+
 def observation_report_page(spark, root, limit: int = 16, offset: int = 0, category="mechanical",
                             status="Open", start_date="2024-01-01", end_date="2024-03-31",
                             out=None, **other):

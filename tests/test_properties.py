@@ -43,6 +43,17 @@ def test_pages_partition_the_reports(spark, stamps, limit):
     assert seen == [(n + 1, i) for n, (_, i) in enumerate(expected)]
 
 
+@SETTINGS
+@given(stamps=st.lists(st.none() | _times, min_size=1, max_size=25), limit=st.integers(1, 7))
+def test_pages_opened_at_their_first_report_equal_those_by_offset(spark, stamps, limit):
+    obs = _reports(spark, stamps).repartition(3)
+    starts = sor.page_starts(obs, limit).orderBy("page").collect()
+    assert [r.page for r in starts] == list(range(1, -(-len(stamps) // limit) + 1))
+    for start in {starts[0], starts[len(starts) // 2], starts[-1]}:
+        by_offset = sor.page_observations(obs, limit=limit, offset=(start.page - 1) * limit).orderBy("rank").collect()
+        assert [r.id for r in sor.observations_from(obs, start.timestamp, start.id, limit).collect()] == [r.id for r in by_offset]
+
+
 @SETTINGS
 @given(parts=st.integers(1, 9), keys=st.lists(st.integers(0, 5), min_size=1, max_size=60))
 def test_ranks_ignore_partitioning(spark, parts, keys):
