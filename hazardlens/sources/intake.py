@@ -19,6 +19,15 @@ def source_name(root: str) -> str:
     return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
 
 
+def _in_range_of(new: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored ``ids`` between the lowest and highest id of ``new``.
+
+    Ids grow with time, so for recent posts the scan skips all older row groups.
+    """
+    low, high = new.agg(F.min("id"), F.max("id")).first()
+    return ids.where(F.col("id").between(low, high))
+
+
 def take_observations(posts: DataFrame, root: str, base: str) -> tuple[DataFrame, DataFrame]:
     """Append hazard-report posts to the tables under ``root``, in ``base``: (all accepted rows, those added now).
 
@@ -29,7 +38,7 @@ def take_observations(posts: DataFrame, root: str, base: str) -> tuple[DataFrame
     judged = stored(ingest.judged_observations(ingest.distinct_submissions(posts)), "judged_observations")
     accepted, rejected = ingest.split_observations(judged)
     known = load_enlarged(spark, root, base, "observations").select("id")
-    new = stored(unseen(accepted, known, ["id"]), "new_observations")
+    new = stored(unseen(accepted, _in_range_of(accepted, known), ["id"]), "new_observations")
     new.write.mode("append").parquet(table_path(base, "observations"))
     append_once(rejected, f"{base}/observation_rejects", ["submission_id"])
     return accepted, new
@@ -45,7 +54,7 @@ def take_checklists(posts: DataFrame, root: str, base: str) -> tuple[DataFrame,
     judged = stored(ingest.judged_checklists(ingest.distinct_submissions(posts)), "judged_checklists")
     headers, answers, rejected = ingest.split_checklists(judged)
     known = load_enlarged(spark, root, base, "bbs_checklists").select("id")
-    new = stored(unseen(headers.drop("answer_count"), known, ["id"]), "new_checklists")
+    new = stored(unseen(headers.drop("answer_count"), _in_range_of(headers, known), ["id"]), "new_checklists")
     last = load_enlarged(spark, root, base, "bbs_checklist_answers").agg(
         F.coalesce(F.max("answer_seq"), F.lit(0)).alias("n")).first()["n"]
     numbered = ranked(answers.join(new.select(F.col("id").alias("checklist_id")), "checklist_id",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from hazardlens.sources import schemas
+from hazardlens.sources.batches import STREAMED, read_store
 from hazardlens.sources.publish import read_feeds
 
 
@@ -74,8 +75,9 @@ def _collated(table: DataFrame, collation: str) -> DataFrame:
 
 
 def _added(spark: SparkSession, folder: str, name: str) -> Iterator[DataFrame]:
-    """What ingestion appended to table ``name`` under ``folder``: keyed rows, and feeds of rows without a key."""
-    for read in (lambda: load_table(spark, folder, name), lambda: read_feeds(spark, folder, name)):
+    """What ingestion appended to table ``name`` under ``folder``: keyed rows, and rows without a key from feeds and streams."""
+    for read in (lambda: load_table(spark, folder, name), lambda: read_feeds(spark, folder, name),
+                 lambda: read_store(spark, folder, f"{STREAMED}{name}").select(schemas.ALL[name].names)):
         try:
             yield read()
         except AnalysisException as error:

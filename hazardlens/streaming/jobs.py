@@ -10,11 +10,11 @@ cut short has no marker and is ignored by readers.  Nothing is overwritten or
 removed, and with the query's checkpoint (offsets plus state) every batch
 lands exactly once.
 
-* Ingestion keeps the ids of all submissions seen so far as stream state, so
-  a micro-batch costs what it holds, not what the store holds.  Copies that a
-  task reads together are dropped before the shuffle, so a submission resent
-  millions of times does not load one task.  There is no watermark, so a late
-  post is never dropped.
+* Ingestion adds to the stored tables that all reports read.  It keeps the ids
+  of all submissions seen so far as stream state, and compares a batch only
+  with stored ids in its own range.  Copies that a task reads together are
+  dropped before the shuffle, so a submission resent millions of times does
+  not load one task.  There is no watermark, so a late post is never dropped.
 * Counters are stateful aggregations in update mode: each batch writes the
   keys it changed with their new totals, and readers take the newest batch's
   value per key.  Late rows update old days and weeks; nothing is dropped.
@@ -34,13 +34,10 @@ from hazardlens.functions.periods import monday_col
 from hazardlens.operators import changes as ch
 from hazardlens.operators.compliance import observer_weeks
 from hazardlens.sources import ingest
-from hazardlens.sources.intake import take_checklists
+from hazardlens.sources.batches import ATTEMPT, BATCH, STREAMED, read_store
+from hazardlens.sources.intake import take_checklists, take_observations
 from hazardlens.sources.tables import load_enlarged
 
-BATCH = "_batch"
-ATTEMPT = "_attempt"
-
-
 def _commit_glob(store: str, batch_id: int) -> str:
     return f"{store}/_commits/batch-{batch_id:09d}-*"
 
@@ -79,18 +76,6 @@ def _once(store: str, write_tables):
     return run
 
 
-def read_store(spark: SparkSession, store: str, table: str, schema=None) -> DataFrame:
-    """All committed rows written to ``table`` by a streaming job (with their batch number)."""
-    try:
-        rows = spark.read.option("recursiveFileLookup", "true").parquet(f"{store}/{table}")
-        commits = spark.read.option("recursiveFileLookup", "true").parquet(f"{store}/_commits")
-    except AnalysisException as error:
-        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema.add(BATCH, "long"))
-    return rows.join(commits, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
-
-
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """For update-mode outputs: each key's row from the newest batch that wrote it."""
     cols = [c for c in df.columns if c not in keys and c != BATCH]
@@ -126,43 +111,48 @@ def _new_submissions(feed: DataFrame) -> DataFrame:
     return ingest.distinct_submissions(feed.mapInArrow(_without_copies, feed.schema))
 
 
-def ingest_observations_stream(feed: DataFrame, store: str, checkpoint: str,
+def ingest_observations_stream(feed: DataFrame, root: str, additions: str, checkpoint: str,
                                available_now: bool = True):
-    """Validate hazard-report posts as they arrive; append accepted rows, quarantine the rest."""
+    """Take hazard-report posts into the stored tables under ``root`` as they arrive.
+
+    Accepted reports are appended to ``additions`` in the stored table's own
+    columns, where reports find them (see ``load_table``); refused posts go to a
+    quarantine table there.  A post whose id is stored already adds nothing.
+    ``accepted_observations`` logs what each batch accepted.
+    """
     def write(batch: DataFrame, batch_id: int, put) -> None:
-        # Kept for both writes: computing the batch again would repeat its state update.
-        judged = ingest.judged_observations(batch).persist()
-        accepted, rejected = ingest.split_observations(judged)
-        put(accepted, "observations")
-        put(rejected, "observation_rejects")
-        judged.unpersist()
+        accepted, _new = take_observations(batch, root, additions)
+        put(accepted, "accepted_observations")
 
-    return _start(_new_submissions(feed), store, checkpoint, write, available_now)
+    return _start(_new_submissions(feed), additions, checkpoint, write, available_now)
 
 
-def ingest_checklists_stream(feed: DataFrame, store: str, checkpoint: str,
+def ingest_checklists_stream(feed: DataFrame, root: str, additions: str, checkpoint: str,
                              available_now: bool = True):
-    """Validate checklist posts as they arrive; append headers and answers, quarantine the rest."""
+    """Take checklist posts into the stored checklists and answers, as ``ingest_observations_stream`` does reports.
+
+    ``accepted_checklists`` logs the headers with their number of answers.
+    """
     def write(batch: DataFrame, batch_id: int, put) -> None:
-        judged = ingest.judged_checklists(batch).persist()
-        headers, answers, rejected = ingest.split_checklists(judged)
-        put(headers, "bbs_checklists")
-        put(answers, "bbs_checklist_answers")
-        put(rejected, "checklist_rejects")
-        judged.unpersist()
+        headers, _new = take_checklists(batch, root, additions)
+        put(headers, "accepted_checklists")
 
-    return _start(_new_submissions(feed), store, checkpoint, write, available_now)
+    return _start(_new_submissions(feed), additions, checkpoint, write, available_now)
 
 
-def ingest_comments_stream(feed: DataFrame, store: str, checkpoint: str,
+def ingest_comments_stream(feed: DataFrame, additions: str, checkpoint: str,
                            available_now: bool = True):
-    """Clean comments as they arrive; every post is kept, empty ones are quarantined."""
+    """Clean comments as they arrive and add them to the stored ones; empty posts are quarantined.
+
+    Comments have no id and repeated posts are kept, so reports read them by
+    committed batch and a batch that runs again after a stop counts once.
+    """
     def write(batch: DataFrame, batch_id: int, put) -> None:
         accepted, rejected = ingest.ingest_comments(batch)
-        put(accepted, "comments")
+        put(accepted, f"{STREAMED}comments")
         put(rejected, "comment_rejects")
 
-    return _start(feed, store, checkpoint, write, available_now)
+    return _start(feed, additions, checkpoint, write, available_now)
 
 
 def observer_compliance_stream(feed: DataFrame, root: str, additions: str, checkpoint: str,

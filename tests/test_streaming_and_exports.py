@@ -36,6 +36,15 @@ def _stream_twice(spark, scratch, df, schema, start, halves=None):
     return store
 
 
+def _observations_into(root):
+    return lambda stream, store, ckpt: jobs.ingest_observations_stream(stream, root, store, ckpt)
+
+
+def _store_rows(spark, root, **tables):
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, schemas.ALL[name]).coalesce(1).write.parquet(f"{root}/{name}.parquet")
+
+
 def test_streamed_ingestion_equals_batch(spark, scratch):
     # made-up posts: a resend split across the two runs and a late, back-dated report
     rows = [(i, T(2024, 3, 1, 0, i), "ana", "2024-03-04T09:30" if i != 4 else "2023-01-02T08:00",
@@ -47,11 +56,46 @@ def test_streamed_ingestion_equals_batch(spark, scratch):
     first = rows[:5] + [rows[1], refused]
     second = rows[5:] + [rows[1], rows[1], refused]
     feed = spark.createDataFrame(first + second, schemas.OBSERVATION_SUBMISSIONS)
-    store = _stream_twice(spark, scratch, feed, schemas.OBSERVATION_SUBMISSIONS,
-                          jobs.ingest_observations_stream, halves=(first, second))
     batch, rejected = ingest.ingest_observations(feed)
-    assert rows_of(jobs.appended(spark, store, "observations")) == rows_of(batch)
-    assert rows_of(jobs.appended(spark, store, "observation_rejects")) == rows_of(rejected)
+    # Post 3 is stored already.
+    _store_rows(spark, f"{scratch}/tables", observations=batch.where("id = 3").collect())
+    store = _stream_twice(spark, scratch, feed, schemas.OBSERVATION_SUBMISSIONS,
+                          _observations_into(f"{scratch}/tables"), halves=(first, second))
+    assert rows_of(jobs.appended(spark, store, "accepted_observations")) == rows_of(batch)
+    assert rows_of(spark.read.parquet(f"{store}/observation_rejects")) == rows_of(rejected)
+    assert rows_of(load_table(spark, [f"{scratch}/tables", store], "observations")) == rows_of(batch)
+
+
+def test_streamed_checklists_join_the_stored_ones(spark, scratch):
+    # made-up posts: 7 is stored already, 9 is sent in both runs
+    def post(i, answers):
+        return (i, T(2024, 3, 4), "ana", "1", "2", "2024-03-04T09:30", answers)
+
+    _store_rows(spark, f"{scratch}/tables", bbs_checklists=[(7, "ana", 1, 2, T(2024, 3, 4, 9, 30))],
+                bbs_checklist_answers=[(7, 1, "safe", 40)])
+    both = '[{"item_id": 1, "value": "safe"}, {"item_id": 2, "value": null}]'
+    store = _stream_twice(spark, scratch, None, schemas.CHECKLIST_SUBMISSIONS,
+                          lambda stream, store, ckpt: jobs.ingest_checklists_stream(stream, f"{scratch}/tables", store, ckpt),
+                          halves=([post(7, both), post(9, both)], [post(9, both), post(8, both), post(10, "[]")]))
+    roots = [f"{scratch}/tables", store]
+    assert sorted(r.id for r in load_table(spark, roots, "bbs_checklists").collect()) == [7, 8, 9]
+    answers = load_table(spark, roots, "bbs_checklist_answers").orderBy("answer_seq").collect()
+    assert [tuple(r) for r in answers] == [(7, 1, "safe", 40), (9, 1, "safe", 41), (9, 2, "unsafe", 42),
+                                           (8, 1, "safe", 43), (8, 2, "unsafe", 44)]
+    accepted = jobs.appended(spark, store, "accepted_checklists")
+    assert sorted((r.id, r.answer_count) for r in accepted.collect()) == [(7, 2), (8, 2), (9, 2)]
+
+
+def test_streamed_comments_are_counted(spark, scratch):
+    # made-up comments; the repeated post counts twice, the empty one never
+    stored = (1, "ana", "seen", T(2024, 3, 4))
+    _store_rows(spark, f"{scratch}/tables", comments=[stored])
+    posts = [(1, None, " done ", T(2024, 3, 5)), (2, "bo", "why?", T(2024, 3, 5)), (2, "bo", " ", T(2024, 3, 6))]
+    store = _stream_twice(spark, scratch, None, schemas.COMMENTS, jobs.ingest_comments_stream,
+                          halves=(posts, posts[1:2]))
+    reports = spark.createDataFrame([(1,), (2,), (3,)], "id long")
+    counts = sor.comment_counts(reports, load_table(spark, [f"{scratch}/tables", store], "comments"))
+    assert rows_of(counts) == rows_of(spark.createDataFrame([(1, 2), (2, 2), (3, 0)], "id long, n long"))
 
 
 def test_stopped_stream_repeats_its_last_batch_without_writing_twice(spark, scratch):
@@ -61,8 +105,10 @@ def test_stopped_stream_repeats_its_last_batch_without_writing_twice(spark, scra
                 None, None, None, None, None, None, None)
 
     parts = ([post(1), post(1), post(2), post(None)], [post(1), post(3)], [post(1), post(3), post(4), post(None)])
-    store = _stream_twice(spark, scratch, None, schemas.OBSERVATION_SUBMISSIONS,
-                          jobs.ingest_observations_stream, halves=parts[:2])
+    tables = f"{scratch}/tables"
+    _store_rows(spark, tables, observations=[])
+    store = _stream_twice(spark, scratch, None, schemas.OBSERVATION_SUBMISSIONS, _observations_into(tables),
+                          halves=parts[:2])
     # The state of a run that stopped after writing its last batch but before noting it as done.
     last = max(int(os.path.basename(f)) for f in glob.glob(f"{scratch}/ckpt/commits/[0-9]*"))
     shutil.copytree(f"{scratch}/ckpt", f"{scratch}/stopped", ignore=lambda folder, names: (
@@ -70,8 +116,8 @@ def test_stopped_stream_repeats_its_last_batch_without_writing_twice(spark, scra
     spark.createDataFrame(parts[2], schemas.OBSERVATION_SUBMISSIONS).coalesce(1).write.parquet(f"{scratch}/feed/part-2")
     feed = (spark.readStream.schema(schemas.OBSERVATION_SUBMISSIONS).option("maxFilesPerTrigger", 1)
             .parquet(f"{scratch}/feed/part-*"))
-    jobs.ingest_observations_stream(feed, store, f"{scratch}/stopped")
-    ids = [r.id for r in jobs.appended(spark, store, "observations").select("id").collect()]
+    jobs.ingest_observations_stream(feed, tables, store, f"{scratch}/stopped")
+    ids = [r.id for r in load_table(spark, [tables, store], "observations").select("id").collect()]
     assert sorted(ids, key=lambda i: i or 0) == [None, 1, 2, 3, 4]
 
 
