@@ -55,6 +55,15 @@ def observations_by_id(obs: DataFrame, ids: DataFrame, id_col: str = "id") -> Da
     return obs.join(keys, "id", "left_semi")
 
 
+def reports_named(obs: DataFrame, *ids: int) -> DataFrame:
+    """The reports with the given few ids, as a page or form opens them.
+
+    The ids reach the Parquet scan, which skips row groups without them in
+    tables written by ``cluster_tables``.
+    """
+    return obs.where(F.col("id").isin(*ids))
+
+
 def observation_report_rows(obs: DataFrame, *kept: str) -> DataFrame:
     """Display rows with placeholder text for empty fields, and the ``kept`` columns as stored."""
     def blank(c):

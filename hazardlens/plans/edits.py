@@ -321,6 +321,18 @@ CLUSTER_KEYS = {
     "bbs_checklist_answers": ["checklist_id", "answer_seq"],
     "comments": ["observation_id", "created_at"],
 }
+# Tables sorted by time whose rows are also looked up by a unique id.
+UNIQUE_IDS = {"observations": "id", "bbs_checklists": "id"}
+
+
+def lookup_options(column: str) -> dict[str, str]:
+    """Write options for a Parquet table whose rows are looked up by unique ``column``, however they are sorted.
+
+    A Bloom filter per row group tells which ids it can't hold.  Its size
+    follows the number of rows; a dictionary of unique values would only take space.
+    """
+    return {f"parquet.bloom.filter.enabled#{column}": "true", "parquet.bloom.filter.adaptive.enabled": "true",
+            f"parquet.enable.dictionary#{column}": "false"}
 
 
 def cluster_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -328,7 +340,9 @@ def cluster_tables(spark: SparkSession, root: str, out: str | None = None) -> Da
 
     Each table is range-partitioned and sorted on its keys, so a period
     filter reads only the row groups of that period and joins on checklist
-    or report id read neighbouring rows.  The dimension tables are copied.
+    or report id read neighbouring rows.  A lookup of a few reports or
+    checklists by id skips the row groups without them.  The dimension tables
+    are copied.
     Returns (table_name, row_count) of the written copy; readers load it with
     the same ``load_table`` calls, pointing ``root`` at ``out``.
     """
@@ -341,7 +355,8 @@ def cluster_tables(spark: SparkSession, root: str, out: str | None = None) -> Da
         keys = CLUSTER_KEYS.get(name)
         if keys:
             df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        df.write.mode("errorifexists").parquet(f"{base}/{name}.parquet")
+        options = lookup_options(UNIQUE_IDS[name]) if name in UNIQUE_IDS else {}
+        df.write.mode("errorifexists").options(**options).parquet(f"{base}/{name}.parquet")
         counts.append(spark.read.parquet(f"{base}/{name}.parquet")
                       .agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
