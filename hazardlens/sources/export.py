@@ -11,9 +11,13 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from hazardlens.functions.matching import possible_match
 from hazardlens.functions.text import is_nonempty
 
+PHOTO_PATHS = ("initial_image_data_url", "corrective_photo_data_url")
+
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -98,10 +102,19 @@ def report_with_photos(rows: DataFrame, photos: DataFrame) -> DataFrame:
 
     Photo bytes are joined by stored path; the file listing is never
     collected, and the join is a shuffle join when the photos are large.
+    Reports without a stored photo take no part in it.
     """
-    before = _with_photo(rows, photos, "initial_image_data_url", "before_image")
-    return _with_photo(before, photos, "corrective_photo_data_url", "after_image").select(
-        *rows.columns, "before_image", "after_image")
+    columns = [*rows.columns, "before_image", "after_image"]
+    paths, without = photos.select("path"), None
+    # Under a collation, equal paths may have different hashes.
+    if all(rows.schema[c].dataType == paths.schema["path"].dataType == StringType() for c in PHOTO_PATHS):
+        rows, without = possible_match(rows, dict.fromkeys(PHOTO_PATHS, paths.where(is_nonempty("path"))))
+    before = _with_photo(rows, photos, PHOTO_PATHS[0], "before_image")
+    found = _with_photo(before, photos, PHOTO_PATHS[1], "after_image").select(columns)
+    if without is None:
+        return found
+    missing = F.lit(None).cast("binary")
+    return found.unionByName(without.withColumns({"before_image": missing, "after_image": missing}))
 
 
 def newest_photos(files: DataFrame) -> DataFrame:

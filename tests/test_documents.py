@@ -90,6 +90,24 @@ def test_report_with_photos_attaches_bytes(spark, scratch):
     assert all(r.after_image is None for r in by_id.values())
 
 
+def test_only_reports_with_a_stored_photo_are_joined(spark, monkeypatch):
+    paths = [None, "", "a", "b", "gone"]
+    rows = spark.createDataFrame([(i, paths[i % 5] if i < 10 else f"lost{i}", paths[i // 2 % 5] if i < 10 else None) for i in range(2000)],
+                                 "id long, initial_image_data_url string, corrective_photo_data_url string")
+    photos = spark.createDataFrame([("a", bytearray(b"1")), ("b", bytearray(b"2")), ("", bytearray(b"3")), (None, bytearray(b"4"))],
+                                   "path string, content binary")
+    joined, join = [], export._with_photo
+    monkeypatch.setattr(export, "_with_photo", lambda part, *rest: joined.append(part) or join(part, *rest))
+    content = {"a": b"1", "b": b"2"}
+    found = {r.id: (r.before_image, r.after_image) for r in export.report_with_photos(rows, photos).collect()}
+    assert found == {r.id: (content.get(r.initial_image_data_url), content.get(r.corrective_photo_data_url)) for r in rows.collect()}
+    assert joined[0].count() < 20
+    # Under this collation "A" names the file "a".
+    collated = [t.withColumns({c: F.collate(c, "UNICODE_CI_AI") for c, kind in t.dtypes if kind == "string"})
+                for t in (rows.withColumn("initial_image_data_url", F.upper("initial_image_data_url")), photos)]
+    assert export.report_with_photos(*collated).where("before_image IS NOT NULL").count() == 4
+
+
 def test_report_page_summary_counts_the_filtered_set(spark):
     root = data_dir("sf0.01")
     obs, comments = load_table(spark, root, "observations"), load_table(spark, root, "comments")
