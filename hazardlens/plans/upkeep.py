@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardlens.functions.matching import possible_match
 from hazardlens.operators import changes as ch
 from hazardlens.operators import names, roster, totals
 from hazardlens.session import new_output_dir, shared_dir, stored
@@ -25,8 +26,9 @@ def change_monthly_reports(spark: SparkSession, base: str, posts: DataFrame, cha
     reports = read_months(spark, base, "observations", schemas.OBSERVATIONS)
     new = unseen(posts, reports.select("id"), ["id"])
     overrides = stored(ch.change_overrides(changes), "report-overrides")
-    before = stored(reports.join(overrides.select(F.col("observation_id").alias("id")), "id", "left_semi").select(reports.columns),
-                    "reports-before")
+    changed = overrides.select(F.col("observation_id").alias("id"))
+    likely, _ = possible_match(reports, {"id": changed})
+    before = stored(likely.join(changed, "id", "left_semi").select(reports.columns), "reports-before")
     after = stored(ch.apply_overrides(before.unionByName(new), overrides), "reports-after")
     differing = stored(before.exceptAll(after).unionByName(after.exceptAll(before)).select("id", "timestamp"), "reports-differing")
     if differing.isEmpty():
@@ -36,15 +38,16 @@ def change_monthly_reports(spark: SparkSession, base: str, posts: DataFrame, cha
     moved = after.join(ids, "id", "left_semi").select(reports.columns)
     months = sorted({*months_in(differing, "timestamp"), *months_in(before.join(ids, "id", "left_semi"), "timestamp"),
                      *months_in(moved, "timestamp")})
-    kept = read_months(spark, base, "observations", schemas.OBSERVATIONS, months).join(ids, "id", "left_anti").select(reports.columns)
-    touched = dates.select(F.col("date").alias("touched"))
+    likely, staying = possible_match(read_months(spark, base, "observations", schemas.OBSERVATIONS, months), {"id": ids})
+    kept = likely.join(ids, "id", "left_anti").select(reports.columns)
+    touched = F.broadcast(dates.select(F.col("date").alias("touched")))  # one short row per day
     old_totals = read_months(spark, base, "daily_totals", totals.DAILY_TOTALS, months)
 
     def recounted(written: dict[str, DataFrame]) -> DataFrame:
         of_dates = written["observations"].join(touched, F.to_date("timestamp").eqNullSafe(F.col("touched")), "left_semi")
         return old_totals.join(touched, F.col("date").eqNullSafe(F.col("touched")), "left_anti").unionByName(totals.daily_totals(of_dates))
 
-    publish_months(spark, base, {"observations": (kept.unionByName(moved), "timestamp", months),
+    publish_months(spark, base, {"observations": (kept.unionByName(moved), "timestamp", months, staying),
                                  "daily_totals": (recounted, "date", months)})
     return dates
 

@@ -53,16 +53,20 @@ def publish_months(spark: SparkSession, base: str, tables: dict[str, tuple]) ->
 
     ``tables`` maps a name to (rows, time column, months): ``rows`` are all rows
     that ``months`` hold from now on, or the whole table if ``months`` is None.
-    They may also be a function of the rows written so far, by table.
+    They may also be a function of the rows written so far, by table.  Rows that
+    stay in their month may follow as a fourth part: they are written as they
+    are read, month by month, and not shuffled again.
     """
     version, current = new_version(), months_published(spark, base)
     written: dict[str, DataFrame] = {}
-    for name, (rows, time, months) in tables.items():
+    for name, (rows, time, months, *staying) in tables.items():
         rows = rows(written) if callable(rows) else rows
         path = f"{base}/{name}/{version}"
-        placed = rows.withColumn("in_month", month_of(time))
         # Large months are spread over several tasks and files.
-        placed.hint("rebalance", "in_month").write.partitionBy("in_month").parquet(path)
+        placed = rows.withColumn("in_month", month_of(time)).hint("rebalance", "in_month")
+        for part in staying:
+            placed = placed.unionByName(part.withColumn("in_month", month_of(time)))
+        placed.write.partitionBy("in_month").parquet(path)
         kept = {} if months is None else {m: p for m, p in current.get(name, {}).items() if m not in set(months)}
         new = spark.read.schema(placed.schema).parquet(path)
         current[name] = kept | {m: f"{path}/in_month={m}" for m, in new.select("in_month").distinct().collect()}

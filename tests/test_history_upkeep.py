@@ -78,6 +78,23 @@ def test_an_edit_writes_only_its_months(spark, scratch):
     assert totals.totals_between(found, "location", "2024-05-01", "2024-05-31").collect()[0].value == "hall 9"
 
 
+def test_unchanged_reports_stay_in_place_when_their_month_is_written(spark, scratch, monkeypatch):
+    stored = [{"id": i, "timestamp": dt.datetime(2024, 1 + i % 2, 1 + i % 28), "status": "Open"} for i in range(1000)]
+    status = {"change_seq": 1, "observation_id": 20, "kind": "status", "status": "Closed"}
+    root = _store(spark, f"{scratch}/in", observations=stored, observation_submissions=[], observation_changes=[status])
+    moved, write = [], upkeep.publish_months
+
+    def counted(spark, base, tables):
+        moved.append(tables["observations"][0].count())
+        write(spark, base, tables)
+
+    monkeypatch.setattr(upkeep, "publish_months", counted)
+    upkeep.refresh_daily_totals(spark, root, out=f"{scratch}/base")
+    now = read_months(spark, f"{scratch}/base", "observations", schemas.OBSERVATIONS)
+    assert (now.count(), [r.id for r in now.where("status = 'Closed'").collect()]) == (1000, [20])
+    assert moved[0] == 1000 and moved[1] < 10
+
+
 def test_daily_totals_refresh_twice_changes_nothing(spark, scratch):
     root = data_dir("sf0.01")
     first = rows_of(upkeep.refresh_daily_totals(spark, root, out=scratch))
