@@ -164,3 +164,18 @@ def test_alignment_matches_a_plain_version(spark, monkeypatch, at_once):
     found = alignment.aligned_documents(docs.repartition(4))
     assert as_tuples(found, *found.columns[1:]) == sorted(_plain_alignment(texts, os.environ["TOKENIZER_DIR"]), key=repr)
     assert alignment.aligned_documents(empty(spark)).count() == 0
+
+
+def test_words_that_texts_share_are_aligned_once(monkeypatch):
+    import pyarrow as pa
+    asked, parts = [], alignment.Aligner.parts
+    monkeypatch.setattr(alignment.Aligner, "parts", lambda self, words, texts: asked.append((sorted(words), texts)) or parts(self, words, texts))
+    folder, files = os.environ["TOKENIZER_DIR"], []
+    for name in (alignment.RANKS_FILE, alignment.PIECES_FILE):
+        with open(os.path.join(folder, name), "rb") as file:
+            files.append(file.read())
+    aligner = alignment.Aligner(alignment.Tokenizers(*files))
+    for texts in (["of unalignable words", "words of x\n", "\ty of x\n", "\n\tq\n\n", "two  spaces of", "", "ab ▁ of"], [""], ["▁"], ["▁", "x"]):
+        found = zip(*(column.to_pylist() for column in aligner.of(pa.array(texts))))
+        assert [row[:5] for row in found] == [row[:4] + row[6:] for row in _plain_alignment(texts, folder)]
+    assert asked[0] == (sorted(["of", "unalignable", "words", "x\n", "\ty", "\n\tq\n\n", "a"]), ["two  spaces of", "", "ab ▁ of"])
